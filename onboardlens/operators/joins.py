@@ -1,0 +1,39 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(facts: DataFrame, key: str, hot_fraction: float = 0.001) -> DataFrame:
+    """Keys holding at least ``hot_fraction`` of the rows.
+
+    By counting, there are at most ``1 / hot_fraction`` of them, which bounds
+    the size of everything broadcast for them.  The count per key is map-side
+    combined, so finding them costs one narrow scan of the key column.
+    """
+    total = facts.select(F.count(F.lit(1))).scalar()
+    per_key = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.where(F.col("_n") >= total * F.lit(hot_fraction)).select(key)
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                   columns: Sequence[str] | None = None,
+                   hot_fraction: float = 0.001) -> DataFrame:
+    """Join many fact rows to a dimension with one row per key, skew-safely.
+
+    Rows of hot keys (see :func:`hot_keys`) are joined by broadcasting the
+    dimension rows of those keys only, which is bounded by the number of hot
+    keys; all other rows take an ordinary shuffle join.  No fact row is
+    dropped, sampled or duplicated.  ``how`` is 'inner' or 'left'.
+    """
+    cols = [key, *(c for c in (columns or dim.columns) if c != key)]
+    dim = dim.select(*cols)
+    hot = F.broadcast(hot_keys(facts, key, hot_fraction))
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_rows = facts.join(hot, key, "left_semi").join(hot_dim, key, how)
+    cold_rows = facts.join(hot, key, "left_anti").join(dim, key, how)
+    return hot_rows.unionByName(cold_rows)
