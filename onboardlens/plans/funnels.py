@@ -61,7 +61,7 @@ def _step_users_wide(presence: DataFrame, by: Sequence[str], names: Sequence[str
         F.count_if(F.col("step") == F.lit(n)).alias(f"n{i}") for i, n in enumerate(names)])
 
 
-def _funnel_rows(wide: DataFrame, by: Sequence[str], steps: Steps) -> DataFrame:
+def funnel_rows(wide: DataFrame, by: Sequence[str], steps: Steps) -> DataFrame:
     """Unpivot per-step counts into step rows with the share of the first step.
 
     A step without users is NULL, and so is its share.
@@ -93,7 +93,7 @@ def event_funnel(fct_funnel: DataFrame, steps: DataFrame | Steps | None = None,
         presence = (presence.join(users.select("user_id", *by), "user_id")
                     .where(all_present(by)))
     wide = _step_users_wide(presence, by, names)
-    return _funnel_rows(wide, by, steps)
+    return funnel_rows(wide, by, steps)
 
 
 def first_step_times(fct_funnel: DataFrame, steps: Steps) -> DataFrame:
@@ -224,7 +224,7 @@ def funnel_comparison(fct_funnel: DataFrame, assignment: DataFrame,
                 .join(assignment.select("user_id", "variant"), "user_id")
                 .where(F.col("variant").isNotNull()))
     wide = _step_users_wide(presence, ["variant"], names)
-    rows = _funnel_rows(wide, ["variant"], steps).select(
+    rows = funnel_rows(wide, ["variant"], steps).select(
         "variant", "step_order", "step_name", F.coalesce("users", F.lit(0)).alias("users"))
     base = (rows.where(F.col("step_order") == F.lit(steps[0][0]))
             .select("variant", F.col("users").alias("entered")))

@@ -23,7 +23,7 @@ from onboardlens.schemas import DIM_USERS_COLUMNS, FCT_FUNNEL_COLUMNS, FCT_TRANS
 USER_COLUMNS = ("user_id", "signup_at", "country", "device", "marketing_channel")
 
 
-def _latest_key(value: Column, order: Column) -> Column:
+def latest_key(value: Column, order: Column) -> Column:
     """Sort key for "value of the latest row": NULL values drop out, a NULL
     time sorts after every time, and ties go to the greatest value."""
     return F.when(value.isNotNull(),
@@ -37,7 +37,7 @@ def kyc_state(kyc: DataFrame) -> DataFrame:
     return kyc.groupBy("user_id").agg(
         F.min("kyc_started_at").alias("first_kyc_started_at"),
         F.min("kyc_completed_at").alias("first_kyc_completed_at"),
-        F.max(_latest_key(F.col("kyc_status"), F.col("kyc_started_at"))).alias("kyc_status_key"),
+        F.max(latest_key(F.col("kyc_status"), F.col("kyc_started_at"))).alias("kyc_status_key"),
     )
 
 
@@ -59,7 +59,7 @@ def finish_kyc(state: DataFrame) -> DataFrame:
 def card_state(cards: DataFrame) -> DataFrame:
     return cards.groupBy("user_id").agg(
         F.min("card_activated_at").alias("card_activated_at"),
-        F.max(_latest_key(F.col("card_type"), F.col("card_activated_at"))).alias("card_type_key"),
+        F.max(latest_key(F.col("card_type"), F.col("card_activated_at"))).alias("card_type_key"),
     )
 
 
