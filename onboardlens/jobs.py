@@ -22,7 +22,8 @@ from onboardlens.plans import (
     spending,
     warehouse,
 )
-from onboardlens.schemas import RAW_TABLES
+from onboardlens.schemas import CSV_KIND_OF_TABLE, RAW_TABLES
+from onboardlens.sources import csv_export, ingest, landing
 from onboardlens.session import work_dir
 from onboardlens.sources.tables import read_raw_table, read_raw_tables
 
@@ -390,3 +391,28 @@ def build_fct_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rebuild of dim_users, fct_transactions and fct_funnel; rows written per table."""
     return refresh.refresh_warehouse(spark, data_dir, work_dir(spark, "warehouse"))
+
+
+# Landing CSV drops and exports
+
+def ingest_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate landing CSV lines, load accepted rows, quarantine the rest; per-file summary."""
+    return ingest.ingest_lines(spark, _t(spark, data_dir, "csv_drop_lines"),
+                               work_dir(spark, "landing_ingest"))
+
+
+def csv_drop_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing CSV lines that fail validation, with the reason."""
+    return landing.rejected_lines(landing.classify_lines(_t(spark, data_dir, "csv_drop_lines")))
+
+
+def export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five raw tables as headered CSV; returns every written line."""
+    out = work_dir(spark, "raw_csv")
+    frames = []
+    for table in RAW_TABLES:
+        df = _t(spark, data_dir, table)
+        kind = CSV_KIND_OF_TABLE[table]
+        csv_export.write_csv(df, f"{out}/{kind}")
+        frames.append(csv_export.csv_lines(df, kind))
+    return csv_export.union_all(frames)
