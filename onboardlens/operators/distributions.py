@@ -108,4 +108,5 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int = 30)
                     edge(F.col("bin")).alias("lower"),
                     F.when(F.col("bin") == F.lit(bins - 1), F.lit(hi))
                     .otherwise(edge(F.col("bin") + F.lit(1))).alias("upper"),
-                    F.coalesce("users", F.lit(0)).cast("long").alias("users")))
+                    F.coalesce("users", F.lit(0)).cast("long").alias("users"))
+            .orderBy("bin"))

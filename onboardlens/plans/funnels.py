@@ -93,7 +93,7 @@ def event_funnel(fct_funnel: DataFrame, steps: DataFrame | Steps | None = None,
         presence = (presence.join(users.select("user_id", *by), "user_id")
                     .where(all_present(by)))
     wide = _step_users_wide(presence, by, names)
-    return funnel_rows(wide, by, steps)
+    return funnel_rows(wide, by, steps).orderBy(*by, "step_order")
 
 
 def first_step_times(fct_funnel: DataFrame, steps: Steps) -> DataFrame:
@@ -127,7 +127,7 @@ def step_durations(fct_funnel: DataFrame, steps: DataFrame | Steps | None = None
                  F.lit(steps[i][1]).alias("from_step"), F.lit(steps[i + 1][1]).alias("to_step"),
                  F.col(f"u{i}").cast("long").alias("users"), F.col(f"h{i}").alias("avg_hours"))
         for i in range(len(gaps))])
-    return agg.select(*by, F.inline(rows))
+    return agg.select(*by, F.inline(rows)).orderBy(*by, "transition_order")
 
 
 def daily_funnel(fct_funnel: DataFrame, steps: DataFrame | Steps | None = None) -> DataFrame:
@@ -144,7 +144,7 @@ def daily_funnel(fct_funnel: DataFrame, steps: DataFrame | Steps | None = None)
                 .distinct())
     wide = _step_users_wide(presence, ["event_date"], names)
     return wide.select("event_date", *[F.col(f"n{i}").cast("long").alias(n.lower())
-                                       for i, n in enumerate(names)])
+                                       for i, n in enumerate(names)]).orderBy("event_date")
 
 
 USER_STAGES = (
@@ -172,7 +172,7 @@ def user_funnel(dim_users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                  F.col(f"s{o}").cast("long").alias("users"),
                  (F.lit(100.0) * safe_ratio(F.col(f"s{o}"), F.col("s1"))).alias("pct_of_first"))
         for o, label, _ in USER_STAGES])
-    return agg.select(*by, F.inline(rows))
+    return agg.select(*by, F.inline(rows)).orderBy(*by, "stage_order")
 
 
 def rolling_signups(fct_funnel: DataFrame, step_name: str = "VIEWED_SIGNUP",
