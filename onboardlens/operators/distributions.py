@@ -20,9 +20,14 @@ def finite(col: str) -> Column:
 
 
 def value_weights(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Distinct (group, value) pairs with their row count ``w``; NULL and NaN dropped."""
-    return (df.where(finite(value)).groupBy(*by, value)
-            .agg(F.count(F.lit(1)).alias("w")))
+    """Distinct (group, value) pairs with their row count ``w``.
+
+    NULL and NaN values are kept as one NULL value per group, so a group whose
+    values are all missing still appears; every statistic skips it.
+    """
+    v = F.col(value)
+    clean = F.when(v.isNull() | F.isnan(v), F.lit(None).cast("double")).otherwise(v.cast("double"))
+    return df.groupBy(*by, clean.alias(value)).agg(F.count(F.lit(1)).alias("w"))
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
@@ -30,7 +35,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
     """Linear-interpolation quantiles (position p × (n − 1)) and the count ``n``."""
     vw = value_weights(df, value, by)
     agg = vw.groupBy(*by).agg(
-        F.sum("w").cast("long").alias("n"),
+        F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("w"))), F.lit(0)).cast("long")
+        .alias("n"),
         F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]), F.col("w"))
         .alias("_q"))
     return agg.select(*by, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
@@ -52,26 +58,22 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     q1, median, q3 interpolate linearly.  ``whisker_low`` is the smallest value
     at or above q1 − 1.5 × IQR (q1 if that value lies above q1), and
     ``whisker_high`` the mirror image; values beyond the whiskers are outliers.
+    Values are first reduced to distinct (group, value, count) rows; the
+    quartiles of each group are joined back to those rows (one row per
+    group, so the join is small) to find whiskers and outliers in one pass.
     """
     vw = value_weights(df, value, by)
-    q = (vw.groupBy(*by).agg(
-        F.sum("w").cast("long").alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w"))
-        .alias("_q"))
-        .select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                F.col("_q")[2].alias("q3")))
-    fenced = q.withColumns({
-        "_lo": F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1")),
-        "_hi": F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),
-    })
+    q = exact_quantiles(df, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by)
+    iqr = F.col("q3") - F.col("q1")
+    fenced = q.withColumns({"_lo": F.col("q1") - F.lit(1.5) * iqr,
+                            "_hi": F.col("q3") + F.lit(1.5) * iqr})
     v = F.col(value)
-    edges = (vw.join(F.broadcast(fenced.select(*by, "_lo", "_hi")), list(by))
-             .groupBy(*by).agg(
-                 F.min(F.when(v >= F.col("_lo"), v)).alias("_wl"),
-                 F.max(F.when(v <= F.col("_hi"), v)).alias("_wh"),
-                 F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("w"))).alias("_out")))
-    out = fenced.join(edges, list(by), "left")
-    return out.select(
+    agg = (fenced.join(vw, list(by), "left")
+           .groupBy(*by, "n", "q1", "median", "q3").agg(
+               F.min(F.when(v >= F.col("_lo"), v)).alias("_wl"),
+               F.max(F.when(v <= F.col("_hi"), v)).alias("_wh"),
+               F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("w"))).alias("_out")))
+    return agg.select(
         *by, "n", "q1", "median", "q3",
         F.when(F.col("_wl") <= F.col("q1"), F.col("_wl")).otherwise(F.col("q1")).alias("whisker_low"),
         F.when(F.col("_wh") >= F.col("q3"), F.col("_wh")).otherwise(F.col("q3")).alias("whisker_high"),
@@ -108,5 +110,4 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int = 30)
                     edge(F.col("bin")).alias("lower"),
                     F.when(F.col("bin") == F.lit(bins - 1), F.lit(hi))
                     .otherwise(edge(F.col("bin") + F.lit(1))).alias("upper"),
-                    F.coalesce("users", F.lit(0)).cast("long").alias("users"))
-            .orderBy("bin"))
+                    F.coalesce("users", F.lit(0)).cast("long").alias("users")))

@@ -36,8 +36,9 @@ def orphan_rows_report(users: DataFrame, sources: dict[str, DataFrame]) -> DataF
 def raw_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count, NULL count and distinct non-NULL values of every column.
 
-    One aggregation per table; NaN is not NULL and all NaN values count as one
-    distinct value (Spark normalises them when grouping).
+    One scan and one aggregation per table: Spark plans the per-column
+    distinct counts as a single map-side-combined aggregation over (column,
+    value) pairs.  NaN is not NULL, and all NaN values count as one value.
     """
     frames = []
     for name, df in tables.items():

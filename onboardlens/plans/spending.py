@@ -49,14 +49,16 @@ def transaction_type_share_by_tenure(fct_tx: DataFrame, users: DataFrame,
 
 
 def amount_by_category(fct_tx: DataFrame, top_n: int = 6) -> DataFrame:
-    """Box-plot statistics of amounts for the ``top_n`` most frequent categories."""
+    """Box-plot statistics of amounts for the ``top_n`` most frequent categories.
+
+    The top categories (at most ``top_n`` rows) are broadcast to pick their
+    transactions; their row counts ride along as a grouping column.
+    """
     top = top_k_values(fct_tx, "category", top_n)
-    members = fct_tx.join(F.broadcast(top.select("category")), "category", "left_semi")
-    stats = box_stats(members, "amount_eur", ["category"])
-    return (top.join(stats, "category", "left")
-            .select("category", "transactions", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-                    "q1", "median", "q3", "whisker_low", "whisker_high",
-                    F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers")))
+    members = fct_tx.join(F.broadcast(top), "category")
+    stats = box_stats(members, "amount_eur", ["category", "transactions"])
+    return stats.select("category", "transactions", "n", "q1", "median", "q3", "whisker_low",
+                        "whisker_high", "n_outliers")
 
 
 def amount_outliers_by_category(fct_tx: DataFrame, top_n: int = 6) -> DataFrame:

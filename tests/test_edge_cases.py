@@ -145,7 +145,7 @@ def test_box_stats_top_two(raw):
 
 
 def test_kyc_histogram_spans_two_values(spark, dim):
-    got = activation.kyc_time_histogram(spark, dim).collect()
+    got = sorted(activation.kyc_time_histogram(spark, dim).collect(), key=lambda r: r.bin)
     assert len(got) == 30
     assert got[0].lower == 1.5 and got[-1].upper == 3.5
     assert got[0].users == 1 and got[-1].users == 1 and sum(r.users for r in got) == 2
