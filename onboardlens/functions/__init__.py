@@ -9,6 +9,7 @@ from onboardlens.functions.columns import (
     hours_between,
     latest_value,
     month_of,
+    parse_timestamp,
     present_flag,
     safe_ratio,
     timeframes,

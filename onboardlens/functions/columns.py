@@ -27,6 +27,11 @@ def hours_between(start: ColumnLike, end: ColumnLike) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(MICROS_PER_HOUR)
 
 
+def parse_timestamp(c: ColumnLike, fmt: str | None = None) -> Column:
+    """A zone-less timestamp from a string or date (``fmt`` as in Spark's datetime patterns)."""
+    return F.to_timestamp_ntz(_col(c), F.lit(fmt)) if fmt else F.to_timestamp_ntz(_col(c))
+
+
 def date_of(ts: ColumnLike) -> Column:
     """Calendar date of a timestamp."""
     return F.to_date(_col(ts))

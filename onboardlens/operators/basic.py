@@ -1,0 +1,123 @@
+"""Small named building blocks used across the analyses.
+
+Each is a thin composition of native DataFrame calls, kept as a function so
+that the analyses read as what they do.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from onboardlens.functions.columns import latest_value
+
+
+def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Project a subset of columns (pruned down to the scan)."""
+    return df.select(*names)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named columns, keeping the others and the column order."""
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
+                       for c in df.columns])
+
+
+def filter_flag(df: DataFrame, flag: str | Column) -> DataFrame:
+    """Keep rows whose flag is true; false and NULL rows go."""
+    flag = F.col(flag) if isinstance(flag, str) else flag
+    return df.where(flag.eqNullSafe(F.lit(True)))
+
+
+def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop rows with a NULL (or NaN) in any of ``cols``."""
+    return df.dropna(subset=list(cols))
+
+
+def earliest_per_key(df: DataFrame, by: Sequence[str], ts: str, name: str | None = None) -> DataFrame:
+    """Earliest non-NULL timestamp per key."""
+    return df.groupBy(*by).agg(F.min(ts).alias(name or ts))
+
+
+def latest_value_per_key(df: DataFrame, by: Sequence[str], value: str, ts: str,
+                         name: str | None = None) -> DataFrame:
+    """Last non-NULL value in time order per key (a NULL time counts as latest;
+    ties go to the greatest value)."""
+    return df.groupBy(*by).agg(latest_value(value, ts).alias(name or value))
+
+
+def count_rows(df: DataFrame, by: Sequence[str] = (), col: str | None = None,
+               name: str = "count") -> DataFrame:
+    """Rows per group, or non-NULL values of ``col``."""
+    return df.groupBy(*by).agg((F.count(col) if col else F.count(F.lit(1))).alias(name))
+
+
+def sum_values(df: DataFrame, by: Sequence[str], col: str, name: str | None = None) -> DataFrame:
+    """Sum per group; a group without values sums to 0."""
+    return df.groupBy(*by).agg(F.coalesce(F.sum(col), F.lit(0)).alias(name or col))
+
+
+def mean_values(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Mean of each column per group, skipping NULLs."""
+    return df.groupBy(*by).agg(*[F.avg(c).alias(c) for c in cols])
+
+
+def distinct_users(df: DataFrame, by: Sequence[str] = (), name: str = "users") -> DataFrame:
+    """Exact distinct user ids per group, as two map-side-combined aggregations."""
+    return (df.select(*by, "user_id").where(F.col("user_id").isNotNull()).distinct()
+            .groupBy(*by).agg(F.count(F.lit(1)).alias(name)))
+
+
+def filtered_count(df: DataFrame, by: Sequence[str], conds: dict[str, Column]) -> DataFrame:
+    """Several conditional row counts in one pass; a NULL condition counts as false."""
+    return df.groupBy(*by).agg(*[F.count_if(c.eqNullSafe(F.lit(True))).alias(n)
+                                 for n, c in conds.items()])
+
+
+def filtered_distinct(df: DataFrame, by: Sequence[str], conds: dict[str, Column],
+                      col: str = "user_id") -> DataFrame:
+    """Several conditional distinct counts of ``col``: reduce to one row per
+    (group, value) with a flag per condition, then count flags."""
+    per_value = df.groupBy(*by, col).agg(*[F.max(c.eqNullSafe(F.lit(True))).alias(n)
+                                           for n, c in conds.items()])
+    return per_value.groupBy(*by).agg(*[F.count_if(F.col(n)).alias(n) for n in conds])
+
+
+def keep_members(df: DataFrame, keys: DataFrame, on: str | Sequence[str],
+                 small: bool = False) -> DataFrame:
+    """Rows whose key is in ``keys`` (a semi join).  ``small=True`` broadcasts
+    ``keys``; pass it only when its size is bounded (for example a top-k)."""
+    return df.join(F.broadcast(keys) if small else keys, on, "left_semi")
+
+
+def align_to_steps(df: DataFrame, steps: DataFrame, on: str = "step_name") -> DataFrame:
+    """Conform a per-step result to the step list: unknown steps go, absent steps get NULLs."""
+    return steps.join(df, on, "left")
+
+
+def sort_ascending(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort on the keys, NULLs last."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
+def sort_by_metric(df: DataFrame, metric: str, tiebreak: Sequence[str]) -> DataFrame:
+    """Highest metric first, ties by the tie-break columns ascending."""
+    return df.orderBy(F.desc_nulls_last(metric), *[F.asc(t) for t in tiebreak])
+
+
+def attach_summaries(users: DataFrame, *summaries: DataFrame, key: str = "user_id") -> DataFrame:
+    """Left-join one-row-per-key summaries to every user; summaries of other keys drop."""
+    out = users
+    for s in summaries:
+        out = out.join(s, key, "left")
+    return out
+
+
+def box_outliers(df: DataFrame, stats: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose value lies beyond the whiskers in ``stats`` (one row per group)."""
+    v = F.col(value)
+    return (df.join(stats.select(*by, "whisker_low", "whisker_high"), list(by))
+            .where((v < F.col("whisker_low")) | (v > F.col("whisker_high")))
+            .drop("whisker_low", "whisker_high"))

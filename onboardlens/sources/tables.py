@@ -47,3 +47,39 @@ def register_tables(tables: dict[str, DataFrame]) -> None:
     """Make each table queryable by name from ``spark.sql``."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+
+
+def read_raw_csv(spark: SparkSession, raw_dir: str,
+                 names: Iterable[str] = ("app_users", "kyc_checks", "card_activations",
+                                         "account_transactions", "funnel_events")
+                 ) -> dict[str, DataFrame]:
+    """Read headered raw CSV drops (``<raw_dir>/<kind>.csv`` or folders of them).
+
+    Columns are bound by header name, not position, so reordered files read
+    correctly; times use ``yyyy-MM-dd HH:mm:ss``; an empty field is NULL.  A
+    missing column or a malformed value fails the read.
+    """
+    from onboardlens.schemas import CSV_KIND_OF_TABLE
+    out = {}
+    for name in names:
+        path = f"{raw_dir.rstrip('/')}/{CSV_KIND_OF_TABLE[name]}*"
+        text = (spark.read.option("header", True).option("inferSchema", False)
+                .option("mode", "FAILFAST").option("multiLine", True).option("escape", '"')
+                .csv(path))
+        cols = []
+        for f in RAW_SCHEMAS[name]:
+            c = F.col(f"`{f.name}`")
+            if f.dataType.typeName() == "timestamp_ntz":
+                cols.append(F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss")).alias(f.name))
+            else:
+                cols.append(c.cast(f.dataType).alias(f.name))
+        out[name] = text.select(*cols)
+    return out
+
+
+def write_raw_csv(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Write raw tables as headered CSV under ``<out_dir>/<kind>``."""
+    from onboardlens.schemas import CSV_KIND_OF_TABLE
+    from onboardlens.sources.csv_export import write_csv
+    for name, df in tables.items():
+        write_csv(df, f"{out_dir.rstrip('/')}/{CSV_KIND_OF_TABLE[name]}")
