@@ -18,13 +18,25 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _micros_of_day(ts: Column) -> Column:
+    """Microseconds since local midnight, read from the timestamp's own fields."""
+    return ((F.hour(ts).cast("long") * F.lit(3600) + F.minute(ts).cast("long") * F.lit(60))
+            * F.lit(1_000_000)
+            + (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long"))
+
+
 def hours_between(start: ColumnLike, end: ColumnLike) -> Column:
     """Signed, fractional wall-clock hours from ``start`` to ``end``.
 
-    Works on zone-less timestamps, so no daylight-saving shift applies, and is
-    NULL when either end is NULL.  Neither rounded nor clamped.
+    Computed from calendar fields (day difference plus time of day), so it
+    never passes through a time zone: a zone-less timestamp inside a
+    daylight-saving gap of the session's zone still counts exactly.  NULL
+    when either end is NULL; neither rounded nor clamped.
     """
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(MICROS_PER_HOUR)
+    start, end = _col(start), _col(end)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    micros = days * F.lit(86_400_000_000) + _micros_of_day(end) - _micros_of_day(start)
+    return micros / F.lit(MICROS_PER_HOUR)
 
 
 def parse_timestamp(c: ColumnLike, fmt: str | None = None) -> Column:

@@ -178,3 +178,23 @@ def test_adding_a_measure_changes_no_other(raw, dim):
         "fct_transactions.total_amount_eur", "fct_funnel.steps_count",
         "dim_users.users_count"]).select("country", "fct_transactions_total_amount_eur").collect()
     rows_equal(small, large)
+
+
+def test_hours_between_ignores_clock_changes(spark):
+    from onboardlens.functions.columns import hours_between
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = spark.createDataFrame([
+            (T(2024, 3, 31, 2, 30), T(2024, 3, 31, 3, 30)),
+            (T(2024, 3, 31, 1, 0), T(2024, 3, 31, 4, 30)),
+            (T(2024, 10, 27, 1, 0), T(2024, 10, 27, 4, 0)),
+            (T(2024, 1, 1, 0, 0, 0, 250000), T(2023, 12, 31, 23, 0)),
+            (None, T(2024, 1, 1)),
+        ], "a timestamp_ntz, b timestamp_ntz")
+        got = [r.h for r in df.select(hours_between("a", "b").alias("h")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got[:3] == [1.0, 3.5, 3.0]
+    assert abs(got[3] - (-1.0 - 0.25 / 3600)) < 1e-12
+    assert got[4] is None
