@@ -25,15 +25,22 @@ def join_dimension(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner
                    hot_fraction: float = 0.001) -> DataFrame:
     """Join many fact rows to a dimension with one row per key, skew-safely.
 
-    Rows of hot keys (see :func:`hot_keys`) are joined by broadcasting the
-    dimension rows of those keys only, which is bounded by the number of hot
-    keys; all other rows take an ordinary shuffle join.  No fact row is
-    dropped, sampled or duplicated.  ``how`` is 'inner' or 'left'.
+    Keys holding at least ``hot_fraction`` of the fact rows (there are at
+    most ``1 / hot_fraction`` of them, so the set is fetched once as a literal
+    set) are joined by broadcasting the dimension rows of those keys only;
+    all other rows take an ordinary shuffle join, where no key can dominate a
+    task.  No fact row is dropped, sampled or duplicated.  ``how`` is 'inner'
+    or 'left'.
     """
     cols = [key, *(c for c in (columns or dim.columns) if c != key)]
     dim = dim.select(*cols)
-    hot = F.broadcast(hot_keys(facts, key, hot_fraction))
-    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
-    hot_rows = facts.join(hot, key, "left_semi").join(hot_dim, key, how)
-    cold_rows = facts.join(hot, key, "left_anti").join(dim, key, how)
+    limit = int(1 / hot_fraction)
+    hot = [r[0] for r in hot_keys(facts, key, hot_fraction).limit(limit + 1).collect()]
+    if len(hot) > limit:
+        raise AssertionError("more hot keys than the bound allows")
+    if not hot:
+        return facts.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_rows = facts.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold_rows = facts.where(~F.coalesce(is_hot, F.lit(False))).join(dim.where(~is_hot), key, how)
     return hot_rows.unionByName(cold_rows)
