@@ -22,6 +22,7 @@ from onboardlens.plans import (
     spending,
     warehouse,
 )
+from onboardlens.functions.columns import month_of, week_of
 from onboardlens.schemas import CSV_KIND_OF_TABLE, RAW_TABLES
 from onboardlens.sources import csv_export, ingest, landing
 from onboardlens.session import work_dir
@@ -288,7 +289,7 @@ def transaction_measures_by_week_category(spark: SparkSession, data_dir: str) ->
     """Transaction measures by transaction week and category."""
     return semantic.measures_by(
         _fct_transactions(spark, data_dir), "fct_transactions",
-        {"transaction_week": semantic.week_of("transaction_time"), "category": F.col("category")},
+        {"transaction_week": week_of("transaction_time"), "category": F.col("category")},
         list(semantic.TRANSACTION_MEASURE_NAMES))
 
 
@@ -296,14 +297,14 @@ def funnel_measures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel measures by event month."""
     return semantic.measures_by(
         _fct_funnel(spark, data_dir), "fct_funnel",
-        {"event_month": semantic.month_of("event_time")}, list(semantic.FUNNEL_MEASURE_NAMES))
+        {"event_month": month_of("event_time")}, list(semantic.FUNNEL_MEASURE_NAMES))
 
 
 def explore_users_by_signup_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users explore by sign-up month, without join fan-out."""
     return semantic.explore_users(
         _dim_users(spark, data_dir), _fct_transactions(spark, data_dir),
-        _fct_funnel(spark, data_dir), {"signup_month": semantic.month_of("signup_at")},
+        _fct_funnel(spark, data_dir), {"signup_month": month_of("signup_at")},
         ["dim_users.users_count", "dim_users.card_activated_users",
          "fct_transactions.transactions_count", "fct_transactions.total_amount_eur",
          "fct_transactions.avg_transaction_amount_eur", "fct_funnel.steps_count",
@@ -314,7 +315,7 @@ def explore_transactions_by_user_country(spark: SparkSession, data_dir: str) ->
     """Transactions explore: spend by week, category and user country."""
     return semantic.explore_transactions(
         _dim_users(spark, data_dir), _fct_transactions(spark, data_dir),
-        {"transaction_week": semantic.week_of("transaction_time"), "category": F.col("category")},
+        {"transaction_week": week_of("transaction_time"), "category": F.col("category")},
         ["country"],
         ["fct_transactions.transactions_count", "fct_transactions.total_amount_eur",
          "fct_transactions.avg_transaction_amount_eur", "dim_users.users_count"])

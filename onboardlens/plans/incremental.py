@@ -16,7 +16,6 @@ stopped before its commit leaves the previous version current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from onboardlens.plans import warehouse
 from onboardlens.plans.warehouse import USER_COLUMNS

@@ -16,17 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onboardlens.functions.columns import (
-    clean_amount,
-    date_of,
-    format_value,
-    hour_of,
-    month_of,
-    safe_ratio,
-    timeframes,
-    week_of,
-    year_of,
-)
+from onboardlens.functions.columns import clean_amount, format_value, safe_ratio, timeframes
 from onboardlens.operators.aggregates import count_true
 
 # Dimensions ---------------------------------------------------------------
@@ -308,10 +298,3 @@ def explore_funnel(dim_users: DataFrame, fct_funnel: DataFrame,
     return _explore_fact(fct_funnel, funnel_partials(), "fct_funnel", funnel_measure,
                          dim_users, funnel_dimensions_, user_dimensions_, measures, funnel_filter)
 
-
-__all__ = [
-    "date_of", "hour_of", "month_of", "week_of", "year_of",
-    "explore_users", "explore_transactions", "explore_funnel", "measures_by",
-    "user_timeframes", "user_labels", "user_dimensions", "transaction_dimensions",
-    "funnel_dimensions",
-]

@@ -198,3 +198,15 @@ def test_hours_between_ignores_clock_changes(spark):
     assert got[:3] == [1.0, 3.5, 3.0]
     assert abs(got[3] - (-1.0 - 0.25 / 3600)) < 1e-12
     assert got[4] is None
+
+
+def test_display_labels(spark):
+    df = spark.createDataFrame([(1, 1234.5, 1234.56, -3.0, None), (2, 2.5, 0.25, 6.25, 1e6),
+                                (3, -1234.5, None, None, None), (4, None, None, None, None)],
+                               "user_id long, total_amount_eur double, time_to_kyc_hours double, "
+                               "time_kyc_to_card_hours double, time_card_to_first_tx_hours double")
+    got = {r.user_id: tuple(r)[1:] for r in semantic.user_labels(df).collect()}
+    assert got[1] == ("€1,234", "1,234.6", "-3.0", None)
+    assert got[2] == ("€2", "0.2", "6.2", "1,000,000.0")
+    assert got[3] == ("-€1,234", None, None, None)
+    assert got[4] == (None, None, None, None)
