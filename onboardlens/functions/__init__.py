@@ -8,6 +8,10 @@ from onboardlens.functions.columns import (
     hour_of,
     hours_between,
     latest_value,
+    money,
+    money_mean,
+    money_sum,
+    money_total,
     month_of,
     parse_timestamp,
     present_flag,

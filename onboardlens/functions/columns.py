@@ -108,6 +108,32 @@ def clean_amount(c: ColumnLike = "amount_eur") -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+#: Money is summed exactly in this decimal type: six decimals, so cents and
+#: finer amounts add up without rounding, and a total does not depend on the
+#: order in which rows are added (double sums do, in their last bits).
+MONEY = "decimal(38,6)"
+
+
+def money(c: ColumnLike = "amount_eur") -> Column:
+    """An amount as an exact decimal, NaN and NULL as NULL."""
+    return clean_amount(c).cast(MONEY)
+
+
+def money_sum(c: ColumnLike = "amount_eur") -> Column:
+    """Aggregate: the exact sum of amounts, NULL when there are none."""
+    return F.sum(money(c))
+
+
+def money_total(c: ColumnLike = "amount_eur") -> Column:
+    """Aggregate: the exact sum of amounts as a double, 0.0 when there are none."""
+    return F.coalesce(money_sum(c).cast("double"), F.lit(0.0))
+
+
+def money_mean(c: ColumnLike = "amount_eur") -> Column:
+    """Aggregate: mean of the amounts from their exact sum, NULL when there are none."""
+    return money_sum(c).cast("double") / F.count(clean_amount(c))
+
+
 def latest_value(value: ColumnLike, order: ColumnLike) -> Column:
     """Aggregate: the value of the row that sorts last on ``order``.
 

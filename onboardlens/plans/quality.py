@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from onboardlens.functions.columns import clean_amount
+from onboardlens.functions.columns import money_total
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -91,8 +91,8 @@ def warehouse_reconciliation(raw: dict[str, DataFrame], dim_users: DataFrame,
          known_tx.select(F.count("transaction_time").cast("double")).scalar(),
          dim_users.select(F.coalesce(F.sum("total_transactions"), F.lit(0)).cast("double")).scalar()),
         ("spend",
-         known_tx.select(F.coalesce(F.sum(clean_amount("amount_eur")), F.lit(0.0))).scalar(),
-         dim_users.select(F.coalesce(F.sum("total_amount_eur"), F.lit(0.0))).scalar()),
+         known_tx.select(money_total("amount_eur")).scalar(),
+         dim_users.select(money_total("total_amount_eur")).scalar()),
     ]
     spark = dim_users.sparkSession
     names = spark.createDataFrame([(n,) for n, _, _ in checks],

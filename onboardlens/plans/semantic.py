@@ -16,7 +16,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onboardlens.functions.columns import clean_amount, format_value, safe_ratio, timeframes
+from onboardlens.functions.columns import (
+    clean_amount,
+    format_value,
+    money_sum,
+    money_total,
+    safe_ratio,
+    timeframes,
+)
 from onboardlens.operators.aggregates import count_true
 
 # Dimensions ---------------------------------------------------------------
@@ -80,7 +87,7 @@ USER_MEASURES: dict[str, Callable[[], Column]] = {
     "approved_users": lambda: F.count_if(F.col("kyc_status").eqNullSafe(F.lit("APPROVED"))),
     "card_activated_users": lambda: count_true("has_card_activated"),
     "topup_users": lambda: count_true("has_topup"),
-    "total_amount_all_users_eur": lambda: F.coalesce(F.sum("total_amount_eur"), F.lit(0.0)),
+    "total_amount_all_users_eur": lambda: money_total("total_amount_eur"),
 }
 #: dim_users columns read by the user measures.
 USER_MEASURE_COLUMNS = ("kyc_status", "has_card_activated", "has_topup", "total_amount_eur")
@@ -107,9 +114,8 @@ FUNNEL_MEASURE_NAMES = ("steps_count", "users_in_step", *FUNNEL_STEP_MEASURES)
 
 def transaction_partials() -> list[Column]:
     """Partial aggregates of fct_transactions rows, mergeable by summing."""
-    amount = clean_amount("amount_eur")
-    return [F.count(F.lit(1)).alias("_tx_rows"), F.sum(amount).alias("_tx_amount"),
-            F.count(amount).alias("_tx_amount_n"),
+    return [F.count(F.lit(1)).alias("_tx_rows"), money_sum("amount_eur").alias("_tx_amount"),
+            F.count(clean_amount("amount_eur")).alias("_tx_amount_n"),
             *[F.count_if(F.col("transaction_type") == F.lit(t)).alias(f"_tx_{m}")
               for m, t in TRANSACTION_TYPES.items()]]
 
@@ -119,9 +125,9 @@ def transaction_measure(name: str) -> Column:
     if name == "transactions_count":
         return F.coalesce(F.sum("_tx_rows"), F.lit(0)).cast("long")
     if name == "total_amount_eur":
-        return F.coalesce(F.sum("_tx_amount"), F.lit(0.0))
+        return F.coalesce(F.sum("_tx_amount").cast("double"), F.lit(0.0))
     if name == "avg_transaction_amount_eur":
-        return safe_ratio(F.sum("_tx_amount"), F.sum("_tx_amount_n"))
+        return safe_ratio(F.sum("_tx_amount").cast("double"), F.sum("_tx_amount_n"))
     if name in TRANSACTION_TYPES:
         return F.coalesce(F.sum(f"_tx_{name}"), F.lit(0)).cast("long")
     raise KeyError(name)

@@ -13,7 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from onboardlens.functions.columns import clean_amount, hour_of, hours_between, month_of, safe_ratio
+from onboardlens.functions.columns import (
+    hour_of,
+    hours_between,
+    money_mean,
+    money_sum,
+    money_total,
+    month_of,
+    safe_ratio,
+)
 from onboardlens.operators.distributions import box_stats, finite, top_k_values
 from onboardlens.operators.joins import join_dimension
 
@@ -101,10 +109,10 @@ def monthly_revenue_per_user(fct_tx: DataFrame) -> DataFrame:
     """Per month: active users, total spend of timed rows, and spend per active user."""
     per_user = (_timed(fct_tx)
                 .groupBy(month_of("transaction_time").alias("transaction_month"), "user_id")
-                .agg(F.sum(clean_amount("amount_eur")).alias("s")))
+                .agg(money_sum("amount_eur").alias("s")))
     agg = per_user.groupBy("transaction_month").agg(
         F.count(F.lit(1)).alias("active_users"),
-        F.coalesce(F.sum("s"), F.lit(0.0)).alias("total_amount_eur"))
+        F.coalesce(F.sum("s").cast("double"), F.lit(0.0)).alias("total_amount_eur"))
     return agg.withColumn("arpu", safe_ratio("total_amount_eur", "active_users"))
 
 
@@ -137,11 +145,10 @@ def signup_cohort_retention(users: DataFrame, fct_tx: DataFrame) -> DataFrame:
 
 def spend_by_hour_of_day(fct_tx: DataFrame) -> DataFrame:
     """Transactions, spend and mean amount per hour of day (NULL time is a group)."""
-    amount = clean_amount("amount_eur")
     return fct_tx.groupBy(hour_of("transaction_time").alias("transaction_hour")).agg(
         F.count(F.lit(1)).alias("fct_transactions_transactions_count"),
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("fct_transactions_total_amount_eur"),
-        F.avg(amount).alias("fct_transactions_avg_transaction_amount_eur"))
+        money_total("amount_eur").alias("fct_transactions_total_amount_eur"),
+        money_mean("amount_eur").alias("fct_transactions_avg_transaction_amount_eur"))
 
 
 def weekly_signups_by_channel(users: DataFrame) -> DataFrame:

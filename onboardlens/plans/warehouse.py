@@ -17,6 +17,7 @@ from onboardlens.functions.columns import (
     equals_flag,
     hour_of,
     hours_between,
+    money_sum,
 )
 from onboardlens.schemas import DIM_USERS_COLUMNS, FCT_FUNNEL_COLUMNS, FCT_TRANSACTIONS_COLUMNS
 
@@ -80,7 +81,7 @@ def transaction_state(tx: DataFrame) -> DataFrame:
     return tx.groupBy("user_id").agg(
         F.min("transaction_time").alias("first_transaction_at"),
         F.count("transaction_time").alias("total_transactions"),
-        F.sum(clean_amount("amount_eur")).alias("amount_sum"),
+        money_sum("amount_eur").alias("amount_sum"),
     )
 
 
@@ -95,7 +96,7 @@ def merge_transaction_state(state: DataFrame) -> DataFrame:
 def finish_transactions(state: DataFrame) -> DataFrame:
     return state.select(
         "user_id", "first_transaction_at", "total_transactions",
-        F.coalesce(F.col("amount_sum"), F.lit(0.0)).alias("total_amount_eur"),
+        F.coalesce(F.col("amount_sum").cast("double"), F.lit(0.0)).alias("total_amount_eur"),
         F.col("first_transaction_at").isNotNull().alias("has_topup"))
 
 
