@@ -8,7 +8,6 @@ from onboardlens.functions.columns import (
     hour_of,
     hours_between,
     latest_value,
-    money,
     money_mean,
     money_sum,
     money_total,

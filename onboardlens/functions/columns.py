@@ -108,30 +108,24 @@ def clean_amount(c: ColumnLike = "amount_eur") -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-#: Money is summed exactly in this decimal type: six decimals, so cents and
-#: finer amounts add up without rounding, and a total does not depend on the
-#: order in which rows are added (double sums do, in their last bits).
-MONEY = "decimal(38,6)"
-
-
-def money(c: ColumnLike = "amount_eur") -> Column:
-    """An amount as an exact decimal, NaN and NULL as NULL."""
-    return clean_amount(c).cast(MONEY)
-
-
 def money_sum(c: ColumnLike = "amount_eur") -> Column:
-    """Aggregate: the exact sum of amounts, NULL when there are none."""
-    return F.sum(money(c))
+    """Aggregate: the sum of amounts (NaN skipped), NULL when there are none.
+
+    A double sum: its last bits depend on the order rows are added, which
+    display labels absorb by rounding to micro-euros first (see
+    :func:`format_value`).
+    """
+    return F.sum(clean_amount(c))
 
 
 def money_total(c: ColumnLike = "amount_eur") -> Column:
-    """Aggregate: the exact sum of amounts as a double, 0.0 when there are none."""
+    """Aggregate: the sum of amounts as a double, 0.0 when there are none."""
     return F.coalesce(money_sum(c).cast("double"), F.lit(0.0))
 
 
 def money_mean(c: ColumnLike = "amount_eur") -> Column:
-    """Aggregate: mean of the amounts from their exact sum, NULL when there are none."""
-    return money_sum(c).cast("double") / F.count(clean_amount(c))
+    """Aggregate: mean of the amounts, NULL when there are none."""
+    return F.avg(clean_amount(c))
 
 
 def latest_value(value: ColumnLike, order: ColumnLike) -> Column:
@@ -154,7 +148,10 @@ def format_value(c: ColumnLike, style: str) -> Column:
     ``percent_1`` ('12.3%'), ``hours_1`` ('12.3h').  Rounding is half to even
     on the stored double, with comma thousands separators.
     """
-    c = _col(c)
+    # Sums of doubles carry noise in their last bits that depends on row
+    # order; rounding to six decimals first keeps a label stable when the
+    # true value sits exactly on a rounding tie (cents, tenths of an hour).
+    c = F.bround(_col(c), 6)
     if style == "eur_0":
         text = F.format_number(c, 0)
         return F.when(text.startswith("-"), F.concat(F.lit("-€"), F.substring(text, 2, 1 << 20))) \
