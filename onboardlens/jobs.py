@@ -99,6 +99,12 @@ def rolling_7day_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.rolling_signups(_fct_funnel(spark, data_dir), "VIEWED_SIGNUP", 7)
 
 
+def funnel_conversion_by_signup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each monthly sign-up cohort reaching each known step."""
+    return funnels.funnel_conversion_by_cohort(_fct_funnel(spark, data_dir), _users(spark, data_dir),
+                                               _steps(spark, data_dir))
+
+
 # Activation and identity checks
 
 def activation_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,6 +274,12 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.build_fct_funnel(raw["funnel_events"]))
 
 
+def heavy_accounts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts holding at least 1% of all transaction rows."""
+    return quality.heavy_accounts_report(_users(spark, data_dir),
+                                         _t(spark, data_dir, "account_transactions"), 0.01)
+
+
 def warehouse_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of fct_funnel in stored order."""
     return quality.warehouse_preview(_fct_funnel(spark, data_dir), 5)

@@ -255,3 +255,31 @@ def _two_sided_p(z: Column) -> Column:
         F.lit(1.421413741) + t * (F.lit(-1.453152027) + t * F.lit(1.061405429)))))
     erf = F.lit(1.0) - poly * F.exp(-x * x)
     return F.lit(1.0) - erf
+
+
+def funnel_conversion_by_cohort(fct_funnel: DataFrame, users: DataFrame,
+                                steps: DataFrame | Steps | None = None) -> DataFrame:
+    """Share of each monthly sign-up cohort that reached each known step.
+
+    Cohorts come from users with a sign-up time; a user reaches a step with
+    any event of exactly that name (time may be NULL).  Every cohort gets one
+    row per step, 0 when nobody reached it.  Distinct (user, step) pairs are
+    formed before the join to users.
+    """
+    from onboardlens.functions.columns import month_of
+    steps = step_list(steps)
+    names = [n for _, n in steps]
+    cohorts = (users.where(F.col("signup_at").isNotNull())
+               .select("user_id", month_of("signup_at").alias("cohort_month")))
+    reached = (fct_funnel.where(F.col("step_name").isin(names))
+               .select("user_id", "step_name").distinct()
+               .join(cohorts, "user_id")
+               .groupBy("cohort_month", "step_name").agg(F.count(F.lit(1)).alias("users")))
+    grid = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users")).select(
+        "cohort_month", "cohort_users",
+        F.inline(F.array(*[F.struct(F.lit(o).cast("int").alias("step_order"),
+                                    F.lit(n).alias("step_name")) for o, n in steps])))
+    return (grid.join(reached, ["cohort_month", "step_name"], "left")
+            .select("cohort_month", "step_order", "step_name", "cohort_users",
+                    F.coalesce("users", F.lit(0)).cast("long").alias("users"))
+            .withColumn("conversion", safe_ratio("users", "cohort_users")))

@@ -120,3 +120,28 @@ def warehouse_preview(fct_funnel: DataFrame, n: int = 5) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.user_id").alias("user_id"),
         F.col("r.step_order").alias("step_order"), F.col("r.step_name").alias("step_name"),
         F.col("r.event_time").alias("event_time"))
+
+
+def heavy_accounts_report(users: DataFrame, tx: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Accounts holding at least ``min_share`` of all transaction rows.
+
+    Such accounts (merchant-like or test accounts) skew every per-user join
+    and distort per-user averages.  By counting there are at most
+    ``1 / min_share`` of them.  Per account: transaction rows, share of all
+    rows in percent, spend (NULL and NaN skipped), distinct days with a timed
+    transaction, and whether the id is a registered user.
+    """
+    total = tx.select(F.count(F.lit(1))).scalar()
+    counts = tx.groupBy("user_id").agg(F.count(F.lit(1)).alias("transactions"))
+    heavy = counts.where(F.col("transactions") >= total * F.lit(min_share))
+    # At most 1 / min_share accounts: safe to broadcast for the detail pass.
+    details = (tx.join(F.broadcast(heavy.select("user_id")), "user_id", "left_semi")
+               .groupBy("user_id").agg(
+                   money_total("amount_eur").alias("total_amount_eur"),
+                   F.count_distinct(F.to_date("transaction_time")).alias("active_days")))
+    registered = users.select("user_id", F.lit(True).alias("is_registered"))
+    return (heavy.join(details, "user_id").join(registered, "user_id", "left")
+            .select("user_id", "transactions",
+                    (F.lit(100.0) * F.col("transactions") / total).alias("share_pct"),
+                    "total_amount_eur", "active_days",
+                    F.coalesce("is_registered", F.lit(False)).alias("is_registered")))
