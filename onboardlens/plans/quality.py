@@ -75,24 +75,31 @@ def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def warehouse_reconciliation(raw: dict[str, DataFrame], dim_users: DataFrame,
                              fct_transactions: DataFrame, fct_funnel: DataFrame) -> DataFrame:
-    """Row counts and totals that must agree between raw inputs and the warehouse."""
+    """Row counts and totals that must agree between raw inputs and the warehouse.
+
+    Each table is aggregated once (all of its figures in one struct), so the
+    warehouse build runs once per table, not once per check.
+    """
     users = raw["app_users"].select("user_id")
     tx = raw["account_transactions"]
     known_tx = tx.join(users, "user_id", "left_semi")
 
-    def scalar_count(df: DataFrame):
-        return df.select(F.count(F.lit(1)).cast("double")).scalar()
+    def figures(df: DataFrame, **aggs):
+        return df.agg(F.struct(*[c.cast("double").alias(n) for n, c in aggs.items()])).scalar()
 
+    dim = figures(dim_users, rows=F.count(F.lit(1)),
+                  timed=F.coalesce(F.sum("total_transactions"), F.lit(0)),
+                  spend=money_total("total_amount_eur"))
+    known = figures(known_tx, timed=F.count("transaction_time"), spend=money_total("amount_eur"))
     checks = [
-        ("dim_users_rows", scalar_count(raw["app_users"]), scalar_count(dim_users)),
-        ("fct_transactions_rows", scalar_count(tx), scalar_count(fct_transactions)),
-        ("fct_funnel_rows", scalar_count(raw["funnel_events"]), scalar_count(fct_funnel)),
-        ("timed_transactions",
-         known_tx.select(F.count("transaction_time").cast("double")).scalar(),
-         dim_users.select(F.coalesce(F.sum("total_transactions"), F.lit(0)).cast("double")).scalar()),
-        ("spend",
-         known_tx.select(money_total("amount_eur")).scalar(),
-         dim_users.select(money_total("total_amount_eur")).scalar()),
+        ("dim_users_rows", figures(raw["app_users"], n=F.count(F.lit(1))).getField("n"),
+         dim.getField("rows")),
+        ("fct_transactions_rows", figures(tx, n=F.count(F.lit(1))).getField("n"),
+         figures(fct_transactions, n=F.count(F.lit(1))).getField("n")),
+        ("fct_funnel_rows", figures(raw["funnel_events"], n=F.count(F.lit(1))).getField("n"),
+         figures(fct_funnel, n=F.count(F.lit(1))).getField("n")),
+        ("timed_transactions", known.getField("timed"), dim.getField("timed")),
+        ("spend", known.getField("spend"), dim.getField("spend")),
     ]
     spark = dim_users.sparkSession
     names = spark.createDataFrame([(n,) for n, _, _ in checks],
