@@ -22,12 +22,16 @@ def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFram
 
 
 def share_of_total(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "pct") -> DataFrame:
-    """Add 100 × value ÷ the total of ``value`` within ``by``.
+    """Add 100 × value ÷ the total of ``value`` (within ``by`` when given).
 
-    Meant for small aggregated inputs; with ``by`` the window is partitioned.
+    The overall total is a scalar subquery, so no single-partition window is
+    needed; per-group totals use a window partitioned by ``by``.
     """
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    return df.withColumn(name, F.lit(100.0) * safe_ratio(F.col(value), F.sum(value).over(w)))
+    if by:
+        total = F.sum(value).over(Window.partitionBy(*by))
+    else:
+        total = df.select(F.sum(value)).scalar()
+    return df.withColumn(name, F.lit(100.0) * safe_ratio(F.col(value), total))
 
 
 def share_of_first(df: DataFrame, value: str, order: str, by: Sequence[str] = (),
@@ -35,10 +39,12 @@ def share_of_first(df: DataFrame, value: str, order: str, by: Sequence[str] = ()
     """Add 100 × value ÷ the value of the row with the smallest ``order``.
 
     The base is taken from the first row even when its value is NULL, in which
-    case every share is NULL.  Meant for small aggregated inputs.
+    case every share is NULL.
     """
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    first = F.min_by(F.col(value), F.col(order)).over(w)
+    if by:
+        first = F.min_by(F.col(value), F.col(order)).over(Window.partitionBy(*by))
+    else:
+        first = df.select(F.min_by(F.col(value), F.col(order))).scalar()
     return df.withColumn(name, F.lit(100.0) * safe_ratio(F.col(value), first))
 
 

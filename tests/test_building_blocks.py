@@ -52,3 +52,19 @@ def test_raw_csv_round_trip_binds_by_name(spark, tmp_path):
     (folder / "cards.csv").write_text("card_type,user_id,card_activated_at\nVirtual,7,2024-01-01 10:00:00\n")
     got = read_raw_csv(spark, str(folder), ["card_activations"])["card_activations"].collect()
     rows_equal(got, [(7, T(2024, 1, 1, 10), "Virtual")])
+
+
+def test_shares_and_reshaping(spark):
+    from onboardlens.operators import aggregates as A
+    df = spark.createDataFrame([("a", 1, 30), ("a", 2, 15), ("b", 1, None), ("b", 2, 4)],
+                               "g string, o int, v long")
+    rows_equal(A.share_of_first(df, "v", "o", ["g"]).select("g", "o", "pct_of_first").collect(),
+               [("a", 1, 100.0), ("a", 2, 50.0), ("b", 1, None), ("b", 2, None)])
+    rows_equal(A.share_of_total(df.where("v is not null"), "v").select("o", "pct").collect(),
+               [(1, 30 / 49 * 100), (2, 15 / 49 * 100), (2, 4 / 49 * 100)])
+    wide = A.pivot_counts(df.withColumn("n", F.lit(1)), ["g"], "o", ["1", "2", "3"],
+                          ["one", "two", "three"]).collect()
+    rows_equal(wide, [("a", 1, 1, 0), ("b", 1, 1, 0)])
+    long_ = A.unpivot_metrics(spark.createDataFrame([(5, 7)], "x long, y long"),
+                              [(1, "X", "x"), (2, "Y", "y")], "k", "label", "value").collect()
+    rows_equal(long_, [(1, "X", 5), (2, "Y", 7)])
