@@ -67,11 +67,15 @@ def kyc_time_by_signup_cohort(dim_users: DataFrame) -> DataFrame:
 
 
 def card_type_share(dim_users: DataFrame) -> DataFrame:
-    """Share of latest card types among users with an activated card."""
+    """Share of latest card types among users with an activated card.
+
+    The total is summed over the aggregated rows (one per card type), so the
+    user table is built and scanned once.
+    """
     active = dim_users.where(F.col("has_card_activated").eqNullSafe(F.lit(True)))
-    total = active.select(F.count(F.lit(1))).scalar()
-    return (active.groupBy("card_type").agg(F.count(F.lit(1)).alias("users"))
-            .withColumn("pct", F.lit(100.0) * safe_ratio(F.col("users"), total)))
+    agg = active.groupBy("card_type").agg(F.count(F.lit(1)).alias("users"))
+    return agg.withColumn("pct", F.lit(100.0) * safe_ratio(
+        F.col("users"), F.sum("users").over(Window.partitionBy())))
 
 
 def kyc_outcome_by_country(dim_users: DataFrame) -> DataFrame:

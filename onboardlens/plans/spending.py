@@ -27,11 +27,15 @@ from onboardlens.operators.joins import join_dimension
 
 
 def transaction_type_share(fct_tx: DataFrame) -> DataFrame:
-    """Share of transactions by type, by row count; NULL types left out."""
-    typed = fct_tx.where(F.col("transaction_type").isNotNull())
-    total = typed.select(F.count(F.lit(1))).scalar()
-    return (typed.groupBy("transaction_type").agg(F.count(F.lit(1)).alias("transactions"))
-            .withColumn("pct", F.lit(100.0) * safe_ratio(F.col("transactions"), total)))
+    """Share of transactions by type, by row count; NULL types left out.
+
+    The total is summed over the aggregated rows (one per type), so the
+    transactions are scanned once.
+    """
+    agg = (fct_tx.where(F.col("transaction_type").isNotNull())
+           .groupBy("transaction_type").agg(F.count(F.lit(1)).alias("transactions")))
+    return agg.withColumn("pct", F.lit(100.0) * safe_ratio(
+        F.col("transactions"), F.sum("transactions").over(Window.partitionBy())))
 
 
 def transaction_type_share_by_tenure(fct_tx: DataFrame, users: DataFrame,
