@@ -20,10 +20,11 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table stored as ``<data_dir>/<name>.parquet``.
 
-    Columns are bound by name and cast to the fixed types; the scan stays lazy,
-    so later projections and filters are pushed into the Parquet reader.
+    The fixed schema is given to the reader, so no job is spent inferring it
+    from file footers; Parquet binds columns by name.  The scan stays lazy, so
+    later projections and filters are pushed into the Parquet reader.
     """
-    return conform(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), name)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str,
