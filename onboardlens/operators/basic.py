@@ -121,3 +121,8 @@ def box_outliers(df: DataFrame, stats: DataFrame, value: str, by: Sequence[str])
     return (df.join(stats.select(*by, "whisker_low", "whisker_high"), list(by))
             .where((v < F.col("whisker_low")) | (v > F.col("whisker_high")))
             .drop("whisker_low", "whisker_high"))
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in the given order (NULLs last)."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in order]).limit(n)

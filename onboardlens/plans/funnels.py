@@ -105,6 +105,14 @@ def first_step_times(fct_funnel: DataFrame, steps: Steps) -> DataFrame:
                    for i, n in enumerate(names)]))
 
 
+def pivot_step_times(fct_funnel: DataFrame, steps: DataFrame | Steps | None = None) -> DataFrame:
+    """One row per user, one column per known step (named as the step) holding
+    the earliest non-NULL time of that step."""
+    steps = step_list(steps)
+    times = first_step_times(fct_funnel, steps)
+    return times.select("user_id", *[F.col(f"t{i}").alias(n) for i, (_, n) in enumerate(steps)])
+
+
 def step_durations(fct_funnel: DataFrame, steps: DataFrame | Steps | None = None,
                    users: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Mean signed hours between consecutive steps, over users who have both.

@@ -79,6 +79,33 @@ def user_labels(dim_users: DataFrame) -> DataFrame:
           for c in ("time_to_kyc_hours", "time_kyc_to_card_hours", "time_card_to_first_tx_hours")])
 
 
+# Joins of the explores ------------------------------------------------------
+# Plain joins between the views.  The one-to-many ones multiply user rows, so
+# measures over them must be decomposed as the explores below do; they are
+# here for row-level drill-downs.
+
+def users_with_transactions(dim_users: DataFrame, fct_tx: DataFrame) -> DataFrame:
+    """Every user with each of their transactions (users without any kept once)."""
+    return dim_users.join(fct_tx.drop("total_amount_eur"), "user_id", "left")
+
+
+def users_with_funnel(dim_users: DataFrame, fct_funnel: DataFrame) -> DataFrame:
+    """Every user with each of their funnel events (users without any kept once)."""
+    return dim_users.join(fct_funnel, "user_id", "left")
+
+
+def transactions_with_users(fct_tx: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """Every transaction with its user's columns; unknown ids keep NULLs."""
+    user_cols = [c for c in dim_users.columns if c == "user_id" or c not in fct_tx.columns]
+    return fct_tx.join(dim_users.select(*user_cols), "user_id", "left")
+
+
+def funnel_with_users(fct_funnel: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """Every funnel event with its user's columns; unknown ids keep NULLs."""
+    user_cols = [c for c in dim_users.columns if c == "user_id" or c not in fct_funnel.columns]
+    return fct_funnel.join(dim_users.select(*user_cols), "user_id", "left")
+
+
 # Measures -----------------------------------------------------------------
 
 #: User-view measures, each an aggregate over dim_users rows.

@@ -68,3 +68,18 @@ def test_shares_and_reshaping(spark):
     long_ = A.unpivot_metrics(spark.createDataFrame([(5, 7)], "x long, y long"),
                               [(1, "X", "x"), (2, "Y", "y")], "k", "label", "value").collect()
     rows_equal(long_, [(1, "X", 5), (2, "Y", 7)])
+
+
+def test_explore_joins_and_step_pivot(spark):
+    from onboardlens.plans import funnels, semantic
+    dim = spark.createDataFrame([(1, "AT", 10.0), (2, "DE", None)],
+                                "user_id long, country string, total_amount_eur double")
+    tx = spark.createDataFrame([(1, 5.0), (1, 5.0), (3, 1.0)], "user_id long, amount_eur double")
+    assert semantic.users_with_transactions(dim, tx).count() == 3
+    assert semantic.transactions_with_users(tx, dim).where("country is null").count() == 1
+    ev = spark.createDataFrame([(1, 1, "VIEWED_SIGNUP", T(2024, 1, 2)), (1, 1, "VIEWED_SIGNUP", T(2024, 1, 1)),
+                                (1, 9, "OTHER", T(2024, 1, 1))],
+                               "user_id long, step_order int, step_name string, event_time timestamp_ntz")
+    row = funnels.pivot_step_times(ev).first()
+    assert row.VIEWED_SIGNUP == T(2024, 1, 1) and row.FIRST_TOPUP is None
+    assert [r.step_order for r in basic.preview(ev, ["event_time", "step_order"], 2).collect()] == [1, 9]
