@@ -265,10 +265,12 @@ def explore_users(dim_users: DataFrame, fct_tx: DataFrame, fct_funnel: DataFrame
     base = dim_users
     tx = fct_tx.where(transaction_filter) if transaction_filter is not None else fct_tx
     fn = fct_funnel.where(funnel_filter) if funnel_filter is not None else fct_funnel
+    # Matching ids are de-duplicated (map-side) before the semi joins, so a
+    # user with very many matching rows sends one row per task.
     if transaction_filter is not None:
-        base = base.join(tx.select("user_id"), "user_id", "left_semi")
+        base = base.join(tx.select("user_id").distinct(), "user_id", "left_semi")
     if funnel_filter is not None:
-        base = base.join(fn.select("user_id"), "user_id", "left_semi")
+        base = base.join(fn.select("user_id").distinct(), "user_id", "left_semi")
     carried = [c for c in USER_MEASURE_COLUMNS if c not in keys]
     grained = base.select("user_id", *[c.alias(k) for k, c in dimensions.items()], *carried)
     if views["fct_transactions"]:
