@@ -24,3 +24,16 @@ def test_held_out_ranking_beats_chance(spark):
     # With these rates a perfect model ranks at about 0.75 (ties within a
     # channel count half); chance is 0.5.
     assert wins / (len(pos) * len(neg)) > 0.65
+
+
+def test_scores_every_user_once(spark):
+    from onboardlens import jobs
+    from tests.conftest import data_dir
+    d = data_dir("sf0.001")
+    scored = jobs.activation_propensity(spark, d)
+    users = spark.read.parquet(f"{d}/app_users.parquet")
+    assert scored.count() == users.count() == scored.select("user_id").distinct().count()
+    probs = [r.activation_probability for r in scored.collect()]
+    assert all(0.0 <= p <= 1.0 for p in probs)
+    share = scored.where("in_training").count() / len(probs)
+    assert 0.6 < share < 0.95
