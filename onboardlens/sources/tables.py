@@ -32,10 +32,20 @@ def read_raw_tables(spark: SparkSession, data_dir: str,
     return {n: read_raw_table(spark, data_dir, n) for n in names}
 
 
-def write_warehouse(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Replace each warehouse table with a fresh Parquet version."""
+def write_warehouse(tables: dict[str, DataFrame], out_dir: str,
+                    partition_by: dict[str, list[str]] | None = None) -> None:
+    """Replace each warehouse table with a fresh Parquet version.
+
+    ``partition_by`` maps a table name to partition columns (for example
+    ``{"fct_transactions": ["transaction_date"]}``), so that readers filtering on
+    them skip whole folders.  Partition columns must exist in the table.
+    """
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+        writer = df.write.mode("overwrite")
+        cols = (partition_by or {}).get(name)
+        if cols:
+            writer = writer.partitionBy(*cols)
+        writer.parquet(f"{out_dir.rstrip('/')}/{name}")
 
 
 def read_warehouse(spark: SparkSession, out_dir: str,

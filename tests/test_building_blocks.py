@@ -83,3 +83,16 @@ def test_explore_joins_and_step_pivot(spark):
     row = funnels.pivot_step_times(ev).first()
     assert row.VIEWED_SIGNUP == T(2024, 1, 1) and row.FIRST_TOPUP is None
     assert [r.step_order for r in basic.preview(ev, ["event_time", "step_order"], 2).collect()] == [1, 9]
+
+
+def test_partitioned_refresh_prunes_by_date(spark, tmp_path):
+    from onboardlens.plans.refresh import refresh_warehouse
+    out = str(tmp_path / "wh")
+    counts = {r.table_name: r.row_count for r in refresh_warehouse(
+        spark, data_dir("sf0.001"), out, retries=0,
+        partition_by={"fct_transactions": ["transaction_date"]}).collect()}
+    assert counts["fct_transactions"] == read_raw_table(spark, data_dir("sf0.001"),
+                                                        "account_transactions").count()
+    day = spark.read.parquet(f"{out}/fct_transactions").where("transaction_date = date'2024-06-03'")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(transaction_date" in plan
