@@ -1,9 +1,10 @@
 """Distributions: histograms, exact and approximate quantiles, box-plot statistics, top-k.
 
 Exact quantiles first collapse equal values into (value, count) pairs with a
-map-side-combined aggregation and then use ``percentile`` with a frequency
-argument, so a group's aggregation buffer holds its distinct values, not its
-rows; repeated values from a very active account cost nothing extra.
+map-side-combined aggregation, so repeated values from a very active account
+cost nothing extra, and then select the value at each target rank: by a
+window per group when groups are small, else inside sketch-narrowed value
+brackets, so no task ever has to hold a whole large group.
 """
 
 from __future__ import annotations
