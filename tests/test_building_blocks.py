@@ -96,3 +96,18 @@ def test_partitioned_refresh_prunes_by_date(spark, tmp_path):
     day = spark.read.parquet(f"{out}/fct_transactions").where("transaction_date = date'2024-06-03'")
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(transaction_date" in plan
+
+
+def test_raw_csv_read_fails_on_bad_input(spark, tmp_path):
+    import pytest
+    bad_value = tmp_path / "bad_value"
+    bad_value.mkdir()
+    # Made-up malformed drop for the test: a non-numeric id.
+    (bad_value / "cards.csv").write_text("user_id,card_activated_at,card_type\nu7,2024-01-01 10:00:00,Virtual\n")
+    with pytest.raises(Exception):
+        read_raw_csv(spark, str(bad_value), ["card_activations"])["card_activations"].collect()
+    missing = tmp_path / "missing"
+    missing.mkdir()
+    (missing / "cards.csv").write_text("user_id,card_type\n7,Virtual\n")
+    with pytest.raises(Exception):
+        read_raw_csv(spark, str(missing), ["card_activations"])["card_activations"].collect()
