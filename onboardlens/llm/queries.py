@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from onboardlens.llm import near_duplicates
+from onboardlens.llm import language_id, near_duplicates, token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """One document in four, by its id, is kept from learning; a null id is not held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    documents = _table(spark, data_dir, "documents")
+    model = language_id.learn_languages(documents.where(~_held_out()))
+    return (language_id.identify_languages(documents, model)
+            .select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "spans"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    return token_counts.token_counts(_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, by five-word shingles at a similarity of 0.75."""
     return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
