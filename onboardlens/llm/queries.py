@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onboardlens.llm import language_id, near_duplicates, token_counts
+from onboardlens.llm import language_id, near_duplicates, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +25,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "spans"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of those that are not held out."""
+    documents = _table(spark, data_dir, "documents")
+    model = toxicity.learn_toxicity(documents, _table(spark, data_dir, "labels").where(~_held_out()))
+    return toxicity.toxicity_scores(documents, model).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     return token_counts.token_counts(_table(spark, data_dir, "documents"))
