@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onboardlens.llm import language_id, near_duplicates, token_counts, toxicity
+from onboardlens.llm import code_search, decontamination, language_id, near_duplicates, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, by five-word shingles at a similarity of 0.75."""
     return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and the place."""
+    return decontamination.benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, by their binary codes, of every vector whose id is divisible by 100."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return code_search.nearest_codes(vectors, vectors.where("vec_id % 100 = 0"))
