@@ -27,14 +27,17 @@ def _words(text: str) -> Column:
 
 def _seeded(rows: DataFrame, key: str, text: str) -> DataFrame:
     """Rows (key, words, place, seed): one for each seed at each place of a text."""
-    def hashes(k: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size("words") - SPAN),
-                           lambda i: F.xxhash64(F.lit(k), *(F.get("words", i + o) for o in SEEDS[k])))
+    def hashes(words: Column, k: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(words) - SPAN),
+                           lambda i: F.xxhash64(F.lit(k), *(F.get(words, i + o) for o in SEEDS[k])))
 
-    # The seeds are a column of their own below the explode: so compiled, it passes the words on by reference
-    # and a copy is made for hits only.
-    return (rows.select(key, _words(text).alias("words"))
-            .select(key, "words", F.when(F.size("words") >= SPAN, F.concat(*map(hashes, range(len(SEEDS))))).alias("seeds"))
+    def with_seeds(words: Column) -> Column:
+        seeds = F.concat(*(hashes(words, k) for k in range(len(SEEDS))))
+        return F.struct(words.alias("words"), F.when(F.size(words) >= SPAN, seeds).alias("seeds"))
+
+    # inline() keeps the optimizer from splitting a text anew for each seed.  The second explode is compiled
+    # and passes the words on by reference, so only hits copy them.
+    return (rows.select(key, F.inline(F.transform(F.array(_words(text)), with_seeds)))
             .select(key, "words", F.posexplode("seeds").alias("at", "seed"))
             .withColumn("place", F.col("at") % (F.size("words") - SPAN + 1)).drop("at"))
 
