@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onboardlens.llm import code_search, decontamination, language_id, near_duplicates, token_counts, toxicity
+from onboardlens.llm import (
+    code_search,
+    decontamination,
+    language_id,
+    near_duplicates,
+    segment_sampling,
+    token_counts,
+    toxicity,
+    web_archive,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +60,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors, by their binary codes, of every vector whose id is divisible by 100."""
     vectors = _table(spark, data_dir, "embeddings")
     return code_search.nearest_codes(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives, indexed and read back."""
+    return web_archive.read_archives(web_archive.write_archives(_table(spark, data_dir, "pages")))
+
+
+def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document."""
+    return segment_sampling.sampled_segmentations(_table(spark, data_dir, "documents"))
