@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from onboardlens.llm.letters import SCRIPTS, LetterRuns, tables
 from onboardlens.llm.text_arrays import slices
@@ -99,13 +100,14 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     return labels
 
 
-def _labelled(model, penalty: float, schema: pa.Schema):
+def _labelled(model, penalty: float, kept: int):
+    """``kept``: how many leading columns of a batch are passed on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = model.value
         names = np.array(rules.languages, object)
         for batch in batches:
             parts, scores = [], []
-            for _, data, offsets in slices(batch, "text"):
+            for _, data, offsets in slices(batch, batch.schema.names[-1]):
                 words = LetterRuns(data, offsets)
                 scores.append(rules.word_scores(words))
                 parts.append((words.starts - np.repeat(words.offsets[:-1], np.diff(words.first)),
@@ -126,8 +128,8 @@ def _labelled(model, penalty: float, schema: pa.Schema):
                  pa.array(names[labels[opens]], pa.string())], ["start", "end", "lang"])
             lists = pa.ListArray.from_arrays(np.searchsorted(row[opens], np.arange(len(counts) + 1)).astype(np.int32), spans)
             lang = pa.array(np.where(total > 0, names[top], UNDETERMINED), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lang, pa.array(share), lists.cast(schema.field("spans").type)],
-                                             schema=schema)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], lang, pa.array(share), lists],
+                                             [*batch.schema.names[:kept], "lang_pred", "score", "spans"])
     return run
 
 
@@ -147,19 +149,20 @@ def learn_languages(documents: DataFrame, most: int = 500) -> LanguageModel:
     return LanguageModel([(r.lang, r.text) for r in rows])
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 12.0) -> DataFrame:
-    """Rows (doc_id, lang_pred, score, spans), one for each row of ``documents`` (doc_id, text).
+def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 12.0,
+                       keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and lang_pred, score, spans, for each row of ``documents`` (with a column text).
 
     ``spans`` lists the stretches of one language (start and end in characters,
     lang).  ``lang_pred`` is the language with most letters and ``score`` its
     share of all letters; equal shares go to the first by name.  A null text or
-    one without letters is ``und`` with score 0.  Other columns are ignored.
+    one without letters is ``und`` with score 0.
     """
     if not model.languages:
         raise ValueError("no labelled text to learn a language from")
-    schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()),
-                        ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))])
     rules = documents.sparkSession.sparkContext.broadcast(model)
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(_labelled(rules, penalty, schema),
-                        "doc_id long, lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>"))
+    rows = documents.select(*keep)
+    schema = StructType([*rows.schema, *StructType.fromDDL(
+        "lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>")])
+    return documents.select(*keep, F.col("text").cast("string").alias("whole text")).mapInArrow(
+        _labelled(rules, penalty, len(keep)), schema)

@@ -10,6 +10,7 @@ from onboardlens.llm import (
     decontamination,
     language_id,
     near_duplicates,
+    repeated_passages,
     segment_sampling,
     token_counts,
     toxicity,
@@ -70,3 +71,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
     return segment_sampling.sampled_segmentations(_table(spark, data_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document an earlier one already has, in strings of 50 bytes, and what is kept."""
+    return repeated_passages.without_repeated_passages(_table(spark, data_dir, "documents")).drop("kept")
