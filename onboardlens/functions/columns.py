@@ -148,10 +148,13 @@ def format_value(c: ColumnLike, style: str) -> Column:
     ``percent_1`` ('12.3%'), ``hours_1`` ('12.3h').  Rounding is half to even
     on the stored double, with comma thousands separators.
     """
-    # Sums of doubles carry noise in their last bits that depends on row
-    # order; rounding to six decimals first keeps a label stable when the
-    # true value sits exactly on a rounding tie (cents, tenths of an hour).
-    c = F.bround(_col(c), 6)
+    c = _col(c)
+    if style != "hours_1":
+        # Sums of doubles carry noise in their last bits that depends on row
+        # order; rounding to six decimals first keeps a label stable when the
+        # true value sits exactly on a rounding tie.  Hours are no sums, and a
+        # microsecond less than a tie must round down.
+        c = F.bround(c, 6)
     if style == "eur_0":
         text = F.format_number(c, 0)
         return F.when(text.startswith("-"), F.concat(F.lit("-€"), F.substring(text, 2, 1 << 20))) \

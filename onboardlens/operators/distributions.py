@@ -180,12 +180,13 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     fenced = q.withColumns({"_lo": F.col("q1") - F.lit(1.5) * iqr,
                             "_hi": F.col("q3") + F.lit(1.5) * iqr})
     v = F.col(value)
-    agg = (fenced.join(vw, list(by), "left")
-           .groupBy(*by, "n", "q1", "median", "q3").agg(
+    # From the values to the small statistics, so that these are broadcast or a large group is split; groups
+    # without a value come back with the second, small join.
+    agg = (vw.join(fenced, list(by)).groupBy(*by).agg(
                F.min(F.when(v >= F.col("_lo"), v)).alias("_wl"),
                F.max(F.when(v <= F.col("_hi"), v)).alias("_wh"),
                F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("w"))).alias("_out")))
-    return agg.select(
+    return q.join(agg, list(by), "left").select(
         *by, "n", "q1", "median", "q3",
         F.when(F.col("_wl") <= F.col("q1"), F.col("_wl")).otherwise(F.col("q1")).alias("whisker_low"),
         F.when(F.col("_wh") >= F.col("q3"), F.col("_wh")).otherwise(F.col("q3")).alias("whisker_high"),

@@ -38,8 +38,9 @@ def activation_rate_intervals(dim_users: DataFrame, by: str = "country",
     denom = F.lit(1.0) + z2 / n
     return (agg.withColumn("activation_rate", safe_ratio("activated", "users"))
             .select(by, "users", "activated", "activation_rate",
-                    F.greatest(F.lit(0.0), (centre - spread) / denom).alias("ci_low"),
-                    F.least(F.lit(1.0), (centre + spread) / denom).alias("ci_high")))
+                    # At rates of 0 and 1 the last bits could leave the rate just outside.
+                    F.least(p, F.greatest(F.lit(0.0), (centre - spread) / denom)).alias("ci_low"),
+                    F.greatest(p, F.least(F.lit(1.0), (centre + spread) / denom)).alias("ci_high")))
 
 
 def approved_kyc_hours(dim_users: DataFrame) -> DataFrame:
@@ -107,64 +108,41 @@ def onboarding_durations_by(dim_users: DataFrame, by: str = "device") -> DataFra
 
 def activation_propensity(dim_users: DataFrame, features=("country", "device", "marketing_channel"),
                           reg_param: float = 0.01, max_iter: int = 50,
-                          holdout_fraction: float = 0.2, top_values: int = 100) -> DataFrame:
+                          holdout_fraction: float = 0.2, width: int = 1 << 12) -> DataFrame:
     """Each user's predicted chance of activating a card from sign-up attributes.
 
-    A logistic regression on one-hot sign-up attributes (plus the sign-up
-    month and weekday) is fitted with Spark ML and applied to every user.
-    Users are split into training and held-out shares by a stable hash of
-    their id.  Each attribute keeps its ``top_values`` most frequent values
-    (a broadcast of bounded size); rarer values share one ``<other>`` level
-    and NULLs one ``<missing>`` level, so the encoder's vocabulary stays
-    small however many distinct tagged values there are.  Because every
-    feature is categorical, training runs on one row per combination of
-    attribute levels and label, weighted by its number of users, which gives
-    the same fit as one row per user; scoring likewise scores each
-    combination once and joins the probability back to the users.
+    A logistic regression on sign-up attributes (plus the sign-up month and
+    weekday) is fitted with Spark ML and applied to every user.  Users are split
+    into training and held-out shares by a stable hash of their id.  Every
+    attribute value, NULL as its own, is hashed into a vector of ``width``
+    numbers, so its size does not depend on how many distinct values there are.
+    Training runs on one row per combination of values and label, weighted by
+    its number of users, which gives the same fit as one row per user; these
+    rows are computed once.
 
     Output: user_id, the attributes as stored, ``in_training``, the observed
     label (a NULL flag counts as not activated) and ``activation_probability``.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher
     from pyspark.ml.functions import vector_to_array
 
-    from onboardlens.operators.distributions import top_k_values
-
-    base = dim_users.select(
+    users = dim_users.select(
         "user_id", *features,
         F.date_format("signup_at", "MM").alias("signup_month"),
         F.date_format("signup_at", "E").alias("signup_weekday"),
         F.col("has_card_activated").eqNullSafe(F.lit(True)).cast("double").alias("label"),
         (F.pmod(F.xxhash64("user_id"), F.lit(1000)) >= F.lit(int(holdout_fraction * 1000)))
         .alias("in_training"))
-    cats = list(features) + ["signup_month", "signup_weekday"]
-    levels = base
-    for c in features:
-        top = F.broadcast(top_k_values(base, c, top_values, "_n").select(
-            c, F.lit(True).alias(f"_{c}_top")))
-        levels = levels.join(top, c, "left")
-    levels = levels.select(
-        "user_id", *features, "label", "in_training",
-        *[F.when(F.col(c).isNull(), F.lit("<missing>"))
-          .when(F.col(f"_{c}_top"), F.col(c)).otherwise(F.lit("<other>")).alias(f"{c}_lv")
-          for c in features],
-        *[F.coalesce(F.col(c), F.lit("<missing>")).alias(f"{c}_lv")
-          for c in ("signup_month", "signup_weekday")])
-    lv = [f"{c}_lv" for c in cats]
-    train = (levels.where(F.col("in_training")).groupBy(*lv, "label")
-             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in lv]
-    stages += [OneHotEncoder(inputCols=[f"{c}_ix" for c in lv], outputCols=[f"{c}_oh" for c in lv],
-                             handleInvalid="keep"),
-               VectorAssembler(inputCols=[f"{c}_oh" for c in lv], outputCol="features"),
-               LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                  regParam=reg_param, maxIter=max_iter)]
-    model = Pipeline(stages=stages).fit(train)
-    combos = levels.select(*lv).distinct()
-    scored = model.transform(combos).select(
-        *lv, vector_to_array("probability")[1].alias("activation_probability"))
-    return (levels.join(scored, lv)
-            .select("user_id", *features, "in_training",
-                    F.col("label").cast("boolean").alias("activated"), "activation_probability"))
+    names = [*features, "signup_month", "signup_weekday"]
+    values = [f"{c}_value" for c in names]
+    users = users.withColumns({v: F.coalesce(F.col(c), F.lit("<missing>")) for c, v in zip(names, values)})
+    hasher = FeatureHasher(inputCols=values, outputCol="features", numFeatures=width)
+    train = (hasher.transform(users.where("in_training").groupBy(*values, "label")
+                              .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+             .select("features", "label", "weight").persist())
+    model = LogisticRegression(weightCol="weight", regParam=reg_param, maxIter=max_iter).fit(train)
+    train.unpersist()
+    return model.transform(hasher.transform(users)).select(
+        "user_id", *features, "in_training", F.col("label").cast("boolean").alias("activated"),
+        vector_to_array("probability")[1].alias("activation_probability"))

@@ -222,7 +222,7 @@ def funnel_comparison(fct_funnel: DataFrame, assignment: DataFrame,
     """Funnel per experiment group, with each group's conversion compared to control.
 
     ``assignment`` maps ``user_id`` to ``variant``.  Per variant and step:
-    distinct users, ``conversion`` (share of the variant's first-step users),
+    distinct users who also have the first step, ``conversion`` (share of the variant's first-step users),
     and against the control group: the difference in conversion, the relative
     lift, and a two-proportion z statistic with its two-sided p-value.
     """
@@ -231,6 +231,11 @@ def funnel_comparison(fct_funnel: DataFrame, assignment: DataFrame,
     presence = (fct_funnel.select("user_id", _known_step(names).alias("step")).distinct()
                 .join(assignment.select("user_id", "variant"), "user_id")
                 .where(F.col("variant").isNotNull()))
+    # Only users who took the first step can convert; a variant without any keeps its rows, with no users.
+    entrants = presence.where(F.col("step") == F.lit(names[0])).select(
+        "variant", "user_id", F.lit(True).alias("entrant")).distinct()
+    presence = (presence.join(entrants, ["variant", "user_id"], "left")
+                .withColumn("step", F.when(F.col("entrant"), F.col("step"))).drop("entrant"))
     wide = _step_users_wide(presence, ["variant"], names)
     rows = funnel_rows(wide, ["variant"], steps).select(
         "variant", "step_order", "step_name", F.coalesce("users", F.lit(0)).alias("users"))
@@ -243,7 +248,7 @@ def funnel_comparison(fct_funnel: DataFrame, assignment: DataFrame,
     out = conv.join(ctrl, "step_order", "left")
     pooled = safe_ratio(F.col("users") + F.col("c_users"), F.col("entered") + F.col("c_entered"))
     se = F.sqrt(pooled * (F.lit(1.0) - pooled)
-                * (F.lit(1.0) / F.col("entered") + F.lit(1.0) / F.col("c_entered")))
+                * (F.try_divide(F.lit(1.0), F.col("entered")) + F.try_divide(F.lit(1.0), F.col("c_entered"))))
     z = F.when(F.col("variant") != F.lit(control), safe_ratio(
         F.col("conversion") - F.col("c_conversion"), se))
     return out.select(

@@ -23,7 +23,6 @@ from onboardlens.functions.columns import (
     safe_ratio,
 )
 from onboardlens.operators.distributions import box_stats, finite, top_k_values
-from onboardlens.operators.joins import join_dimension
 
 
 def transaction_type_share(fct_tx: DataFrame) -> DataFrame:
@@ -45,13 +44,13 @@ def transaction_type_share_by_tenure(fct_tx: DataFrame, users: DataFrame,
     'new' means less than ``new_days`` × 24 hours after the user's sign-up
     (earlier times included).  Rows without time, type or a user with a
     sign-up time are left out.  Each transaction needs its own user's sign-up
-    time, so the join cannot be pre-aggregated; it splits hot users off into a
-    bounded broadcast join instead.
+    time, so the join cannot be pre-aggregated; adaptive execution splits a user
+    with very many rows.
     """
     tx = fct_tx.where(F.col("transaction_time").isNotNull() & F.col("transaction_type").isNotNull()) \
         .select("user_id", "transaction_time", "transaction_type")
     signed = users.where(F.col("signup_at").isNotNull()).select("user_id", "signup_at")
-    joined = join_dimension(tx, signed, "user_id", "inner")
+    joined = tx.join(signed, "user_id")
     tenure = F.when(hours_between("signup_at", "transaction_time") < F.lit(new_days * 24.0),
                     F.lit("new")).otherwise(F.lit("mature"))
     agg = joined.groupBy(tenure.alias("tenure"), "transaction_type") \
@@ -124,7 +123,7 @@ def signup_cohort_retention(users: DataFrame, fct_tx: DataFrame) -> DataFrame:
     """Share of each monthly sign-up cohort transacting in each later month.
 
     Offsets run from 0 to the last month with any timed transaction; months
-    in which no cohort user transacts show 0.  Transactions before the cohort
+    in which no cohort user transacts show 0, and cohorts after it have no row.  Transactions before the cohort
     month or of unknown users play no part.
     """
     cohorts = (users.where(F.col("signup_at").isNotNull())
@@ -136,7 +135,8 @@ def signup_cohort_retention(users: DataFrame, fct_tx: DataFrame) -> DataFrame:
               .select("cohort_month", offset.alias("month_offset"))
               .where(F.col("month_offset") >= 0)
               .groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active_users")))
-    grid = sizes.select(
+    # Without this filter a cohort after the last month would count backwards.
+    grid = sizes.where(F.col("cohort_month") <= last_month).select(
         "cohort_month", "cohort_users",
         F.explode(F.sequence(F.lit(0), F.months_between(last_month, "cohort_month").cast("int")))
         .alias("month_offset"))

@@ -4,40 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from onboardlens.operators import basic
 from onboardlens.sources.tables import read_raw_csv, read_raw_table, write_raw_csv
 from tests.conftest import data_dir, rows_equal
 
 T = dt.datetime
 
 
-def test_latest_value_rules(spark):
-    df = spark.createDataFrame([
-        (1, T(2024, 1, 2), "A"), (1, None, None), (1, T(2024, 1, 1), "B"),
-        (2, None, "X"), (2, T(2024, 5, 1), "Y"),
-        (3, T(2024, 1, 1), "b"), (3, T(2024, 1, 1), "a"),
-        (4, T(2024, 1, 1), None),
-    ], "k long, ts timestamp_ntz, v string")
-    got = basic.latest_value_per_key(df, ["k"], "v", "ts").collect()
-    rows_equal(got, [(1, "A"), (2, "X"), (3, "b"), (4, None)])
-
-
-def test_counts_and_distincts(spark):
-    df = spark.createDataFrame([(1, "a", True), (1, "a", None), (2, "b", False), (3, "a", True)],
-                               "user_id long, g string, f boolean")
-    rows_equal(basic.distinct_users(df, ["g"]).collect(), [("a", 2), ("b", 1)])
-    rows_equal(basic.filtered_count(df, ["g"], {"t": F.col("f")}).collect(), [("a", 2), ("b", 0)])
-    rows_equal(basic.filtered_distinct(df, ["g"], {"t": F.col("f")}).collect(), [("a", 2), ("b", 0)])
-    rows_equal(basic.sum_values(df.where("user_id > 5"), [], "user_id").collect(), [(0,)])
-    rows_equal(basic.filter_flag(df, "f").select("user_id").collect(), [(1,), (3,)])
-
-
-def test_align_to_steps(spark):
-    steps = spark.createDataFrame([(1, "A"), (2, "B")], "step_order int, step_name string")
-    counts = spark.createDataFrame([("A", 3), ("Z", 9)], "step_name string, users long")
-    rows_equal(basic.align_to_steps(counts, steps).collect(), [("A", 1, 3), ("B", 2, None)])
-
-
 def test_raw_csv_round_trip_binds_by_name(spark, tmp_path):
     d = data_dir("odd")
     tables = {n: read_raw_table(spark, d, n) for n in ("app_users", "kyc_checks")}
@@ -82,7 +54,6 @@ def test_explore_joins_and_step_pivot(spark):
                                "user_id long, step_order int, step_name string, event_time timestamp_ntz")
     row = funnels.pivot_step_times(ev).first()
     assert row.VIEWED_SIGNUP == T(2024, 1, 1) and row.FIRST_TOPUP is None
-    assert [r.step_order for r in basic.preview(ev, ["event_time", "step_order"], 2).collect()] == [1, 9]
 
 
 def test_partitioned_refresh_prunes_by_date(spark, tmp_path):

@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 
+from onboardlens.functions import columns
 from onboardlens.plans import activation, funnels, semantic, spending, warehouse
 from tests.conftest import rows_equal
 
@@ -210,3 +211,33 @@ def test_display_labels(spark):
     assert got[2] == ("€2", "0.2", "6.2", "1,000,000.0")
     assert got[3] == ("-€1,234", None, None, None)
     assert got[4] == (None, None, None, None)
+
+
+def test_retention_has_no_row_for_a_cohort_after_the_last_transaction(spark):
+    users = spark.createDataFrame([(1, dt.datetime(2024, 1, 5)), (2, dt.datetime(2024, 3, 5))],
+                                  "user_id long, signup_at timestamp_ntz")
+    tx = spark.createDataFrame([(1, dt.datetime(2024, 2, 1), 1.0)],
+                               "user_id long, transaction_time timestamp_ntz, amount_eur double")
+    got = spending.signup_cohort_retention(users, tx).select("month_offset", "active_users").collect()
+    assert sorted(map(tuple, got)) == [(0, 0), (1, 1)]
+
+
+def test_hour_labels_round_the_stored_number(spark):
+    hours = spark.createDataFrame([(0.75 - 1 / 3.6e9,), (0.85,)], "h double")
+    assert [r[0] for r in hours.select(columns.format_value("h", "hours_1")).collect()] == ["0.7h", "0.8h"]
+
+
+def test_activation_intervals_contain_rates_of_zero_and_one(spark):
+    rows = [(f"{n}{flag}", flag) for n in range(1, 60) for flag in (True, False) for _ in range(n)]
+    got = activation.activation_rate_intervals(spark.createDataFrame(rows, "country string, has_card_activated boolean"))
+    assert all(r.ci_low <= r.activation_rate <= r.ci_high for r in got.collect())
+
+
+def test_comparison_counts_only_users_with_the_first_step(spark):
+    events = spark.createDataFrame([(1, "A"), (1, "B"), (2, "B"), (3, "A"), (4, "B")], "user_id long, step_name string")
+    groups = spark.createDataFrame([(1, "control"), (2, "control"), (3, "treatment"), (4, "late")],
+                                   "user_id long, variant string")
+    got = funnels.funnel_comparison(events, groups, [(1, "A"), (2, "B")]).collect()
+    assert {(r.variant, r.step_name): (r.users, r.conversion) for r in got} == {
+        ("control", "A"): (1, 1.0), ("control", "B"): (1, 1.0), ("treatment", "A"): (1, 1.0), ("treatment", "B"): (0, 0.0),
+        ("late", "A"): (0, None), ("late", "B"): (0, None)}

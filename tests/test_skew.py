@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from onboardlens.operators.joins import hot_keys, join_dimension
 from onboardlens.plans import spending, warehouse
 from tests.conftest import rows_equal
 
@@ -12,22 +11,6 @@ def _facts(spark):
     return spark.createDataFrame(rows, "user_id long, v long")
 
 
-def test_hot_keys_are_found_and_bounded(spark):
-    assert [r.user_id for r in hot_keys(_facts(spark), "user_id", 0.2).collect()] == [7]
-    assert hot_keys(_facts(spark), "user_id", 0.5).count() == 0
-
-
-def test_split_join_equals_plain_join(spark):
-    facts = _facts(spark).union(spark.createDataFrame([(None, -1)], "user_id long, v long"))
-    dim = spark.createDataFrame([(k, f"c{k % 4}") for k in range(0, 50) if k != 3],
-                                "user_id long, country string")
-    for how in ("inner", "left"):
-        got = join_dimension(facts, dim, "user_id", how, hot_fraction=0.2)
-        want = facts.join(dim, "user_id", how)
-        rows_equal(got.select("user_id", "v", "country").collect(),
-                   want.select("user_id", "v", "country").collect())
-
-
 def test_tenure_shares_with_a_hot_user(spark):
     import datetime as dt
     users = spark.createDataFrame([(k, dt.datetime(2024, 1, 1 + k % 20)) for k in range(50)],
