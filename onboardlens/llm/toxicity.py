@@ -54,19 +54,40 @@ class _Words:
         self.cells = np.where(p[1:-1] > 0, mixed >> np.uint32(20), LETTER_CELLS).astype(np.int64)
         self.sizes = np.maximum(runs.ends - runs.starts, 1)
 
+    def picked(self, some: np.ndarray) -> list[np.ndarray]:
+        """Hashes, sizes and letter triples of some of the words."""
+        sizes = self.sizes[some]
+        at = np.repeat(self.starts[some] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return [self.hashes[some], sizes, self.cells[at]]
+
+    @classmethod
+    def joined(cls, parts: list[list[np.ndarray]]) -> _Words:
+        """Picked words as one list."""
+        out = object.__new__(cls)
+        out.hashes, out.sizes, out.cells = (np.concatenate(c) for c in zip(*parts))
+        out.starts = np.cumsum(out.sizes) - out.sizes
+        return out
+
+
+def _in_parts(texts: list[str]) -> Iterator[_Words]:
+    """The words of many texts, a slice at a time, so that memory does not grow with their letters."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    for _, data, offsets in slices(batch, "text"):
+        yield _Words(data, offsets)
+
 
 class ToxicityModel:
     """The network's parameters, its forward and backward passes, and its calibration."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray, weights: np.ndarray, epochs: int = 12, seed: int = 7):
         rng = np.random.default_rng(seed)
-        coded = [t.encode() for t in texts]
-        data = np.frombuffer(b"".join(coded), np.uint8)
-        words = _Words(data, np.cumsum([0, *map(len, coded)]))
-        row = np.repeat(np.arange(len(texts)), np.diff(words.first))
-        hashes, inverse = np.unique(words.hashes, return_inverse=True)
-        pairs = np.unique(np.stack([inverse, row], axis=1), axis=0) if len(row) else np.zeros((0, 2), np.int64)
-        have = [np.bincount(pairs[toxic[pairs[:, 1]] == k, 0], minlength=len(hashes)) for k in (0, 1)]
+        parts = [(w.hashes, np.diff(w.first)) for w in _in_parts(texts)]
+        every = np.concatenate([h for h, _ in parts])
+        first = np.concatenate([[0], np.cumsum(np.concatenate([n for _, n in parts]))])
+        row = np.repeat(np.arange(len(texts)), np.diff(first))
+        hashes, inverse = np.unique(every, return_inverse=True)
+        word, text = np.divmod(np.unique(inverse * len(texts) + row), len(texts))
+        have = [np.bincount(word[toxic[text] == k], minlength=len(hashes)) for k in (0, 1)]
         keep = np.flatnonzero(have[0] + have[1] >= LEAST_TEXTS)
         odds = np.log((have[1][keep] + 0.5) / max(1, toxic.sum())) - np.log((have[0][keep] + 0.5) / max(1, (toxic == 0).sum()))
         self.vocabulary = HashTable(hashes[keep], np.arange(len(keep), dtype=np.int32))
@@ -86,8 +107,8 @@ class ToxicityModel:
         self.slope, self.level = 1.0, 0.0
         if not len(row):
             return
-        known = self.vocabulary.find(words.hashes)
-        places, owner = windows(words.first)
+        known = self.vocabulary.find(every)
+        places, owner = windows(first)
         value = np.where(known >= 0, np.append(odds, 0)[known], 0)
         lean = np.where(places >= 0, np.maximum(value[places], 0), 0).sum(axis=1)
         # A label belongs to a text, not to a window: learn from each text's most suspicious window,
@@ -96,8 +117,15 @@ class ToxicityModel:
         worst = order[np.r_[True, np.diff(owner[order]) > 0]]
         others = rng.permutation(np.flatnonzero(toxic[owner] == 0))[:len(worst)]
         chosen = np.concatenate([worst, others])
-        self._train(words, places[chosen], toxic[owner[chosen]], epochs, rng)
-        self._calibrate(self.text_logits(words), toxic, weights)
+        places, target = places[chosen], toxic[owner[chosen]]
+        used = np.unique(places[places >= 0])
+        begun, some = 0, []
+        for part in _in_parts(texts):
+            some.append(part.picked(used[(used >= begun) & (used < begun + len(part.starts))] - begun))
+            begun += len(part.starts)
+        places = np.where(places >= 0, np.searchsorted(used, places), -1)
+        self._train(_Words.joined(some), places, target, epochs, rng)
+        self._calibrate(np.concatenate([self.text_logits(part) for part in _in_parts(texts)]), toxic, weights)
 
     def inputs(self, words: _Words) -> np.ndarray:
         """The vector of each word."""
@@ -163,8 +191,7 @@ class ToxicityModel:
             d_vectors += d_own[:-1] @ self.p[f"in{k}"].T
         g["words"], g["letters"] = np.zeros_like(self.p["words"]), np.zeros_like(self.p["letters"])
         np.add.at(g["words"], self.all_known[used], d_vectors[:, :WORD_SIZE])
-        sizes = words.sizes[used]
-        cells = words.cells[np.repeat(words.starts[used] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        _, sizes, cells = words.picked(used)
         np.add.at(g["letters"], cells, np.repeat(d_vectors[:, WORD_SIZE:] / sizes[:, None], sizes, axis=0))
         return g
 
