@@ -5,78 +5,105 @@ smaller id.  The strings are never all compared.  Each one is assigned to the
 20-byte string inside it with the smallest hash, its anchor, so equal strings
 have equal anchors, and neighbouring strings mostly share one.  Only anchors
 that several documents have are looked at.  Stretches that are equal as a whole
-are settled by their hashes; where they differ, as at the edges of a copied
-passage, a suffix array over the stretches of one anchor finds the strings that
-they still share.
+are settled by their hashes.  Those that differ, as at the edges of a copied
+passage, are split once more by anchors of 35 bytes, which leaves phrases that
+are merely common behind.  What still differs then goes into a suffix array for
+each anchor, which finds the strings that the stretches share; a stretch without
+a string whose hash another one has is left out of it.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onboardlens.llm.suffix_array import suffix_array
 from onboardlens.llm.tables import stored
-from onboardlens.llm.text_arrays import SpanHashes, slices
+from onboardlens.llm.text_arrays import SpanHashes, mix, slices
 
-#: Bytes of an anchor.
+#: Bytes of an anchor.  The longer ones lie halfway between this and the length of the strings.
 ANCHOR = 20
 _STRETCH = "anchor long, passage long, doc_id long, start int, size int"
 
 
-def _stretches(length: int):
-    """The stretches of each text whose strings of ``length`` bytes have one anchor."""
+def _stretches(length: int, anchor: int, carry: bool = False):
+    """The stretches of each text whose strings of ``length`` bytes have one anchor, with their bytes if ``carry``.
+
+    ``start`` counts from the row's own start, if it has one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch, "text"):
                 if len(data) < length:
                     continue
-                hashes, at = SpanHashes(data), np.arange(len(data) - ANCHOR + 1)
-                lowest, width = hashes.of(at, at + ANCHOR), 1
-                while width < length - ANCHOR + 1:
-                    step = min(width, length - ANCHOR + 1 - width)
+                hashes, at = SpanHashes(data), np.arange(len(data) - anchor + 1)
+                lowest, width = hashes.of(at, at + anchor), 1
+                while width < length - anchor + 1:
+                    step = min(width, length - anchor + 1 - width)
                     lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
                 row = np.repeat(np.arange(rows.num_rows), np.diff(offsets))[:len(lowest)]
                 inside = np.arange(len(lowest)) + length <= offsets[row + 1]
                 opens = np.flatnonzero(inside & np.r_[True, (lowest[1:] != lowest[:-1]) | (row[1:] != row[:-1])])
                 strings = np.diff(np.r_[np.cumsum(inside)[opens] - 1, inside.sum()])
                 ends = opens + strings + length - 1
-                yield pa.RecordBatch.from_arrays([
-                    pa.array((lowest[opens] >> np.uint64(16)).view(np.int64)), pa.array((hashes.of(opens, ends) >> np.uint64(8)).view(np.int64)),
-                    rows.column("doc_id").take(pa.array(row[opens])), pa.array((opens - offsets[row[opens]]).astype(np.int32)),
-                    pa.array((ends - opens).astype(np.int32))], ["anchor", "passage", "doc_id", "start", "size"])
+                start = opens - offsets[row[opens]]
+                if "start" in rows.schema.names:
+                    start += np.asarray(rows.column("start"))[row[opens]]
+                columns = {
+                    "anchor": pa.array((lowest[opens] >> np.uint64(16)).view(np.int64)),
+                    "passage": pa.array((hashes.of(opens, ends) >> np.uint64(8)).view(np.int64)),
+                    "doc_id": rows.column("doc_id").take(pa.array(row[opens])),
+                    "start": pa.array(start.astype(np.int32)), "size": pa.array((ends - opens).astype(np.int32))}
+                if carry:
+                    columns["bytes"] = pa.array([data[a:b].tobytes() for a, b in zip(opens.tolist(), ends.tolist())], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor and doc_id, those whose anchor several documents have."""
-    held, shown = None, False
-    names = ["anchor", "passage", "doc_id", "start", "size"]
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of stretches sorted by anchor, passage and doc_id: those that repeat an earlier document, and those still open.
+
+    Stretches equal to one of a smaller doc_id are ``whole`` repeats.  Of the
+    others, those are open whose anchor differing stretches of several documents
+    have.  Only rows of one document are held back, until another one shows up.
+    """
+    last, held, shared = None, None, None
     for batch in batches:
-        rows = [np.asarray(c) for c in batch.columns]
+        if not batch.num_rows:
+            continue
+        anchor, passage, doc = (np.asarray(batch.column(c)) for c in ("anchor", "passage", "doc_id"))
+        first = np.r_[last is None or (anchor[0], passage[0]) != last[:2],
+                      (anchor[1:] != anchor[:-1]) | (passage[1:] != passage[:-1])]
+        at = np.maximum.accumulate(np.where(first, np.arange(len(doc)), -1))
+        holder = np.where(at >= 0, doc[at], last[2] if last else 0)
+        last = anchor[-1], passage[-1], holder[-1]
+        whole = doc > holder
+        if whole.any():
+            yield _marked(batch.filter(pa.array(whole)), True)
+        rows = batch.filter(pa.array(~whole))
         if held is not None:
-            rows = [np.r_[h, c] for h, c in zip(held, rows)]
-        if not len(rows[0]):
+            rows = pa.Table.from_batches([held, rows]).combine_chunks().to_batches()[0]
+        if not rows.num_rows:
             continue
-        anchor, doc = rows[0], rows[2]
-        first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-        sizes = np.diff(np.r_[first, len(anchor)])
-        several = np.logical_or.reduceat(doc != np.repeat(doc[first], sizes), first)
-        keep = np.repeat(several, sizes)
-        if shown:
-            keep[:sizes[0]] = True
-            keep[0] = False
-        last = first[-1]
-        # The last anchor may go on in the next batch: its first document's rows wait for another document.
-        shown = bool(several[-1]) or (shown and last == 0)
-        held = [c[last:last + 1] if shown else c[last:] for c in rows]
-        if keep.any():
-            yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in rows], names)
+        anchor, doc = np.asarray(rows.column("anchor")), np.asarray(rows.column("doc_id"))
+        groups = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+        sizes = np.diff(np.r_[groups, len(anchor)])
+        several = np.logical_or.reduceat(doc != np.repeat(doc[groups], sizes), groups)
+        several[0] |= anchor[0] == shared
+        held, shared = (None, anchor[-1]) if several[-1] else (rows.slice(groups[-1]), None)
+        if several.any():
+            yield _marked(rows.filter(pa.array(np.repeat(several, sizes))), False)
+
+
+def _marked(rows: pa.RecordBatch, whole: bool) -> pa.RecordBatch:
+    return rows.append_column("whole", pa.array(np.full(rows.num_rows, whole)))
 
 
 def shared_strings(passages: list[tuple[bytes, int]], length: int) -> list[list[tuple[int, int]]]:
@@ -117,29 +144,53 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _edges(length: int):
-    """Cuts in stretches that only share a part, from rows sorted by anchor."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group: list[dict] = []
+def _related(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The rows with a string whose hash a row of the same anchor and another document has too."""
+    _, data, offsets = next(slices(rows, "bytes", whole=True))
+    at = np.arange(max(len(data) - length + 1, 0))
+    row = np.repeat(np.arange(rows.num_rows), np.diff(offsets))[:len(at)]
+    inside = at + length <= offsets[row + 1]
+    at, row = at[inside], row[inside]
+    anchor, doc = np.asarray(rows.column("anchor")), np.asarray(rows.column("doc_id"))[row]
+    strings = SpanHashes(data).of(at, at + length) ^ mix(anchor.view(np.uint64))[row]
+    order = np.argsort(strings)
+    strings, doc, row = strings[order], doc[order], row[order]
+    first = np.flatnonzero(np.r_[True, strings[1:] != strings[:-1]])
+    sizes = np.diff(np.r_[first, len(strings)])
+    several = np.logical_or.reduceat(doc != np.repeat(doc[first], sizes), first)
+    return rows.take(pa.array(np.unique(row[np.repeat(several, sizes)])))
 
-        def cuts() -> Iterator[dict]:
-            distinct = list({(row["bytes"], row["doc_id"]): None for row in group})
-            found = dict(zip(distinct, shared_strings(distinct, length)))
-            for row in group:
-                for a, b in found[row["bytes"], row["doc_id"]]:
-                    yield {**{k: row[k] for k in ("doc_id", "passage", "start", "size")}, "cut_from": a, "cut_to": b}
 
-        kind = pa.schema([("doc_id", pa.int64()), ("passage", pa.int64()), ("start", pa.int32()), ("size", pa.int32()),
-                          ("cut_from", pa.int32()), ("cut_to", pa.int32())])
-        for batch in batches:
-            found: list[dict] = []
-            for row in batch.to_pylist():
-                if group and row["anchor"] != group[0]["anchor"]:
-                    found += cuts()
-                    group = []
-                group.append(row)
-            yield pa.RecordBatch.from_pylist(found, kind)
-        yield pa.RecordBatch.from_pylist(list(cuts()) if group else [], kind)
+def _edges(length: int):
+    """Cuts in stretches that only share a part, from rows sorted by anchor, passage and doc_id."""
+    kind = pa.schema([("doc_id", pa.int64()), ("passage", pa.int64()), ("start", pa.int32()), ("size", pa.int32()),
+                      ("cut_from", pa.int32()), ("cut_to", pa.int32())])
+
+    def cuts(rows: pa.RecordBatch) -> pa.RecordBatch:
+        found: list[dict] = []
+        for _, some in groupby(_related(rows, length).to_pylist(), itemgetter("anchor")):
+            group = list(some)
+            for row, spans in zip(group, shared_strings([(row["bytes"], row["doc_id"]) for row in group], length)):
+                found += [{**row, "cut_from": a, "cut_to": b} for a, b in spans]
+        return pa.RecordBatch.from_pylist(found, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in _settled(batches):
+            if batch.column("whole")[0].as_py():
+                size = batch.column("size")
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kind.names[:4]),
+                                                  pa.array(np.zeros(len(size), np.int32)), size], schema=kind)
+                continue
+            # The last anchor may go on in the next batch.
+            rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            anchor = np.asarray(rows.column("anchor"))
+            last = int(np.searchsorted(anchor, anchor[-1]))
+            held = rows.slice(last)
+            if last:
+                yield cuts(rows.slice(0, last))
+        if held is not None:
+            yield cuts(held)
     return run
 
 
@@ -181,21 +232,19 @@ def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFra
         raise ValueError(f"length must exceed {ANCHOR}")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = documents.where("doc_id is not null")
-    common = stored(named.mapInArrow(_stretches(length), _STRETCH).repartition("anchor")
-                    .sortWithinPartitions("anchor", "doc_id").mapInArrow(_common, _STRETCH), "stretches")
-    same = Window.partitionBy("anchor", "passage").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    common = common.withColumn("holder", F.first("doc_id").over(same))
-    whole = common.where("doc_id > holder").select("doc_id", "passage", "start", "size", F.lit(0).alias("cut_from"),
-                                                   F.col("size").alias("cut_to"))
-    holders = common.where("doc_id = holder").drop("holder")
-    differing = holders.groupBy("anchor").agg(F.min("passage").alias("low"), F.max("passage").alias("high")).where(
-        "low != high").select("anchor")
-    edges = (holders.join(differing, "anchor").join(named, "doc_id")
-             .select("anchor", "doc_id", "passage", "start", "size",
-                     F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size")).alias("bytes"))
-             .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    settled = stored(named.mapInArrow(_stretches(length, ANCHOR), _STRETCH).repartition("anchor")
+                     .sortWithinPartitions("anchor", "passage", "doc_id")
+                     .mapInArrow(_settled, f"{_STRETCH}, whole boolean").drop("anchor"), "stretches")
+    whole = settled.where("whole").select("doc_id", "passage", "start", "size", F.lit(0).alias("cut_from"),
+                                          F.col("size").alias("cut_to"))
+    edges = (named.join(settled.where("not whole").select("doc_id", "start", "size"), "doc_id")
+             .select("doc_id", "start", F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size")).alias("text"))
+             .mapInArrow(_stretches(length, (ANCHOR + length) // 2, carry=True), f"{_STRETCH}, bytes binary")
+             .repartition("anchor").sortWithinPartitions("anchor", "passage", "doc_id")
              .mapInArrow(_edges(length), "doc_id long, passage long, start int, size int, cut_from int, cut_to int"))
     cuts = (whole.union(edges).groupBy("doc_id")
             .agg(F.collect_list(F.struct("passage", "start", "size", "cut_from", "cut_to")).alias("cuts")))
-    return documents.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    # Named rows are joined in the same form as above, so that Spark shuffles the texts once.
+    return (named.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts")
+            .union(documents.where("doc_id is null").select("doc_id", "text", F.lit(None).cast(cuts.schema["cuts"].dataType)))
+            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))

@@ -6,9 +6,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from onboardlens.llm import repeated_passages
 from onboardlens.llm.language_id import best_path, identify_languages, learn_languages
 from onboardlens.llm.near_duplicates import near_duplicate_classes
 from onboardlens.llm.repeated_passages import without_repeated_passages
@@ -173,3 +175,20 @@ def test_empty_tables(spark):
     assert without_repeated_passages(none).count() == 0
     assert token_counts(none).count() == 0
     assert sampled_segmentations(none).count() == 0
+
+
+def test_shared_strings_do_not_depend_on_batches():
+    """Texts made up for the test: copies with other edges, and a phrase that only repeats within one document."""
+    rng = np.random.default_rng(5)
+    passage = bytes(rng.integers(97, 123, 200, np.uint8))
+    texts = [bytes(rng.integers(97, 123, 40, np.uint8)) + passage[k:150 + k] + bytes(rng.integers(97, 123, 40, np.uint8))
+             for k in range(0, 50, 5)] + [bytes(rng.integers(97, 123, 60, np.uint8)) * 4]
+    rows = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
+    stretches = pa.Table.from_batches(repeated_passages._stretches(50, 35, carry=True)(iter([rows])))
+    stretches = stretches.sort_by([(c, "ascending") for c in ("anchor", "passage", "doc_id")]).combine_chunks()
+    cuts = []
+    for size in (1, 2, 7, 1000):
+        found = repeated_passages._edges(50)(iter(stretches.to_batches(max_chunksize=size)))
+        cuts.append(sorted(tuple(row.values()) for batch in found for row in batch.to_pylist()))
+    assert cuts[0] and all(c == cuts[0] for c in cuts)
+    assert {row[0] for row in cuts[0]} == set(range(1, 10))
