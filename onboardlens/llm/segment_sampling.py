@@ -15,8 +15,10 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ class PieceTable:
         ends = np.cumsum([len(t) for t in texts])
         self.table = HashTable(SpanHashes(points).of(np.r_[0, ends[:-1]], ends), np.array(plain, np.int32))
         scores = -np.log(np.arange(2, len(plain) + 2))
-        self.scores = np.full(len(every), -np.inf)
+        self.scores = np.full(len(every) + 1, -np.inf)  # the last is that of no piece, -1
         self.scores[plain] = scores - np.log(np.exp(scores).sum())
         self.bytes = [bytes([i - self.first_byte]) if model.is_byte(i) else b"" if model.is_control(i) or model.is_unknown(i)
                       else model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
@@ -65,31 +67,41 @@ class Lattices:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(sizes)
         self.starts = ends - sizes
-        left = np.repeat(ends, sizes) - np.arange(len(self.points))
+        self.left = np.repeat(ends, sizes) - np.arange(len(self.points))
+        self.bytes = 1 + (self.points > 0x7F) + (self.points > 0x7FF) + (self.points > 0xFFFF)
+        # Rows lie in the order of their distance from the end of the word; ``row`` has that of each place.
+        order = np.argsort(self.left, kind="stable")
+        steps = np.searchsorted(self.left[order], np.arange(1, max(self.left.max(initial=0), pieces.longest) + 2))
         hashes = SpanHashes(self.points)
-        self.ids = np.full((len(left), pieces.longest), -1, np.int32)
+        ids = np.full((len(order), pieces.longest), -1, np.int32)
         for k in range(pieces.longest):
-            at = np.flatnonzero(left > k)
-            self.ids[at, k] = pieces.table.find(hashes.of(at, at + k + 1))
-        score = np.where(self.ids >= 0, pieces.scores[self.ids], -np.inf)
-        self.bytes = 1 + (self.points > 0x7F) + (self.points > 0x7FF) + (self.points > 0xFFFF)
-        bare = self.ids[:, 0] < 0
-        score[bare, 0] = BYTE_SCORE * self.bytes[bare]
+            at = order[steps[k]:]
+            ids[steps[k]:, k] = pieces.table.find(hashes.of(at, at + k + 1))
+        self.ids, self.odds, self.sums = ids, np.zeros(ids.shape), np.empty(ids.shape, np.float32)
         # Mass of all ways to finish the word from each place, from the last place backwards.
-        mass = np.zeros(len(left) + pieces.longest + 1)
-        order = np.argsort(left, kind="stable")
-        steps = np.searchsorted(left[order], np.arange(1, (left.max() if len(left) else 0) + 2))
+        mass = np.zeros(len(order) + pieces.longest + 1)
         for r, (a, b) in enumerate(zip(steps[:-1], steps[1:]), 1):
+            if a == b:
+                continue
             at, width = order[a:b], min(r, pieces.longest)
             after = mass[at[:, None] + np.arange(1, width + 1)]
             if r <= width:
                 after[:, r - 1] = 0
-            score[at, :width] += after
-            top = score[at, :width].max(axis=1)
-            mass[at] = top + np.log(np.exp(score[at, :width] - top[:, None]).sum(axis=1))
-            score[at] -= mass[at][:, None]
-        self.odds = np.exp(score)
-        self.left = left
+            score = pieces.scores[ids[a:b, :width]]
+            score[:, 0] = np.where(ids[a:b, 0] < 0, BYTE_SCORE * self.bytes[at], score[:, 0])
+            score += after
+            top = score.max(axis=1)
+            score = np.exp(score - top[:, None])
+            total = score.sum(axis=1)
+            mass[at] = top + np.log(total)
+            score /= total[:, None]
+            self.odds[a:b, :width] = score
+            for k in range(1, width):
+                score[:, k] += score[:, k - 1]
+            self.sums[a:b, :width] = score
+            self.sums[a:b, width:] = score[:, -1:]
+        self.row = np.empty_like(order)
+        self.row[order] = np.arange(len(order))
 
 
 def _uniform(seeds: np.ndarray, counter: np.ndarray) -> np.ndarray:
@@ -120,13 +132,13 @@ class _Sample:
             place, barred = place[word], barred[word]
         parts, step, longest = [], 0, lattices.odds.shape[1]
         while len(word):
-            odds = lattices.odds[place]
+            row = lattices.row[place]
+            sums = lattices.sums[row]
             shut = np.flatnonzero(barred)
-            odds[shut] = np.where(barred[shut, None] >> np.arange(longest) & 1, 0, odds[shut])
-            sums = np.cumsum(odds, axis=1)
+            sums[shut] = np.cumsum(np.where(barred[shut, None] >> np.arange(longest) & 1, 0, lattices.odds[row[shut]]), axis=1)
             draw = _uniform(seeds[text[word]], (word - first[text[word]]) * 64 + step % 64 + (step // 64 << 40)) * sums[:, -1]
             size = np.minimum((sums <= draw[:, None]).sum(axis=1), longest - 1)
-            parts.append((word, place, size, lattices.odds[place, size], barred))
+            parts.append((word, place, size, lattices.odds[row, size], barred))
             go = size + 1 < lattices.left[place]
             word, place, step = word[go], (place + size + 1)[go], step + 1
             barred = np.zeros(len(word), np.int64)
@@ -147,7 +159,7 @@ class _Sample:
         before = sums[:-1] - sums[self.first[self.text]]
         others = 1 - self.chance
         shut = np.flatnonzero(self.barred)
-        others[shut] -= np.where(self.barred[shut, None] >> np.arange(longest) & 1, lattices.odds[self.place[shut]], 0).sum(axis=1)
+        others[shut] -= np.where(self.barred[shut, None] >> np.arange(longest) & 1, lattices.odds[lattices.row[self.place[shut]]], 0).sum(axis=1)
         with np.errstate(divide="ignore", over="ignore"):
             free = np.log(np.where(others > 1e-13, others, 0)) + before + _gumbel(
                 _uniform(seeds[self.text] ^ np.uint64(0xA5A5A5A5), np.arange(len(self.text)) - self.first[self.text]))
@@ -168,7 +180,7 @@ class _Sample:
 
 def _pieces(sample: _Sample, lattices: Lattices, pieces: PieceTable) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in a row, with bytes where no piece covers a character, and each text's number."""
-    ids = lattices.ids[sample.place, sample.size]
+    ids = lattices.ids[lattices.row[sample.place], sample.size]
     bare = ids < 0
     counts = np.where(bare, lattices.bytes[sample.place], 1)
     out = np.repeat(ids, counts)
@@ -180,9 +192,8 @@ def _pieces(sample: _Sample, lattices: Lattices, pieces: PieceTable) -> tuple[np
 def sample_texts(texts: list[str], seeds: np.ndarray, pieces: PieceTable, k: int) -> Iterator[tuple]:
     """For each rank: texts that have such a sample, their piece ids and counts, log-probabilities and inclusion scores."""
     split = [_WORDS.findall(SPACE + t.replace(" ", SPACE)) for t in texts]
-    known: dict[str, int] = {}
-    number = np.array([known.setdefault(w, len(known)) for words in split for w in words], np.int64)
-    lattices = Lattices(list(known), pieces)
+    number, known = pd.factorize(np.array(list(chain.from_iterable(split)), object))
+    lattices = Lattices(known.tolist(), pieces)
     nodes, first = lattices.starts[number], np.cumsum([0, *map(len, split)])
     start = _gumbel(_uniform(seeds, np.zeros(len(seeds))))
     samples = [_Sample(lattices, nodes, first, mix(seeds + np.uint64(1)), start)]
