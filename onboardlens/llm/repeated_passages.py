@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from onboardlens.llm.suffix_array import suffix_array
 from onboardlens.llm.tables import stored
@@ -30,6 +31,7 @@ from onboardlens.llm.text_arrays import SpanHashes, mix, slices
 
 #: Bytes of an anchor.  The longer ones lie halfway between this and the length of the strings.
 ANCHOR = 20
+_DOCUMENT = StructType().add("doc_id", "long").add("text", "string")
 _STRETCH = "anchor long, passage long, doc_id long, start int, size int"
 
 
@@ -230,7 +232,7 @@ def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFra
     """
     if length <= ANCHOR:
         raise ValueError(f"length must exceed {ANCHOR}")
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    documents = documents.select("doc_id", "text").to(_DOCUMENT)
     named = documents.where("doc_id is not null")
     settled = stored(named.mapInArrow(_stretches(length, ANCHOR), _STRETCH).repartition("anchor")
                      .sortWithinPartitions("anchor", "passage", "doc_id")
