@@ -10,6 +10,12 @@ passage, are split once more by anchors of 35 bytes, which leaves phrases that
 are merely common behind.  What still differs then goes into a suffix array for
 each anchor, which finds the strings that the stretches share; a stretch without
 a string whose hash another one has is left out of it.
+
+A line that many documents have in different surroundings gives one anchor any
+number of stretches.  Such a group is dealt into parts of bounded size.  The
+smallest doc_id with each string is found over all parts, and a part also gets
+the stretches of those documents for the strings it has, so its suffix array
+finds the same repeats as one over the whole group.
 """
 
 from __future__ import annotations
@@ -21,7 +27,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,8 +37,13 @@ from onboardlens.llm.text_arrays import SpanHashes, mix, slices
 
 #: Bytes of an anchor.  The longer ones lie halfway between this and the length of the strings.
 ANCHOR = 20
+#: Bytes of stretches that go into one suffix array; an anchor with more is dealt into parts.
+PART_BYTES = 1 << 16
 _DOCUMENT = StructType().add("doc_id", "long").add("text", "string")
 _STRETCH = "anchor long, passage long, doc_id long, start int, size int"
+_CUT = "doc_id long, passage long, start int, size int, cut_from int, cut_to int"
+_CUT_KIND = pa.schema([("doc_id", pa.int64()), ("passage", pa.int64()), ("start", pa.int32()), ("size", pa.int32()),
+                       ("cut_from", pa.int32()), ("cut_to", pa.int32())])
 
 
 def _stretches(length: int, anchor: int, carry: bool = False):
@@ -146,15 +157,20 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _related(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The rows with a string whose hash a row of the same anchor and another document has too."""
+def _strings(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all strings in the rows' bytes, and the row of each."""
     _, data, offsets = next(slices(rows, "bytes", whole=True))
     at = np.arange(max(len(data) - length + 1, 0))
     row = np.repeat(np.arange(rows.num_rows), np.diff(offsets))[:len(at)]
     inside = at + length <= offsets[row + 1]
-    at, row = at[inside], row[inside]
+    return SpanHashes(data).of(at[inside], at[inside] + length), row[inside]
+
+
+def _related(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The rows with a string whose hash a row of the same anchor and another document has too."""
+    strings, row = _strings(rows, length)
     anchor, doc = np.asarray(rows.column("anchor")), np.asarray(rows.column("doc_id"))[row]
-    strings = SpanHashes(data).of(at, at + length) ^ mix(anchor.view(np.uint64))[row]
+    strings = strings ^ mix(anchor.view(np.uint64))[row]
     order = np.argsort(strings)
     strings, doc, row = strings[order], doc[order], row[order]
     first = np.flatnonzero(np.r_[True, strings[1:] != strings[:-1]])
@@ -163,39 +179,108 @@ def _related(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return rows.take(pa.array(np.unique(row[np.repeat(several, sizes)])))
 
 
-def _edges(length: int):
-    """Cuts in stretches that only share a part, from rows sorted by anchor, passage and doc_id."""
-    kind = pa.schema([("doc_id", pa.int64()), ("passage", pa.int64()), ("start", pa.int32()), ("size", pa.int32()),
-                      ("cut_from", pa.int32()), ("cut_to", pa.int32())])
-
-    def cuts(rows: pa.RecordBatch) -> pa.RecordBatch:
-        found: list[dict] = []
-        for _, some in groupby(_related(rows, length).to_pylist(), itemgetter("anchor")):
-            group = list(some)
-            for row, spans in zip(group, shared_strings([(row["bytes"], row["doc_id"]) for row in group], length)):
+def _shared_cuts(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Cuts in the stretches of whole anchors, by a suffix array for each; rows without a start only lend their strings."""
+    found: list[dict] = []
+    for _, some in groupby(_related(rows, length).to_pylist(), itemgetter("anchor")):
+        group = list(some)
+        for row, spans in zip(group, shared_strings([(row["bytes"], row["doc_id"]) for row in group], length)):
+            if row["start"] is not None:
                 found += [{**row, "cut_from": a, "cut_to": b} for a, b in spans]
-        return pa.RecordBatch.from_pylist(found, kind)
+    return pa.RecordBatch.from_pylist(found, _CUT_KIND)
+
+
+def _joined(held: pa.RecordBatch | None, batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+
+
+def _edges(length: int, part_bytes: int = PART_BYTES):
+    """Cuts in stretches that only share a part, from rows sorted by anchor, passage and doc_id.
+
+    Stretches of an anchor with more than ``part_bytes`` are passed on with their bytes and the ``part`` they are dealt to.
+    """
+    kind = _CUT_KIND.append(pa.field("part", pa.int64())).append(pa.field("bytes", pa.binary()))
+
+    def filled(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([rows.column(f.name) if f.name in rows.schema.names else pa.nulls(rows.num_rows, f.type)
+                                           for f in kind], schema=kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, large, before = None, None, 0
         for batch in _settled(batches):
             if batch.column("whole")[0].as_py():
-                size = batch.column("size")
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kind.names[:4]),
-                                                  pa.array(np.zeros(len(size), np.int32)), size], schema=kind)
+                yield filled(batch.drop_columns(["bytes"]).append_column("cut_from", pa.array(np.zeros(batch.num_rows, np.int32)))
+                             .append_column("cut_to", batch.column("size")))
                 continue
+            rows = _joined(held, batch)
+            anchor, upto = np.asarray(rows.column("anchor")), np.cumsum(np.asarray(rows.column("size")), dtype=np.int64)
+            first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+            sizes = np.diff(np.r_[first, len(anchor)])
+            upto -= np.repeat(np.r_[0, upto[first[1:] - 1]], sizes)
+            if anchor[0] == large:
+                upto[:sizes[0]] += before
+            over = upto[first + sizes - 1] > part_bytes
+            dealt = np.repeat(over, sizes)
+            if over.any():
+                part = mix(mix(anchor.view(np.uint64)) + (upto // part_bytes).astype(np.uint64)).view(np.int64)
+                yield filled(rows.append_column("part", pa.array(part)).filter(pa.array(dealt)))
             # The last anchor may go on in the next batch.
-            rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            large, before = (anchor[-1], upto[-1]) if over[-1] else (None, 0)
+            held = None if over[-1] else rows.slice(first[-1])
+            dealt[first[-1]:] = True
+            if not dealt.all():
+                yield filled(_shared_cuts(rows.filter(pa.array(~dealt)), length))
+        if held is not None:
+            yield filled(_shared_cuts(held, length))
+    return run
+
+
+def _lowest(length: int):
+    """For each part and string hash, the stretch of the smallest doc_id among the rows at hand."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if not rows.num_rows:
+                continue
+            strings, row = _strings(rows, length)
+            key = strings ^ mix(np.asarray(rows.column("part")).view(np.uint64))[row]
+            order = np.lexsort((np.asarray(rows.column("doc_id"))[row], key))
+            order = order[np.r_[True, key[order[1:]] != key[order[:-1]]]]
+            of = rows.select(["part", "doc_id", "passage"]).take(pa.array(row[order]))
+            yield of.append_column("string", pa.array(strings[order].view(np.int64)))
+    return run
+
+
+def _part_cuts(length: int):
+    """Cuts in the stretches of each part, from rows sorted by part, which is their ``anchor`` here."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = _joined(held, batch)
             anchor = np.asarray(rows.column("anchor"))
             last = int(np.searchsorted(anchor, anchor[-1]))
             held = rows.slice(last)
             if last:
-                yield cuts(rows.slice(0, last))
+                yield _shared_cuts(rows.slice(0, last), length)
         if held is not None:
-            yield cuts(held)
+            yield _shared_cuts(held, length)
     return run
 
 
+def _cuts_by_part(dealt: DataFrame, length: int) -> DataFrame:
+    """Cuts in stretches dealt to parts, each part completed by the first stretch with each of its strings."""
+    first = F.min(F.struct("doc_id", "passage")).over(Window.partitionBy("string"))
+    missing = (dealt.select("part", "doc_id", "passage", "bytes")
+               .mapInArrow(_lowest(length), "part long, doc_id long, passage long, string long")
+               .withColumn("first", first).where("first.doc_id < doc_id").select("part", "first.doc_id", "first.passage").distinct())
+    lent = (dealt.select("doc_id", "passage", "size", "bytes").dropDuplicates(["doc_id", "passage"]).join(missing, ["doc_id", "passage"])
+            .withColumn("start", F.lit(None).cast("int")))
+    columns = [F.col("part").alias("anchor"), "passage", "doc_id", "start", "size", "bytes"]
+    return (dealt.select(*columns).union(lent.select(*columns)).repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(_part_cuts(length), _CUT))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                       ("kept_sha256", pa.string()), ("kept", pa.binary())])
@@ -220,7 +305,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kind.types)], schema=kind)
 
 
-def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
+def without_repeated_passages(documents: DataFrame, length: int = 50, part_bytes: int = PART_BYTES) -> DataFrame:
     """Rows (doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept), one for each row of ``documents`` (doc_id, text).
 
     Texts are UTF-8 bytes, null ones empty.  ``kept`` has the bytes that are not
@@ -228,7 +313,7 @@ def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFra
     a smaller doc_id, judged on the texts as given; it may end within a
     character.  ``n_spans`` counts the removed runs.  Rows of one doc_id do not
     cut each other, and a row without doc_id is kept whole.  Other columns are
-    ignored.
+    ignored.  ``part_bytes`` bounds the work of one suffix array, not the result.
     """
     if length <= ANCHOR:
         raise ValueError(f"length must exceed {ANCHOR}")
@@ -239,12 +324,14 @@ def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFra
                      .mapInArrow(_settled, f"{_STRETCH}, whole boolean").drop("anchor"), "stretches")
     whole = settled.where("whole").select("doc_id", "passage", "start", "size", F.lit(0).alias("cut_from"),
                                           F.col("size").alias("cut_to"))
-    edges = (named.join(settled.where("not whole").select("doc_id", "start", "size"), "doc_id")
-             .select("doc_id", "start", F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size")).alias("text"))
-             .mapInArrow(_stretches(length, (ANCHOR + length) // 2, carry=True), f"{_STRETCH}, bytes binary")
-             .repartition("anchor").sortWithinPartitions("anchor", "passage", "doc_id")
-             .mapInArrow(_edges(length), "doc_id long, passage long, start int, size int, cut_from int, cut_to int"))
-    cuts = (whole.union(edges).groupBy("doc_id")
+    edges = stored(
+        named.join(settled.where("not whole").select("doc_id", "start", "size"), "doc_id")
+        .select("doc_id", "start", F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size")).alias("text"))
+        .mapInArrow(_stretches(length, (ANCHOR + length) // 2, carry=True), f"{_STRETCH}, bytes binary")
+        .repartition("anchor").sortWithinPartitions("anchor", "passage", "doc_id")
+        .mapInArrow(_edges(length, part_bytes), f"{_CUT}, part long, bytes binary"), "edges")
+    cuts = (whole.union(edges.where("part is null").drop("part", "bytes"))
+            .union(_cuts_by_part(edges.where("part is not null"), length)).groupBy("doc_id")
             .agg(F.collect_list(F.struct("passage", "start", "size", "cut_from", "cut_to")).alias("cuts")))
     # Named rows are joined in the same form as above, so that Spark shuffles the texts once.
     return (named.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts")

@@ -192,3 +192,31 @@ def test_shared_strings_do_not_depend_on_batches():
         cuts.append(sorted(tuple(row.values()) for batch in found for row in batch.to_pylist()))
     assert cuts[0] and all(c == cuts[0] for c in cuts)
     assert {row[0] for row in cuts[0]} == set(range(1, 10))
+
+
+def test_suffix_arrays_stay_bounded_for_a_common_line(spark, monkeypatch):
+    """Texts made up for the test: one line in every document, in surroundings that some of them share."""
+    rng = np.random.default_rng(6)
+    line, *sides = (bytes(rng.integers(97, 123, n, np.uint8)).decode() for n in (60, *[45] * 3000))
+    texts = [sides[i if i % 3 else i % 7] + line + sides[-i if i % 2 else i % 5] for i in range(2000)]
+    rows = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
+    stretches = pa.Table.from_batches(repeated_passages._stretches(50, 35, carry=True)(iter([rows])))
+    stretches = stretches.sort_by([(c, "ascending") for c in ("anchor", "passage", "doc_id")]).combine_chunks()
+    sizes = [0]
+    monkeypatch.setattr(repeated_passages, "suffix_array", lambda text: sizes.append(len(text)) or suffix_array(text))
+    list(repeated_passages._edges(50)(iter(stretches.to_batches(max_chunksize=700))))
+    assert max(sizes) < 70_000
+
+    few = [(i, text) for i, text in enumerate(texts[:300])]
+    first = {}
+    for i, text in few:
+        for p in range(len(text) - 49):
+            first.setdefault(text[p:p + 50], i)
+    kept = {}
+    for i, text in few:
+        cut = {q for p in range(len(text) - 49) if first[text[p:p + 50]] < i for q in range(p, p + 50)}
+        kept[i] = "".join(c for q, c in enumerate(text) if q not in cut)
+    documents = spark.createDataFrame(few, "doc_id long, text string")
+    for part_bytes in (300, 4000, 1 << 16):
+        got = repeated_passages.without_repeated_passages(documents, part_bytes=part_bytes).collect()
+        assert {r.doc_id: r.kept.decode() for r in got} == kept
