@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from onboardlens.llm.letters import SCRIPTS, LetterRuns, tables
 from onboardlens.llm.text_arrays import slices
@@ -23,6 +23,10 @@ CELLS = 1 << 15
 #: A language is a candidate in a script that holds at least this share of its words.
 SCRIPT_SHARE = 0.01
 UNDETERMINED = "und"
+#: Bytes of text whose paths are searched together; word scores of so much text take about ten times that memory.
+PATH_BYTES = 1 << 22
+#: Longer texts are left out of the sample that a model learns from.
+LONGEST_LESSON = 1 << 17
 
 
 def _cells(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +44,8 @@ class LanguageModel:
 
     def __init__(self, texts: list[tuple[str, str]]):
         self.languages = sorted({lang for lang, _ in texts})
+        if not texts:
+            return
         counts = np.zeros((2 * CELLS, len(self.languages)))
         scripts = np.zeros((len(SCRIPTS), len(self.languages)))
         for k, lang in enumerate(self.languages):
@@ -100,53 +106,63 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     return labels
 
 
-def _labelled(model, penalty: float, kept: int):
-    """``kept``: how many leading columns of a batch are passed on."""
+def _labelled(model, penalty: float, kept: int, text: int):
+    """``kept``: how many leading columns of a batch are passed on; ``text``: the place of the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = model.value
         names = np.array(rules.languages, object)
         for batch in batches:
-            parts, scores = [], []
-            for _, data, offsets in slices(batch, batch.schema.names[-1]):
+            for rows, data, offsets in slices(batch, text, size=PATH_BYTES):
                 words = LetterRuns(data, offsets)
-                scores.append(rules.word_scores(words))
-                parts.append((words.starts - np.repeat(words.offsets[:-1], np.diff(words.first)),
-                              words.ends - words.starts, np.diff(words.first)))
-            if not parts:
-                continue
-            starts, sizes, counts = (np.concatenate(p) for p in zip(*parts))
-            first = np.concatenate([[0], np.cumsum(counts)])
-            labels = best_path(np.concatenate(scores), first, penalty)
-            row = np.repeat(np.arange(len(counts)), counts)
-            letters = np.bincount(row * len(names) + labels, sizes, len(counts) * len(names)).reshape(len(counts), -1)
-            total, top = letters.sum(axis=1), letters.argmax(axis=1)
-            share = np.divide(letters.max(axis=1), total, out=np.zeros(len(counts)), where=total > 0)
-            opens = np.flatnonzero(np.r_[True, (labels[1:] != labels[:-1]) | (row[1:] != row[:-1])][:len(row)])
-            closes = np.r_[opens[1:], len(row)][:len(opens)] - 1
-            spans = pa.StructArray.from_arrays(
-                [pa.array(starts[opens], pa.int32()), pa.array((starts + sizes)[closes], pa.int32()),
-                 pa.array(names[labels[opens]], pa.string())], ["start", "end", "lang"])
-            lists = pa.ListArray.from_arrays(np.searchsorted(row[opens], np.arange(len(counts) + 1)).astype(np.int32), spans)
-            lang = pa.array(np.where(total > 0, names[top], UNDETERMINED), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], lang, pa.array(share), lists],
-                                             [*batch.schema.names[:kept], "lang_pred", "score", "spans"])
+                labels = best_path(rules.word_scores(words), words.first, penalty)
+                counts = np.diff(words.first)
+                row = np.repeat(np.arange(len(counts)), counts)
+                begun = words.offsets[:-1][row]
+                starts, ends = words.starts - begun, words.ends - begun
+                letters = np.bincount(row * len(names) + labels, ends - starts, len(counts) * len(names)).reshape(len(counts), -1)
+                total, top = letters.sum(axis=1), letters.argmax(axis=1)
+                share = np.divide(letters.max(axis=1), total, out=np.zeros(len(counts)), where=total > 0)
+                opens = np.flatnonzero(np.r_[True, (labels[1:] != labels[:-1]) | (row[1:] != row[:-1])][:len(row)])
+                closes = np.r_[opens[1:], len(row)][:len(opens)] - 1
+                spans = pa.StructArray.from_arrays(
+                    [pa.array(starts[opens], pa.int32()), pa.array(ends[closes], pa.int32()),
+                     pa.array(names[labels[opens]], pa.string())], ["start", "end", "lang"])
+                lists = pa.ListArray.from_arrays(np.searchsorted(row[opens], np.arange(len(counts) + 1)).astype(np.int32), spans)
+                lang = pa.array(np.where(total > 0, names[top], UNDETERMINED), pa.string())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:kept], lang, pa.array(share), lists],
+                                                 [*batch.schema.names[:kept], "lang_pred", "score", "spans"])
     return run
 
 
 def labelled_sample(documents: DataFrame, label: str, most: int) -> DataFrame:
-    """At most ``most`` rows (doc_id, label) of each label, picked by a hash of doc_id."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (documents.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label)
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place"))
+    """At most ``most`` rows (doc_id, label) of each label, picked by a hash of doc_id.
+
+    The winners of each of 64 hash ranges are found first, so that no task sees all rows of a common label.
+    """
+    rows = (documents.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label)
+            .withColumn("order", F.xxhash64("doc_id")).withColumn("range", F.shiftrightunsigned("order", 58)))
+    for keys in ([label, "range"], [label]):
+        order = Window.partitionBy(*keys).orderBy("order", "doc_id")
+        rows = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
+    return rows.select("doc_id", label)
+
+
+def lessons(documents: DataFrame, labels: DataFrame, label: str, most: int) -> list[tuple[str, object]]:
+    """Whole texts with their label, for at most ``most`` documents of each label and one row for each of them.
+
+    Texts over ``LONGEST_LESSON`` bytes are not used, which bounds what the driver holds.
+    """
+    usable = documents.where(F.octet_length(F.col("text").cast("string")) <= LONGEST_LESSON).select("doc_id", "text")
+    # The sample has at most ``most`` ids for each label, whatever the size of the corpus.
+    picked = labelled_sample(labels, label, most).dropDuplicates(["doc_id"])
+    rows = usable.join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", label)).alias("own"))
+    return [(r.own[0], r.own[1]) for r in rows.collect()]
 
 
 def learn_languages(documents: DataFrame, most: int = 500) -> LanguageModel:
-    """Learn every non-null ``lang`` of ``documents`` from at most ``most`` whole texts of it."""
-    picked = labelled_sample(documents, "lang", most)
-    # The sample has at most ``most`` ids for each language, whatever the size of the corpus.
-    rows = (documents.select("doc_id", "text").where("text is not null")
-            .join(F.broadcast(picked.distinct()), "doc_id").select("lang", "text").collect())
-    return LanguageModel([(r.lang, r.text) for r in rows])
+    """Learn every non-null ``lang`` of ``documents`` (doc_id, text, lang) from at most ``most`` whole texts of it."""
+    known = documents.where(F.octet_length(F.col("text").cast("string")) <= LONGEST_LESSON)
+    return LanguageModel([(lang, text) for text, lang in lessons(documents, known, "lang", most)])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 12.0,
@@ -156,13 +172,21 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
     ``spans`` lists the stretches of one language (start and end in characters,
     lang).  ``lang_pred`` is the language with most letters and ``score`` its
     share of all letters; equal shares go to the first by name.  A null text or
-    one without letters is ``und`` with score 0.
+    one without letters is ``und`` with score 0, and so is every text if the
+    model has no language.  A kept column may have the name of a result; both
+    are returned, the kept ones first.
     """
+    rows = documents.select(*keep)
     if not model.languages:
-        raise ValueError("no labelled text to learn a language from")
+        return documents.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                                F.array().cast("array<struct<start:int,end:int,lang:string>>").alias("spans"))
     rules = documents.sparkSession.sparkContext.broadcast(model)
-    rows = documents.select(*keep)
-    schema = StructType([*rows.schema, *StructType.fromDDL(
+    # Columns travel under numbers, as a kept one may have the name of a result.
+    own = [str(i) for i in range(len(keep))]
+    passed = rows.toDF(*own)
+    text = keep.index("text") if "text" in keep and rows.schema["text"].dataType == StringType() else len(keep)
+    if text == len(keep):
+        passed = documents.select(*keep, F.col("text").cast("string")).toDF(*own, "text")
+    schema = StructType([*(StructField(n, f.dataType) for n, f in zip(own, rows.schema)), *StructType.fromDDL(
         "lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>")])
-    return documents.select(*keep, F.col("text").cast("string").alias("whole text")).mapInArrow(
-        _labelled(rules, penalty, len(keep)), schema)
+    return passed.mapInArrow(_labelled(rules, penalty, len(keep), text), schema).toDF(*keep, "lang_pred", "score", "spans")

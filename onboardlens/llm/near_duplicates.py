@@ -9,13 +9,16 @@ threshold.  The join is a prefix-filter join:
 2. Two linked sets must share a shingle among the first few of this order, so
    only these prefixes are shuffled and matched.
 3. Length, positional and suffix filters bound the overlap that a match can
-   still reach.  Only pairs that may link are verified, each one once, on the
-   full sets.
+   still reach.  The positional filter looks at a pair where it shares its
+   first shingle, so all that follows is an upper bound.  The suffix filter
+   compares the parities of how many shingles fall into each of many hash
+   ranges: where they differ, one set has a shingle that the other lacks.
+4. Only pairs that may still link are verified, each one once, on whole sets.
 
 Documents with equal sets act as one node.  Within a large group of near
-copies not every pair is formed: members are first compared with one pivot per
-shingle, and afterwards only documents that are still in different components
-are compared.  No link between two components can be missed this way.
+copies not every pair is formed: members are first compared with a few pivots,
+one for each shingle, and afterwards only documents that are still in different
+components are compared.  No link between two components can be missed this way.
 """
 
 from __future__ import annotations
@@ -34,8 +37,8 @@ from onboardlens.llm.tables import stored
 #: Counters of the rareness table (a power of two), and how many of them travel in one row.
 COUNTER_BITS, PIECE = 18, 1 << 12
 COUNTERS = 1 << COUNTER_BITS
-#: Ranges of hash values whose sizes the suffix filter compares.
-RANGES = 64
+#: Members of a large group of near copies are first compared with about this many of them.
+PIVOTS = 16
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[0x20, *range(0x09, 0x0E)]] = True
@@ -74,8 +77,8 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _summaries(words: int):
-    """Per row its set's size, node and sizes by hash range; per task the counts of all shingles."""
-    names = ["doc_id", "node", "n", "ranges", "piece", "counts"]
+    """Per row its set's size, node and parities by hash range; per task the counts of all shingles."""
+    names = ["doc_id", "node", "n", "parities", "piece", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
@@ -85,15 +88,17 @@ def _summaries(words: int):
                 sizes = np.array([len(s) for s in sets])
                 every = np.concatenate(sets)
                 counts += np.bincount((every & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-                cells = np.repeat(np.arange(len(sets)) * RANGES, sizes) + (every >> np.uint64(58)).astype(np.int64)
-                ranges = np.bincount(cells, minlength=len(sets) * RANGES).astype(np.int32)
+                bits = np.exp2(np.ceil(np.log2(np.maximum(sizes, 64)))).astype(np.int64)  # about one for each shingle
+                ends = np.cumsum(bits)
+                cells = np.repeat(ends - bits, sizes) + (every & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+                parities = np.packbits(np.bincount(cells, minlength=ends[-1]) & 1, bitorder="little").view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id"), pa.array([_node(s) for s in sets], pa.int64()), pa.array(sizes, pa.int32()),
-                    pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * RANGES, pa.array(ranges)),
+                    pa.ListArray.from_arrays((np.r_[0, ends] // 64).astype(np.int32), pa.array(parities)),
                     pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names)
         pieces = COUNTERS // PIECE
         yield pa.RecordBatch.from_arrays([
-            *(pa.nulls(pieces, kind) for kind in (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()))),
+            *(pa.nulls(pieces, kind) for kind in (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()))),
             pa.array(range(pieces), pa.int32()), pa.array([c.tobytes() for c in counts.reshape(pieces, PIECE)])], names)
     return run
 
@@ -147,7 +152,7 @@ def _prefixes(words: int, percent: int, ranks):
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by token and node, those whose token has several nodes, each beside the token's first node."""
+    """Of rows that lie together by token and by node, those whose token has several nodes, each beside the token's first node."""
     names = ["token", "node", "at", "n", "pivot", "pivot_at", "pivot_n"]
     held = None
     for batch in batches:
@@ -171,11 +176,27 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              + [pa.array(c[first[keep]]) for c in rows[1:]], names)
 
 
-def _may_link(percent: int, n: Column, at: Column, m: Column, m_at: Column) -> Column:
-    """Length and positional filter for sets of n and m shingles that share the ones at these positions."""
-    most = F.least(at, m_at) + 1 + F.least(n - at, m - m_at) - 1
+def _may_link(percent: int, n: Column, at: Column, m: Column, m_at: Column, before: Column | int = 0) -> Column:
+    """Length and positional filter for sets of n and m shingles that share the ones at these positions.
+
+    ``before``: how many shingles they may share before these, none if these are the first.
+    """
     return ((F.least(n, m) * 100 >= F.greatest(n, m) * percent)
-            & (most * (100 + percent) >= (n + m) * percent))
+            & ((F.least(n - at, m - m_at) + before) * (100 + percent) >= (n + m) * percent))
+
+
+def _folded(parities: str, size: Column) -> Column:
+    """The parities of ``size`` * 64 wider ranges."""
+    return F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.aggregate(
+        F.sequence(F.lit(0), (F.size(parities) / size).cast("int") - 1), F.lit(0).cast("long"),
+        lambda x, k: x.bitwiseXOR(F.get(parities, i + k * size))))
+
+
+def _unlike(x: str, y: str) -> Column:
+    """The number of ranges with unlike parities: so many shingles at least are not shared."""
+    size = F.least(F.size(x), F.size(y))
+    return F.aggregate(F.zip_with(_folded(x, size), _folded(y, size), lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                       F.lit(0), lambda a, b: a + b)
 
 
 def _overlaps(words: int, percent: int):
@@ -192,12 +213,14 @@ def _overlaps(words: int, percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) that link: first by the suffix filter, then by their whole sets."""
-    sizes = nodes.select("node", "n", "ranges")
-    both = (pairs.join(sizes.toDF("a", "n", "ranges"), "a").join(sizes.toDF("b", "m", "others"), "b"))
-    most = F.aggregate(F.zip_with("ranges", "others", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    likely = both.where(most * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("a", "b")
+    sizes = nodes.select("node", "n", "parities")
+    both = pairs.join(sizes.toDF("a", "n", "own"), "a").join(sizes.toDF("b", "m", "others"), "b")
+    most = F.col("n") + F.col("m") - _unlike("own", "others")  # twice the overlap that is still possible
+    likely = stored(both.where(most * (100 + percent) >= (F.col("n") + F.col("m")) * 2 * percent).select("a", "b"), "likely-links")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
+    texts = documents.join(wanted, "doc_id").groupBy("node").agg(F.first("text").alias("text"))
     return stored(likely.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b")
                   .select("a", "b", "text", "other")
                   .mapInArrow(_overlaps(words, percent), "a long, b long"), "links")
@@ -216,22 +239,22 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, percent: int =
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     summaries = stored(documents.mapInArrow(
-        _summaries(words), "doc_id long, node long, n int, ranges array<int>, piece int, counts binary"), "shingle-sets")
-    rows = summaries.where("piece is null").select("doc_id", "node", "n", "ranges")
+        _summaries(words), "doc_id long, node long, n int, parities array<long>, piece int, counts binary"), "shingle-sets")
+    rows = summaries.where("piece is null").select("doc_id", "node", "n", "parities")
     nodes = (rows.where("n > 0 and doc_id is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("ranges").alias("ranges")))
+             .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("parities").alias("parities")))
     ranks = spark.sparkContext.broadcast(_rareness(summaries))
     tokens = documents.where("doc_id is not null").mapInArrow(
         _prefixes(words, percent, ranks), "token long, node long, at int, n int")
-    shared = stored(tokens.repartition("token").sortWithinPartitions("token", "node").mapInArrow(
+    # Which node of a token comes first depends on the token, so that a group of copies meets several pivots.
+    turn = F.xxhash64("node", F.col("token") % PIVOTS)
+    shared = stored(tokens.repartition("token").sortWithinPartitions("token", turn, "node").mapInArrow(
         _shared, "token long, node long, at int, n int, pivot long, pivot_at int, pivot_n int"), "shared-shingles")
 
-    wanted = nodes.join(shared.select("node").distinct(), "node").select("node", "doc_id")
-    texts = stored(documents.join(wanted, "doc_id").select("node", "text"), "candidate-texts")
-
-    pairs = (shared.where(_may_link(percent, F.col("n"), F.col("at"), F.col("pivot_n"), F.col("pivot_at")))
+    pairs = (shared.where(_may_link(percent, F.col("n"), F.col("at"), F.col("pivot_n"), F.col("pivot_at"),
+                                    before=F.least("at", "pivot_at")))
              .where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
-    near = _verified(pairs, nodes, texts, words, percent)
+    near = _verified(pairs, nodes, documents, words, percent)
 
     member = connected_components(near)
     placed = (shared.join(member, "node", "left").withColumn("part", F.coalesce("component", "node"))
@@ -244,7 +267,7 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, percent: int =
                       & _may_link(percent, F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
-    links = near.union(_verified(rest, nodes, texts, words, percent))
+    links = near.union(_verified(rest, nodes, documents, words, percent))
 
     classes = connected_components(links)
     linked = nodes.select("node", "doc_id").join(classes, "node", "left").withColumn(

@@ -21,8 +21,9 @@ _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def slices(batch: pa.RecordBatch, column: str, whole: bool = False) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut a batch into runs of rows of about ``SLICE_BYTES``, or take it ``whole``.
+def slices(batch: pa.RecordBatch, column: str | int, whole: bool = False,
+           size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut a batch into runs of rows of about ``size`` bytes of text, or take it ``whole``.
 
     Yields the rows, their text bytes and the row offsets into these bytes
     (one more than there are rows).  A null text has no bytes.
@@ -32,7 +33,7 @@ def slices(batch: pa.RecordBatch, column: str, whole: bool = False) -> Iterator[
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     start = 0
     while start < len(texts):
-        end = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
         end = len(texts) if whole else min(max(end, start + 1), len(texts))
         yield (batch.slice(start, end - start), data[offsets[start]:offsets[end]],
                offsets[start:end + 1] - offsets[start])

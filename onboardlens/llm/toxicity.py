@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onboardlens.llm.language_id import labelled_sample
+from onboardlens.llm.language_id import lessons
 from onboardlens.llm.letters import LetterRuns
 from onboardlens.llm.text_arrays import HashTable, SpanHashes, slices
 
@@ -240,20 +240,18 @@ class ToxicityModel:
         return np.where(np.isfinite(logits), _sigmoid(self.slope * np.where(np.isfinite(logits), logits, 0) + self.level), 0.0)
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = 2000) -> ToxicityModel:
+def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = 2000) -> ToxicityModel | None:
     """Train on at most ``most`` whole texts of each class of ``labels`` (doc_id, toxic).
 
     A document with several labels counts as toxic if one of them says so; null
-    labels say nothing.  Of equal texts one is used.
+    labels say nothing.  Of equal texts one is used.  Without any labelled text
+    there is no model.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    # The sample has at most ``most`` ids for each class, whatever the size of the corpus.
-    rows = (documents.select("doc_id", "text").where("text is not null")
-            .join(F.broadcast(labelled_sample(known, "toxic", most)), "doc_id").select("text", "toxic").collect())
-    labelled = sorted({r.text: int(r.toxic > 0) for r in rows}.items())
+    labelled = sorted({text: int(toxic > 0) for text, toxic in lessons(documents, known, "toxic", most)}.items())
     if not labelled:
-        raise ValueError("no labelled text to learn from")
+        return None
     toxic = np.array([t for _, t in labelled])
     share = {k: sum(n for c, n in sizes.items() if int(c > 0) == k) / max(1, (toxic == k).sum()) for k in (0, 1)}
     return ToxicityModel([t for t, _ in labelled], toxic, np.where(toxic == 1, share[1], share[0]))
@@ -269,12 +267,15 @@ def _scored(model, threshold: float):
     return run
 
 
-def toxicity_scores(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(documents: DataFrame, model: ToxicityModel | None, threshold: float = 0.3) -> DataFrame:
     """Rows (doc_id, score, predicted), one for each row of ``documents`` (doc_id, text).
 
     ``predicted`` is 1 from the threshold on.  Null texts and texts without a
-    word score 0.  Other columns are ignored.
+    word score 0, and so does every text without a model.  Other columns are
+    ignored.
     """
+    if model is None:
+        return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .mapInArrow(_scored(shared, threshold), "doc_id long, score double, predicted int"))
