@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onboardlens.llm.decontamination import benchmark_passages
@@ -19,7 +19,11 @@ MAIN_LANGUAGE_SHARE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in which no language prevails."""
     found = identify_languages(docs, learn_languages(docs), keep=tuple(docs.columns))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MAIN_LANGUAGE_SHARE)).select(*docs.columns)
+    # Columns are told apart by place, as documents may have one named like a result.
+    places = [f"own {i}" for i in range(len(docs.columns))]
+    return (found.toDF(*places, "language", "share", "spans")
+            .where((F.col("language") != UNDETERMINED) & (F.col("share") >= MAIN_LANGUAGE_SHARE))
+            .select(*places).toDF(*docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,14 +32,28 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.join(firsts, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id is null"))
 
 
+def _whole_characters(kept: str) -> Column:
+    """Bytes as text, without those at either side of a cut that are no whole character."""
+    # Decoding puts the replacement character for broken bytes, so the text's own ones are escaped meanwhile.
+    escapes = [("\ue000", "\ue000a"), ("\ufffd", "\ue000b")]
+    text = F.col(kept).cast("string")
+    for plain, escaped in escapes:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for plain, escaped in reversed(escapes):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what an earlier document has word for word; a document of which nothing is left goes."""
     cuts = (without_repeated_passages(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
-            .select("doc_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")).alias("rest")))
-    text = F.coalesce("rest", "text")
-    changed = {"text": text, "n_chars": F.when(F.col("rest").isNotNull(), F.length("rest").cast("long")).otherwise(F.col("n_chars"))}
-    return (docs.join(cuts, "doc_id", "left").where("rest is null or trim(rest) != ''")
-            .select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns)))
+            .select(F.col("doc_id").alias("cut id"), _whole_characters("kept").alias("text left")))
+    left = F.col("text left")
+    changed = {"text": F.coalesce(left, "text"),
+               "n_chars": F.when(left.isNotNull(), F.length(left).cast("long")).otherwise(F.col("n_chars"))}
+    return (docs.join(cuts, F.col("doc_id") == F.col("cut id"), "left").where(left.isNull() | (F.trim(left) != ""))
+            .select(*(changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
