@@ -15,11 +15,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Log-probability of each byte of a character that no piece covers.
 BYTE_SCORE = -12.0
+#: Characters of words whose lattices a Python process remembers, at about 260 bytes each.
+KEPT_PLACES = 1 << 20
 
 
 class PieceTable:
@@ -39,7 +43,7 @@ class PieceTable:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         every = range(model.get_piece_size())
-        self.first_byte = model.piece_to_id("<0x00>")
+        self.size, self.first_byte = len(every), model.piece_to_id("<0x00>")
         plain = [i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         texts = [model.id_to_piece(i) for i in plain]
         if self.first_byte == model.unk_id() or any(re.search(f"[^{SPACE}]{SPACE}", t) for t in texts):
@@ -51,12 +55,26 @@ class PieceTable:
         scores = -np.log(np.arange(2, len(plain) + 2))
         self.scores = np.full(len(every) + 1, -np.inf)  # the last is that of no piece, -1
         self.scores[plain] = scores - np.log(np.exp(scores).sum())
-        self.bytes = [bytes([i - self.first_byte]) if model.is_byte(i) else b"" if model.is_control(i) or model.is_unknown(i)
-                      else model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
+        spelled = [bytes([i - self.first_byte]) if model.is_byte(i) else b"" if model.is_control(i) or model.is_unknown(i)
+                   else model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
+        self._spelled = np.frombuffer(b"".join(spelled), np.uint8)
+        self._lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        self._begins = np.cumsum(self._lengths) - self._lengths
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a sequence of pieces, without the space put before it."""
-        return b"".join(self.bytes[i] for i in ids)[1:].decode("utf-8", "replace")
+    @cached_property
+    def lattices(self) -> KnownWords:
+        """The words met so far by this Python process, which serves many tasks."""
+        return KnownWords(self)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "lattices"}
+
+    def spell(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of a row of pieces, and where they end for each of these ends in it."""
+        lengths = self._lengths[ids]
+        after = np.cumsum(lengths)
+        at = np.arange(after[-1] if len(after) else 0) + np.repeat(self._begins[ids] - after + lengths, lengths)
+        return self._spelled[at], np.r_[0, after][ends]
 
 
 class Lattices:
@@ -69,7 +87,7 @@ class Lattices:
         self.starts = ends - sizes
         self.left = np.repeat(ends, sizes) - np.arange(len(self.points))
         self.bytes = 1 + (self.points > 0x7F) + (self.points > 0x7FF) + (self.points > 0xFFFF)
-        # Rows lie in the order of their distance from the end of the word; ``row`` has that of each place.
+        # Until they are complete, rows lie in the order of their distance from the end of the word.
         order = np.argsort(self.left, kind="stable")
         steps = np.searchsorted(self.left[order], np.arange(1, max(self.left.max(initial=0), pieces.longest) + 2))
         hashes = SpanHashes(self.points)
@@ -100,8 +118,47 @@ class Lattices:
                 score[:, k] += score[:, k - 1]
             self.sums[a:b, :width] = score
             self.sums[a:b, width:] = score[:, -1:]
-        self.row = np.empty_like(order)
-        self.row[order] = np.arange(len(order))
+        row = np.empty_like(order)
+        row[order] = np.arange(len(order))
+        self.ids, self.odds, self.sums = self.ids[row], self.odds[row], self.sums[row]
+
+
+class KnownWords:
+    """The lattices of the words that a process has met.
+
+    Words that come early are the common ones: the lattices of the first
+    ``KEPT_PLACES`` places stay, those of later words last for one slice.
+    """
+
+    _FIELDS = ("points", "left", "bytes", "ids", "odds", "sums")
+
+    def __init__(self, pieces: PieceTable):
+        self._pieces, self._starts, self._kept = pieces, {}, 0
+        self._add(Lattices([], pieces))
+
+    def _add(self, lattices: Lattices) -> None:
+        end = self._kept + len(lattices.left)
+        for name in self._FIELDS:
+            new, own = getattr(lattices, name), getattr(self, name, None)
+            if own is None or len(own) < end:
+                own, old = np.empty((end + end // 4, *new.shape[1:]), new.dtype), own
+                if old is not None:
+                    own[:self._kept] = old[:self._kept]
+                setattr(self, name, own)
+            own[self._kept:end] = new
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """The first place of each of these distinct words."""
+        places = np.fromiter((self._starts.get(w, -1) for w in words), np.int64, len(words))
+        at = np.flatnonzero(places < 0)
+        fresh = [words[i] for i in at]
+        lattices = Lattices(fresh, self._pieces)
+        self._add(lattices)
+        places[at] = lattices.starts + self._kept
+        if self._kept + len(lattices.left) <= KEPT_PLACES:
+            self._starts.update(zip(fresh, places[at].tolist()))
+            self._kept += len(lattices.left)
+        return places
 
 
 def _uniform(seeds: np.ndarray, counter: np.ndarray) -> np.ndarray:
@@ -116,7 +173,7 @@ def _gumbel(u: np.ndarray) -> np.ndarray:
 class _Sample:
     """One segmentation of each text: its choices in order, and the sets left over beside each choice."""
 
-    def __init__(self, lattices: Lattices, nodes: np.ndarray, first: np.ndarray, seeds: np.ndarray, bound: np.ndarray,
+    def __init__(self, lattices: KnownWords, nodes: np.ndarray, first: np.ndarray, seeds: np.ndarray, bound: np.ndarray,
                  parent: _Sample | None = None, at: np.ndarray | None = None):
         text = np.repeat(np.arange(len(first) - 1), np.diff(first))
         word, place, barred, rest = np.arange(len(text)), nodes.copy(), np.zeros(len(text), np.int64), None
@@ -132,13 +189,12 @@ class _Sample:
             place, barred = place[word], barred[word]
         parts, step, longest = [], 0, lattices.odds.shape[1]
         while len(word):
-            row = lattices.row[place]
-            sums = lattices.sums[row]
+            sums = lattices.sums[place]
             shut = np.flatnonzero(barred)
-            sums[shut] = np.cumsum(np.where(barred[shut, None] >> np.arange(longest) & 1, 0, lattices.odds[row[shut]]), axis=1)
+            sums[shut] = np.cumsum(np.where(barred[shut, None] >> np.arange(longest) & 1, 0, lattices.odds[place[shut]]), axis=1)
             draw = _uniform(seeds[text[word]], (word - first[text[word]]) * 64 + step % 64 + (step // 64 << 40)) * sums[:, -1]
             size = np.minimum((sums <= draw[:, None]).sum(axis=1), longest - 1)
-            parts.append((word, place, size, lattices.odds[row, size], barred))
+            parts.append((word, place, size, lattices.odds[place, size], barred))
             go = size + 1 < lattices.left[place]
             word, place, step = word[go], (place + size + 1)[go], step + 1
             barred = np.zeros(len(word), np.int64)
@@ -159,7 +215,7 @@ class _Sample:
         before = sums[:-1] - sums[self.first[self.text]]
         others = 1 - self.chance
         shut = np.flatnonzero(self.barred)
-        others[shut] -= np.where(self.barred[shut, None] >> np.arange(longest) & 1, lattices.odds[lattices.row[self.place[shut]]], 0).sum(axis=1)
+        others[shut] -= np.where(self.barred[shut, None] >> np.arange(longest) & 1, lattices.odds[self.place[shut]], 0).sum(axis=1)
         with np.errstate(divide="ignore", over="ignore"):
             free = np.log(np.where(others > 1e-13, others, 0)) + before + _gumbel(
                 _uniform(seeds[self.text] ^ np.uint64(0xA5A5A5A5), np.arange(len(self.text)) - self.first[self.text]))
@@ -178,9 +234,9 @@ class _Sample:
         return top, at
 
 
-def _pieces(sample: _Sample, lattices: Lattices, pieces: PieceTable) -> tuple[np.ndarray, np.ndarray]:
+def _pieces(sample: _Sample, lattices: KnownWords, pieces: PieceTable) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in a row, with bytes where no piece covers a character, and each text's number."""
-    ids = lattices.ids[lattices.row[sample.place], sample.size]
+    ids = lattices.ids[sample.place, sample.size]
     bare = ids < 0
     counts = np.where(bare, lattices.bytes[sample.place], 1)
     out = np.repeat(ids, counts)
@@ -193,8 +249,8 @@ def sample_texts(texts: list[str], seeds: np.ndarray, pieces: PieceTable, k: int
     """For each rank: texts that have such a sample, their piece ids and counts, log-probabilities and inclusion scores."""
     split = [_WORDS.findall(SPACE + t.replace(" ", SPACE)) for t in texts]
     number, known = pd.factorize(np.array(list(chain.from_iterable(split)), object))
-    lattices = Lattices(known.tolist(), pieces)
-    nodes, first = lattices.starts[number], np.cumsum([0, *map(len, split)])
+    lattices = pieces.lattices
+    nodes, first = lattices.places(known.tolist())[number], np.cumsum([0, *map(len, split)])
     start = _gumbel(_uniform(seeds, np.zeros(len(seeds))))
     samples = [_Sample(lattices, nodes, first, mix(seeds + np.uint64(1)), start)]
     heights = [start]
@@ -248,6 +304,10 @@ def _sampled(pieces, k: int):
     return run
 
 
+def _model_file(given: str | None) -> str:
+    return given or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def sampled_segmentations(documents: DataFrame, k: int = 2, model_file: str | None = None) -> DataFrame:
     """Rows (doc_id, rank, pieces, log_prob, inclusion): up to ``k`` distinct segmentations of each text.
 
@@ -258,8 +318,36 @@ def sampled_segmentations(documents: DataFrame, k: int = 2, model_file: str | No
     so equal rows get equal samples.  A text with fewer than k segmentations has
     fewer rows; null and empty texts have none.  Other columns are ignored.
     """
-    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = documents.sparkSession.sparkContext.broadcast(PieceTable(path))
+    pieces = documents.sparkSession.sparkContext.broadcast(PieceTable(_model_file(model_file)))
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .withColumn("seed", F.xxhash64("doc_id"))
             .mapInArrow(_sampled(pieces, k), "doc_id long, rank int, pieces array<int>, log_prob double, inclusion double"))
+
+
+def _decoded(pieces):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(batch.num_columns - 1)
+            ids = pc.fill_null(lists.flatten(), -1)
+            if pc.any(pc.or_(pc.less(ids, 0), pc.greater_equal(ids, pieces.value.size))).as_py():
+                raise ValueError("not a piece of this model")
+            sizes = np.asarray(pc.fill_null(pc.list_value_length(lists), 0))
+            data, ends = pieces.value.spell(np.asarray(ids), np.r_[0, np.cumsum(sizes)])
+            # Without the space that encoding puts before a text.
+            texts = [data[a + 1:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string(), mask=np.asarray(pc.is_null(lists)))],
+                                             [*batch.schema.names[:-1], "decoded"])
+    return run
+
+
+def decoded_segmentations(segmentations: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Rows (doc_id, rank, decoded), one for each row of ``segmentations`` (doc_id, rank, pieces).
+
+    ``decoded`` is the text that the pieces spell, with U+FFFD for bytes that
+    are no character; null pieces have a null text, and no pieces an empty one.
+    An id that the model does not have is an error.  The model file is that of
+    :func:`sampled_segmentations`.
+    """
+    pieces = segmentations.sparkSession.sparkContext.broadcast(PieceTable(_model_file(model_file)))
+    return segmentations.select(F.col("doc_id").cast("long"), F.col("rank").cast("int"), F.col("pieces").cast("array<int>")).mapInArrow(
+        _decoded(pieces), "doc_id long, rank int, decoded string")

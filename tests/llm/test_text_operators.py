@@ -14,7 +14,7 @@ from onboardlens.llm import repeated_passages
 from onboardlens.llm.language_id import best_path, identify_languages, learn_languages
 from onboardlens.llm.near_duplicates import near_duplicate_classes
 from onboardlens.llm.repeated_passages import without_repeated_passages
-from onboardlens.llm.segment_sampling import PieceTable, sample_texts, sampled_segmentations
+from onboardlens.llm.segment_sampling import PieceTable, decoded_segmentations, sample_texts, sampled_segmentations
 from onboardlens.llm.suffix_array import suffix_array
 from onboardlens.llm.text_arrays import mix
 from onboardlens.llm.token_counts import token_counts
@@ -157,10 +157,10 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_segmentations_are_distinct_decode_and_follow_their_odds(spark, odd_texts):
     pieces = PieceTable(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    rows = sampled_segmentations(spark.createDataFrame(_rows(odd_texts), SCHEMA), k=3).collect()
-    by = {}
+    table = sampled_segmentations(spark.createDataFrame(_rows(odd_texts), SCHEMA), k=3)
+    assert all(r.decoded == odd_texts[r.doc_id] for r in decoded_segmentations(table).collect())
+    rows, by = table.collect(), {}
     for r in rows:
-        assert pieces.decode(r.pieces) == odd_texts[r.doc_id]
         by.setdefault(r.doc_id, []).append(tuple(r.pieces))
     assert all(len(set(v)) == len(v) for v in by.values()) and set(by) == {i for i, t in enumerate(odd_texts) if t}
     n = 20_000
