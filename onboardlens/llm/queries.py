@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from onboardlens.llm import (
     code_search,
+    collocations,
     decontamination,
     language_id,
     near_duplicates,
+    personal_data,
     repeated_passages,
     segment_sampling,
+    token_alignment,
     token_counts,
     toxicity,
     web_archive,
@@ -76,3 +79,28 @@ def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document an earlier one already has, in strings of 50 bytes, and what is kept."""
     return repeated_passages.without_repeated_passages(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document by kind, with its places and those of words that reveal it."""
+    found = personal_data.personal_data(_table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+                        F.sha2(listed(of(*personal_data.KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language among all documents."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def document_token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how usual their links are."""
+    return (token_alignment.token_alignment(_table(spark, data_dir, "documents"))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps"))

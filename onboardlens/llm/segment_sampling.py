@@ -19,13 +19,12 @@ from functools import cached_property
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onboardlens.llm.text_arrays import HashTable, SpanHashes, mix, slices
+from onboardlens.llm.text_arrays import HashTable, SpanHashes, mix, numbered, slices
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -248,9 +247,9 @@ def _pieces(sample: _Sample, lattices: KnownWords, pieces: PieceTable) -> tuple[
 def sample_texts(texts: list[str], seeds: np.ndarray, pieces: PieceTable, k: int) -> Iterator[tuple]:
     """For each rank: texts that have such a sample, their piece ids and counts, log-probabilities and inclusion scores."""
     split = [_WORDS.findall(SPACE + t.replace(" ", SPACE)) for t in texts]
-    number, known = pd.factorize(np.array(list(chain.from_iterable(split)), object))
+    number, known = numbered(list(chain.from_iterable(split)))
     lattices = pieces.lattices
-    nodes, first = lattices.places(known.tolist())[number], np.cumsum([0, *map(len, split)])
+    nodes, first = lattices.places(known)[number], np.cumsum([0, *map(len, split)])
     start = _gumbel(_uniform(seeds, np.zeros(len(seeds))))
     samples = [_Sample(lattices, nodes, first, mix(seeds + np.uint64(1)), start)]
     heights = [start]

@@ -91,6 +91,13 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def numbered(words: list[str]) -> tuple[np.ndarray, list[str]]:
+    """The place of each word among the distinct ones, and these in order of appearance."""
+    known = dict.fromkeys(words)
+    known.update(zip(known, range(len(known))))
+    return np.fromiter(map(known.__getitem__, words), np.int64, len(words)), list(known)
+
+
 class HashTable:
     """Integer values by 64-bit key, looked up for whole arrays at once."""
 

@@ -40,7 +40,7 @@ def odd_texts():
     near[30] = "changed"
     shared = _prose(rng, 15)
     return [None, "", "  \n ", "one two", "ONE  two", base, base, " ".join(near), _prose(rng, 40) + " " + shared,
-            shared + " " + _prose(rng, 50), "é" * 80, "é" * 81, "a" * 300, _prose(rng, 3000), "日本語のテキスト 🙂", "<|endoftext|> x"]
+            shared + " " + _prose(rng, 50), "é" * 80, "é" * 81, "a" * 300, _prose(rng, 3000), "日本語のテキスト 🙂", "<|endoftext|> x", "nul nul\0one nul\0two"]
 
 
 def _shingles(text):
