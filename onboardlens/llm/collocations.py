@@ -165,8 +165,8 @@ def collocations(documents: DataFrame, least: int = 30, top: int = 2000, absorbe
     kind = "lang string, phrase binary, word string, n long"
 
     def counted(orders: tuple[int, ...], frequent=None) -> DataFrame:
-        return (texts.mapInArrow(_counts(orders, frequent), kind).groupBy("lang", "phrase")
-                .agg(F.sum("n").alias("n"), *([F.first("word").alias("word")] if orders == (1,) else [])))
+        keys = ["lang", "phrase", "word"] if orders == (1,) else ["lang", "phrase"]
+        return texts.mapInArrow(_counts(orders, frequent), kind).groupBy(*keys).agg(F.sum("n").alias("n"))
 
     words = stored(counted((1,)), "word-counts")
     sizes = words.groupBy("lang").agg(F.sum("n").alias("words"))

@@ -143,12 +143,16 @@ class TokenPair:
         sums = np.stack([np.bincount(s, minlength=n) for s in (
             own[a_group], own[b_group], own, own[a_group[row]], own[a_group[over_row[overlaps]]])], axis=1)
         keys, links = np.unique(own[a_group[row]] << 32 | a[row] * self.width + b[column], return_counts=True)
-        # The text form of each group, then of each stretch.
-        spelled = [",".join(map(str, x)) for x in np.split(a, np.searchsorted(a_group, np.arange(1, len(cuts))))]
-        others = [",".join(map(str, x)) for x in np.split(b, b_rows.begins[1:-1])]
-        groups = [f"{x}|{y}" for x, y in zip(spelled, others)]
-        begins = np.searchsorted(own, np.arange(n + 1)).tolist()
-        texts = [";".join(groups[x:y]) for x, y in zip(begins, begins[1:])]
+        # All ids in the order of groups, those of A first, each with the mark that follows it.
+        side = np.concatenate([2 * a_group, 2 * b_group + 1])
+        order_in_groups = np.argsort(side, kind="stable")
+        side, ids = side[order_in_groups], np.concatenate([a, b])[order_in_groups]
+        after = np.diff(side, append=2 * len(cuts))
+        spelled = [""] * (2 * len(ids))
+        spelled[::2] = map(str, ids.tolist())
+        spelled[1::2] = np.array([",", "|", ";"], object)[np.where(after == 0, 0, np.where(side % 2 == 0, 1, 2))].tolist()
+        bounds = (2 * np.searchsorted(own[side // 2], np.arange(n + 1))).tolist()
+        texts = ["".join(spelled[x:y - 1]) for x, y in zip(bounds, bounds[1:])]
         return _Aligned(sums, np.searchsorted(keys >> 32, np.arange(n + 1)), keys & 0xFFFFFFFF, links, texts), order
 
     @cached_property
