@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from onboardlens.llm.tables import stored
 from onboardlens.llm.text_arrays import numbered, slices
 
-#: Stretches of text whose alignment a Python process remembers; beyond it the memory starts afresh.
-REMEMBERED = 300_000
+#: Stretches of text whose alignment a Python process remembers: the first ones, which are the common ones.
+REMEMBERED = 400_000
 #: Stretches that are encoded together.
 TOGETHER = 500
 #: Most pairs of tokens whose counts are sent to all tasks (24 MB); the counts of rarer pairs are joined.
@@ -124,7 +125,7 @@ class TokenPair:
         for at in range(0, closed, TOGETHER):
             joined.append("".join(stretches[i] for i in order[at:min(at + TOGETHER, closed)]))
         parts = [self._encoded(t) for t in [*joined, *(stretches[i] for i in order[closed:])]]
-        a, b = (np.fromiter((i for p in parts for i in p[k]), np.int64) for k in (0, 1))
+        a, b = (np.fromiter(chain.from_iterable(p[k] for p in parts), np.int64) for k in (0, 1))
         a_sizes, b_sizes = self._sizes[0][a], self._sizes[1][b]
         a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
         ends = np.cumsum([len(stretches[i].encode()) for i in order])
@@ -156,28 +157,26 @@ class TokenPair:
         return _Aligned(sums, np.searchsorted(keys >> 32, np.arange(n + 1)), keys & 0xFFFFFFFF, links, texts), order
 
     @cached_property
-    def _known(self) -> dict:
-        return {"at": {}, "sums": np.zeros((0, 5), np.int64), "begins": np.zeros(1, np.int64), "pairs": np.zeros(0, np.int64),
-                "links": np.zeros(0, np.int64), "texts": []}
+    def _known(self) -> tuple[dict[str, int], _Aligned]:
+        nothing = np.zeros(0, np.int64)
+        return {}, _Aligned(np.zeros((0, 5), np.int64), np.zeros(1, np.int64), nothing, nothing, [])
 
-    def look_up(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, dict]:
-        """Each stretch of the texts as the text's number and its place among the known stretches."""
+    def look_up(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, _Aligned]:
+        """Each stretch of the texts as the text's number and its place among aligned stretches."""
         split = [_STRETCHES.findall(" " + t) if t and _BLANK not in t else [] for t in texts]
-        number, distinct = numbered([s for part in split for s in part])
-        known = self._known
-        if len(known["at"]) + len(distinct) > REMEMBERED:
-            del self._known
-            known = self._known
-        fresh = [s for s in distinct if s not in known["at"]]
+        number, distinct = numbered(list(chain.from_iterable(split)))
+        at, known = self._known
+        fresh, places = [s for s in distinct if s not in at], {}
         if fresh:
             new, order = self._align(fresh)
-            known["at"].update(zip((fresh[i] for i in order), range(len(known["at"]), len(known["at"]) + len(fresh))))
-            known["begins"] = np.r_[known["begins"], known["begins"][-1] + new.begins[1:]]
-            for name in ("sums", "pairs", "links"):
-                known[name] = np.concatenate([known[name], getattr(new, name)])
-            known["texts"] += new.texts
-        places = np.fromiter(map(known["at"].__getitem__, distinct), np.int64, len(distinct))
-        return np.repeat(np.arange(len(texts)), [len(p) for p in split]), places[number], known
+            places = dict(zip((fresh[i] for i in order), range(len(at), len(at) + len(fresh))))
+            known = _Aligned(np.concatenate([known.sums, new.sums]), np.r_[known.begins, known.begins[-1] + new.begins[1:]],
+                             np.concatenate([known.pairs, new.pairs]), np.concatenate([known.links, new.links]), known.texts + new.texts)
+            if len(at) + len(fresh) <= REMEMBERED:
+                at.update(places)
+                self._known = at, known
+        own = np.fromiter((at[s] if s in at else places[s] for s in distinct), np.int64, len(distinct))
+        return np.repeat(np.arange(len(texts)), list(map(len, split))), own[number], known
 
 
 def _pair_counts(both):
@@ -193,7 +192,7 @@ def _pair_counts(both):
                 row, place, known = both.value.look_up(rows.column("text").to_pylist())
                 row, place = np.divmod(np.unique(row << 32 | place), 1 << 32)  # a stretch counts once for each text
                 if len(row):
-                    at, pairs = product(membership(place), Rows(known["begins"], known["pairs"]))
+                    at, pairs = product(membership(place), Rows(known.begins, known.pairs))
                     held.append(np.unique(np.unique(row[at] << 32 | pairs) & 0xFFFFFFFF, return_counts=True))
                 if sum(len(p) for p, _ in held) > HELD_PAIRS:
                     held = [merged()]
@@ -214,8 +213,8 @@ def _scored(both, sent, complete: bool):
             for rows, _, _ in slices(batch, "text"):
                 row, place, known = both.value.look_up(rows.column("text").to_pylist())
                 used, again = np.unique(place, return_inverse=True)
-                at, own = product(membership(used), Rows(known["begins"], np.arange(len(known["pairs"]))))
-                pair, links = known["pairs"][own], known["links"][own]
+                at, own = product(membership(used), Rows(known.begins, np.arange(len(known.pairs))))
+                pair, links = known.pairs[own], known.links[own]
                 found = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
                 hit = pairs[found] == pair if len(pairs) else np.zeros(len(pair), bool)
                 count = np.where(hit, counts[found] if len(pairs) else 0, 0)
@@ -223,9 +222,9 @@ def _scored(both, sent, complete: bool):
                 extra = np.zeros((len(used), 2), np.int64)
                 np.add.at(extra, at, np.stack([links * best, links * count], axis=1))
                 sums = np.zeros((rows.num_rows, len(_SUMS)), np.int64)
-                np.add.at(sums, row, np.concatenate([known["sums"][place], extra[again]], axis=1))
+                np.add.at(sums, row, np.concatenate([known.sums[place], extra[again]], axis=1))
                 begins = np.searchsorted(row, np.arange(rows.num_rows + 1)).tolist()
-                hashes = [hashlib.sha256(";".join(map(known["texts"].__getitem__, place[x:y].tolist())).encode()).hexdigest()
+                hashes = [hashlib.sha256(";".join(map(known.texts.__getitem__, place[x:y].tolist())).encode()).hexdigest()
                           if y > x else "" for x, y in zip(begins, begins[1:])]
                 columns = [rows.column("doc_id"), *map(pa.array, sums.T), pa.array(hashes, pa.string())]
                 if not complete:
