@@ -149,11 +149,11 @@ def format_value(c: ColumnLike, style: str) -> Column:
     on the stored double, with comma thousands separators.
     """
     c = _col(c)
-    if style != "hours_1":
+    if style == "eur_0":
         # Sums of doubles carry noise in their last bits that depends on row
         # order; rounding to six decimals first keeps a label stable when the
-        # true value sits exactly on a rounding tie.  Hours are no sums, and a
-        # microsecond less than a tie must round down.
+        # true value sits exactly on a rounding tie.  Other styles show no sums,
+        # and a value just below a tie must round down.
         c = F.bround(c, 6)
     if style == "eur_0":
         text = F.format_number(c, 0)

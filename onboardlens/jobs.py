@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from onboardlens.plans import (
     activation,
     approximate,
+    dashboard,
     funnels,
+    nightly,
     quality,
     refresh,
     semantic,
@@ -25,8 +27,8 @@ from onboardlens.plans import (
 from onboardlens.functions.columns import month_of, week_of
 from onboardlens.schemas import CSV_KIND_OF_TABLE, RAW_TABLES
 from onboardlens.sources import csv_export, ingest, landing
-from onboardlens.session import work_dir
-from onboardlens.sources.tables import read_raw_table, read_raw_tables
+from onboardlens.session import home_dir, work_dir
+from onboardlens.sources.tables import read_raw_table, read_raw_tables, read_warehouse
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -157,8 +159,24 @@ def activation_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activation.activation_propensity(_dim_users(spark, data_dir))
 
 
+def activation_propensity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the activation model ranks and calibrates later sign-ups, per segment."""
+    return activation.activation_propensity_evaluation(_dim_users(spark, data_dir))
+
+
+def stalled_onboarding_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users stuck in onboarding, with the furthest step they reached and their wait since."""
+    return funnels.stalled_onboarding_users(_users(spark, data_dir), _t(spark, data_dir, "funnel_events"),
+                                            _steps(spark, data_dir))
+
+
 # Spending
 
+def user_spending_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who transacted, in five groups of similar activity and spend."""
+    return spending.user_spending_segments(_dim_users(spark, data_dir))
+
+
 def transaction_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of transactions by type."""
     return spending.transaction_type_share(_fct_transactions(spark, data_dir))
@@ -352,6 +370,38 @@ def explore_users_filtered_by_category(spark: SparkSession, data_dir: str,
         transaction_filter=F.col("category") == F.lit(category))
 
 
+def explore_users_by_transaction_month_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users explore grouped by their transactions' month and category."""
+    return semantic.explore_users(
+        _dim_users(spark, data_dir), _fct_transactions(spark, data_dir), _fct_funnel(spark, data_dir), {},
+        ["dim_users.users_count", "dim_users.card_activation_rate", "fct_transactions.transactions_count",
+         "fct_transactions.total_amount_eur", "fct_funnel.steps_count", "fct_funnel.users_in_step"],
+        transaction_groups={**semantic.time_groups("transaction_time", "month"), "category": F.col("category")}) \
+        .withColumnRenamed("transaction_time_month", "transaction_month")
+
+
+def explore_transactions_by_hour_signup_month(spark: SparkSession, data_dir: str, device: str = "iOS") -> DataFrame:
+    """Transactions explore: spend of one device's users by hour of day and sign-up month."""
+    return semantic.explore_transactions(
+        _dim_users(spark, data_dir), _fct_transactions(spark, data_dir),
+        semantic.time_groups("transaction_time", "hour_of_day"), semantic.time_groups("signup_at", "month"),
+        ["fct_transactions.transactions_count", "fct_transactions.total_amount_eur", "dim_users.users_count",
+         "dim_users.approved_users", "dim_users.card_activation_rate", "dim_users.total_amount_all_users_eur"],
+        user_filter=F.col("device") == F.lit(device)) \
+        .withColumnsRenamed({"transaction_time_hour_of_day": "transaction_hour_of_day", "signup_at_month": "signup_month"})
+
+
+def explore_funnel_by_week_channel(spark: SparkSession, data_dir: str, since: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Funnel explore: weekly onboarding activity per marketing channel for sign-ups from ``since`` on."""
+    return semantic.explore_funnel(
+        _dim_users(spark, data_dir), _fct_funnel(spark, data_dir),
+        semantic.time_groups("event_time", "week"), ["marketing_channel"],
+        ["fct_funnel.steps_count", "fct_funnel.users_in_step", "fct_funnel.first_topup_users",
+         "dim_users.card_activated_users", "dim_users.topup_users", "dim_users.total_amount_all_users_eur"],
+        user_filter=F.col("signup_at") >= F.lit(since).cast("timestamp_ntz")) \
+        .withColumnRenamed("event_time_week", "event_week")
+
+
 def user_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date, week, month and year fields of each user timestamp."""
     return semantic.user_timeframes(_dim_users(spark, data_dir))
@@ -403,7 +453,21 @@ def build_fct_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rebuild of dim_users, fct_transactions and fct_funnel; rows written per table."""
-    return refresh.refresh_warehouse(spark, data_dir, work_dir(spark, "warehouse"))
+    return refresh.refresh_warehouse(spark, data_dir, home_dir(spark, "warehouse", data_dir))
+
+
+def growth_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind all ten charts, read from the stored warehouse after a refresh."""
+    refresh_warehouse(spark, data_dir)
+    stored = read_warehouse(spark, home_dir(spark, "warehouse", data_dir))
+    return dashboard.growth_dashboard(spark, stored, _steps(spark, data_dir))
+
+
+def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly run: new CSV drop lines into the raw tables, the warehouse rebuilt from them; the new dim_users."""
+    return nightly.landing_to_warehouse(
+        spark, _t(spark, data_dir, "csv_drop_lines"), _raw(spark, data_dir),
+        home_dir(spark, "landing", data_dir), home_dir(spark, "nightly-warehouse", data_dir))
 
 
 # Landing CSV drops and exports
@@ -421,7 +485,7 @@ def csv_drop_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five raw tables as headered CSV; returns every written line."""
-    out = work_dir(spark, "raw_csv")
+    out = home_dir(spark, "raw_csv", data_dir)
     frames = []
     for table in RAW_TABLES:
         df = _t(spark, data_dir, table)

@@ -2,19 +2,21 @@
 
 Exact quantiles first collapse equal values into (value, count) pairs with a
 map-side-combined aggregation, so repeated values from a very active account
-cost nothing extra, and then select the value at each target rank: by a
-window per group when groups are small, else inside sketch-narrowed value
-brackets, so no task ever has to hold a whole large group.
+cost nothing extra.  The pairs are then dealt over range partitions, and
+running counts over these tell which one holds each target rank, so no task
+ever has to hold a whole large group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from onboardlens.session import checkpoint_root
+
 
 def finite(col: str) -> Column:
     """True for a non-NULL, non-NaN value."""
@@ -32,126 +34,62 @@ def value_weights(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFram
     return df.groupBy(*by, clean.alias(value)).agg(F.count(F.lit(1)).alias("w"))
 
 
-#: Most distinct values one task ranks directly when selecting a quantile.
-MAX_DISTINCT_PER_TASK = 2_000_000
-#: Grid of sketch quantiles used to narrow a bracket around a target rank.
-GRID = 1000
-SKETCH_ACCURACY = 20_000
-
-
-def _targets(counts: DataFrame, probs: Sequence[float], by: Sequence[str]) -> DataFrame:
-    """Per group and probability, the two 0-based ranks to interpolate between."""
-    entries = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - F.lit(1))
-        k0 = F.floor(pos).cast("long")
-        k1 = F.least(k0 + F.lit(1), F.col("n") - F.lit(1))
-        for side, k in ((0, k0), (1, k1)):
-            entries.append(F.struct(F.lit(i).alias("qi"), F.lit(side).alias("side"),
-                                    k.alias("k"), (pos - k0).alias("frac")))
-    return counts.where(F.col("n") > 0).select(*by, F.inline(F.array(*entries)))
-
+def ranked_values(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct (group, value, count ``w``) rows in order, with the ``part`` of the order they lie in.
 
-def _select_ranks(values: DataFrame, targets: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """The value at each target rank, ranking each (group, target) by a window.
-
-    ``values`` holds (group, target, value, w, below): the candidate values
-    of each target and how many rows lie below all of them.
+    Parts are range partitions of about equal size, so a large group goes over
+    several and no task holds it whole.  The rows are checkpointed: their parts
+    must not move when a lost executor's work is repeated.
     """
-    keys = [*by, "qi", "side"]
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = values.withColumn("_upto", F.col("below") + F.sum("w").over(w))
-    hit = (F.col("_upto") - F.col("w") <= F.col("k")) & (F.col("k") < F.col("_upto"))
-    return ranked.where(hit).select(*keys, F.col(value).alias("_v"))
+    checkpoint_root(df.sparkSession)
+    return (value_weights(df, value, by).repartitionByRange(*by, value)
+            .withColumn("part", F.spark_partition_id()).checkpoint())
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
-                    by: Sequence[str] = (),
-                    max_distinct_per_task: int = MAX_DISTINCT_PER_TASK,
-                    weights: DataFrame | None = None) -> DataFrame:
+                    by: Sequence[str] = (), ranked: DataFrame | None = None) -> DataFrame:
     """Linear-interpolation quantiles (position p × (n − 1)) and the count ``n``.
 
-    Exact and distributed: values are first collapsed to distinct (group,
-    value, count) rows (``weights``, as made by :func:`value_weights`, may be
-    passed in when the caller already has them).  When no group has more than
-    ``max_distinct_per_task`` distinct values, each group's values are
-    ranked by a window.  Otherwise every target rank gets a value bracket
-    that is narrowed, one pass per round, with a quantile sketch of the
-    values inside it (a sketch's rank error is bounded, so the bracket keeps
-    the target) until each bracket fits in one task, where it is ranked.  No
-    task ever holds a whole large group.  The largest group is checked with a
-    small aggregate, so this function runs Spark jobs before returning its
-    (lazy) result.
-    """
-    vw_all = weights if weights is not None else \
-        value_weights(df, value, by).persist(StorageLevel.MEMORY_AND_DISK)
-    vw = vw_all.where(F.col(value).isNotNull())
-    counts = (vw_all.groupBy(*by).agg(
-        F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("w"))), F.lit(0)).cast("long")
-        .alias("n"),
-        F.count(value).alias("_d")).persist(StorageLevel.MEMORY_AND_DISK))
-    targets = _targets(counts, probs, by)
-    biggest = counts.agg(F.max("_d")).first()[0] or 0
-    keys = [*by, "qi", "side"]
-    if biggest <= max_distinct_per_task:
-        cand = vw.join(targets, list(by)).withColumn("below", F.lit(0).cast("long"))
-    else:
-        cand = _narrowed_candidates(df, vw, targets, value, by, max_distinct_per_task)
-    picked = _select_ranks(cand, targets, value, by)
-    interp = (targets.join(picked, keys)
-              .groupBy(*by, "qi").agg(
-                  F.max(F.when(F.col("side") == F.lit(0), F.col("_v"))).alias("_v0"),
-                  F.max(F.when(F.col("side") == F.lit(1), F.col("_v"))).alias("_v1"),
-                  F.max("frac").alias("_f"))
-              .select(*by, "qi", (F.col("_v0") + F.col("_f") * (F.col("_v1") - F.col("_v0")))
-                      .alias("_q")))
-    wide = interp.groupBy(*by).agg(*[F.max(F.when(F.col("qi") == F.lit(i), F.col("_q"))).alias(nm)
-                                     for i, nm in enumerate(names)])
-    return counts.join(wide, list(by), "left").select(*by, "n", *names)
-
-
-def _narrowed_candidates(df: DataFrame, vw: DataFrame, targets: DataFrame, value: str,
-                         by: Sequence[str], limit: int, max_rounds: int = 8) -> DataFrame:
-    """Candidate values per target, inside a bracket small enough for one task.
-
-    A round sketches the raw values inside each distinct bracket (row
-    weights matter for ranks, so the sketch reads rows, not distinct values),
-    and counts exactly, over the distinct values, how many rows lie below the
-    bracket and how many distinct values lie inside it.  The next bracket
-    spans two grid steps either side of the target's estimated position, wider
-    than the sketch's rank error, so it still holds the target.
+    Exact for groups of any size: the rows of each part of the order (see
+    :func:`ranked_values`, whose result may be passed in as ``ranked``) are
+    counted, running counts over the parts tell which one holds each target
+    rank, and only these parts are ranked row by row.  A group whose values are
+    all NULL or NaN has ``n`` 0 and NULL quantiles.
     """
-    v = F.col(value)
-    raw = df.select(*by, v.cast("double").alias(value)).where(v.isNotNull() & ~F.isnan(v))
-    grid = F.array(*[F.lit(j / GRID) for j in range(GRID + 1)])
-    keys = [*by, "lo", "hi"]
-    inside = (v >= F.col("lo")) & (v <= F.col("hi"))
-    brackets = targets.select(*by, "qi", "side", "k", F.lit(float("-inf")).alias("lo"),
-                              F.lit(float("inf")).alias("hi"))
-    for _ in range(max_rounds):
-        distinct_brackets = brackets.select(*keys).distinct()
-        counts = (vw.join(distinct_brackets, list(by)).groupBy(*keys).agg(
-            F.coalesce(F.sum(F.when(v < F.col("lo"), F.col("w"))), F.lit(0)).cast("long")
-            .alias("below"),
-            F.sum(F.when(inside, F.col("w"))).alias("m"),
-            F.count_if(inside).alias("d"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-        located = brackets.join(counts, keys)
-        if (counts.agg(F.max("d")).first()[0] or 0) <= limit:
-            bounds = located.select(*by, "qi", "side", "k", "lo", "hi", "below")
-            return vw.join(bounds, list(by)).where(inside)
-        open_ = counts.where(F.col("d") > F.lit(limit)).select(*keys)
-        sketches = (raw.join(open_, list(by)).where(inside).groupBy(*keys)
-                    .agg(F.percentile_approx(v, grid, SKETCH_ACCURACY).alias("_grid")))
-        rel = (F.col("k") - F.col("below")) / F.col("m")
-        j_lo = F.floor(rel * F.lit(GRID)).cast("int") - F.lit(2)
-        j_hi = F.ceil(rel * F.lit(GRID)).cast("int") + F.lit(2)
-        keep = F.col("_grid").isNull()
-        brackets = located.join(sketches, keys, "left").select(
-            *by, "qi", "side", "k",
-            F.when(keep | (j_lo < 0), F.col("lo")).otherwise(F.col("_grid")[j_lo]).alias("lo"),
-            F.when(keep | (j_hi > GRID), F.col("hi")).otherwise(F.col("_grid")[j_hi]).alias("hi"))
-    raise RuntimeError("quantile brackets did not narrow; raise max_distinct_per_task")
+    ranked = ranked_values(df, value, by) if ranked is None else ranked
+    own = [F.col(c).alias(f"_{c}") for c in by]  # groups are joined null-safely
+    counts = ranked.groupBy(*by, "part").agg(
+        F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("w"))), F.lit(0)).cast("long").alias("m"))
+    upto = F.sum("m").over(Window.partitionBy(*by).orderBy("part"))
+    parts = counts.withColumns({"before": upto - F.col("m"), "n": F.sum("m").over(Window.partitionBy(*by))})
+
+    # The two 0-based ranks to interpolate between, for each probability.
+    targets = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - F.lit(1))
+        low = F.floor(pos).cast("long")
+        for side, rank in enumerate((low, F.least(low + F.lit(1), F.col("n") - F.lit(1)))):
+            targets.append(F.struct(F.lit(i).alias("qi"), F.lit(side).alias("side"), rank.alias("rank"), (pos - low).alias("frac")))
+    wanted = (parts.where("m > 0").select(*own, F.col("part").alias("_part"), "before", "m", F.inline(F.array(*targets)))
+              .where((F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("m"))))
+    same = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by], F.col("part") == F.col("_part"))
+    within = F.sum("w").over(Window.partitionBy(*by, "part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    needed = wanted.select(*[f"_{c}" for c in by], "_part").distinct()
+    held = (ranked.where(F.col(value).isNotNull()).join(needed, same, "left_semi").withColumn("upto", within))
+    hit = (held.join(wanted, same).where((F.col("upto") - F.col("w") <= F.col("rank") - F.col("before"))
+                                         & (F.col("rank") - F.col("before") < F.col("upto"))))
+
+    def at(i: int, side: int, column: str) -> Column:
+        return F.max(F.when((F.col("qi") == i) & (F.col("side") == side), F.col(column)))
+
+    found = hit.groupBy(*by).agg(*[
+        (at(i, 0, value) + at(i, 0, "frac") * (at(i, 1, value) - at(i, 0, value))).alias(name) for i, name in enumerate(names)])
+    sizes = counts.groupBy(*by).agg(F.sum("m").alias("n"))
+    if not by:
+        return sizes.join(found, how="left")
+    found = found.select(*own, *names)
+    return (sizes.join(found, reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]), "left")
+            .select(*by, "n", *names))
 
 
 def top_k_values(df: DataFrame, col: str, k: int, count_name: str = "transactions") -> DataFrame:
@@ -174,8 +112,8 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     quartiles of each group are joined back to those rows (one row per
     group, so the join is small) to find whiskers and outliers in one pass.
     """
-    vw = value_weights(df, value, by).persist(StorageLevel.MEMORY_AND_DISK)
-    q = exact_quantiles(df, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by, weights=vw)
+    vw = ranked_values(df, value, by)
+    q = exact_quantiles(df, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by, ranked=vw)
     iqr = F.col("q3") - F.col("q1")
     fenced = q.withColumns({"_lo": F.col("q1") - F.lit(1.5) * iqr,
                             "_hi": F.col("q3") + F.lit(1.5) * iqr})
@@ -196,12 +134,13 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int = 30) -> DataFrame:
     """Equal-width bin counts over [min, max]; empty bins kept, last bin closed.
 
-    A constant column spans value ± 0.5.  The two bounds are computed first by
-    a global aggregate (one row); the binning pass then needs no join.  Empty
-    input gives no rows.
+    A constant column spans value ± 0.5.  Distinct values are stored with their
+    counts; the two bounds come first, as one row, and binning then needs no
+    join.  Empty input gives no rows.
     """
-    x = F.col(col)
-    vals = values.where(x.isNotNull() & ~F.isnan(x)).select(x.cast("double").alias("x"))
+    checkpoint_root(spark)
+    vals = (value_weights(values.select(F.col(col).cast("double").alias("x")), "x")
+            .where(F.col("x").isNotNull()).checkpoint())
     raw_lo, raw_hi = vals.agg(F.min("x"), F.max("x")).first()
     if raw_lo is None:
         return spark.createDataFrame([], "bin int, lower double, upper double, users bigint")
@@ -216,7 +155,7 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int = 30)
     i1 = F.when(F.col("x") < edge(i0), i0 - F.lit(1)).otherwise(i0)
     i2 = F.when((i1 < F.lit(bins - 1)) & (F.col("x") >= edge(i1 + F.lit(1))), i1 + F.lit(1)) \
         .otherwise(i1)
-    counts = vals.groupBy(i2.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("users"))
+    counts = vals.groupBy(i2.cast("int").alias("bin")).agg(F.sum("w").alias("users"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (grid.join(counts, "bin", "left")
             .select("bin",

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onboardlens.functions.columns import month_of, safe_ratio
 from onboardlens.operators.aggregates import count_true
 from onboardlens.operators.distributions import exact_quantiles, histogram
+from onboardlens.session import checkpoint_root
 
 #: z for a two-sided 95% normal interval.
 Z_95 = 1.959963984540054
@@ -106,34 +109,23 @@ def onboarding_durations_by(dim_users: DataFrame, by: str = "device") -> DataFra
     return dim_users.where(F.col(by).isNotNull()).groupBy(by).agg(*aggs)
 
 
-def activation_propensity(dim_users: DataFrame, features=("country", "device", "marketing_channel"),
-                          reg_param: float = 0.01, max_iter: int = 50,
-                          holdout_fraction: float = 0.2, width: int = 1 << 12) -> DataFrame:
-    """Each user's predicted chance of activating a card from sign-up attributes.
+def _scored_users(dim_users: DataFrame, in_training: Column, features: Sequence[str], reg_param: float,
+                  max_iter: int, width: int) -> DataFrame:
+    """Users (user_id, signup_at, features, in_training, activated, activation_probability).
 
-    A logistic regression on sign-up attributes (plus the sign-up month and
-    weekday) is fitted with Spark ML and applied to every user.  Users are split
-    into training and held-out shares by a stable hash of their id.  Every
-    attribute value, NULL as its own, is hashed into a vector of ``width``
-    numbers, so its size does not depend on how many distinct values there are.
     Training runs on one row per combination of values and label, weighted by
-    its number of users, which gives the same fit as one row per user; these
-    rows are computed once.
-
-    Output: user_id, the attributes as stored, ``in_training``, the observed
-    label (a NULL flag counts as not activated) and ``activation_probability``.
+    its number of users, which gives the same fit as one row per user.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import FeatureHasher
     from pyspark.ml.functions import vector_to_array
 
     users = dim_users.select(
-        "user_id", *features,
+        "user_id", "signup_at", *features,
         F.date_format("signup_at", "MM").alias("signup_month"),
         F.date_format("signup_at", "E").alias("signup_weekday"),
         F.col("has_card_activated").eqNullSafe(F.lit(True)).cast("double").alias("label"),
-        (F.pmod(F.xxhash64("user_id"), F.lit(1000)) >= F.lit(int(holdout_fraction * 1000)))
-        .alias("in_training"))
+        in_training.alias("in_training"))
     names = [*features, "signup_month", "signup_weekday"]
     values = [f"{c}_value" for c in names]
     users = users.withColumns({v: F.coalesce(F.col(c), F.lit("<missing>")) for c, v in zip(names, values)})
@@ -144,5 +136,58 @@ def activation_propensity(dim_users: DataFrame, features=("country", "device", "
     model = LogisticRegression(weightCol="weight", regParam=reg_param, maxIter=max_iter).fit(train)
     train.unpersist()
     return model.transform(hasher.transform(users)).select(
-        "user_id", *features, "in_training", F.col("label").cast("boolean").alias("activated"),
+        "user_id", "signup_at", *features, "in_training", F.col("label").cast("boolean").alias("activated"),
         vector_to_array("probability")[1].alias("activation_probability"))
+
+
+def activation_propensity(dim_users: DataFrame, features=("country", "device", "marketing_channel"),
+                          reg_param: float = 0.01, max_iter: int = 50,
+                          holdout_fraction: float = 0.2, width: int = 1 << 12) -> DataFrame:
+    """Each user's predicted chance of activating a card from sign-up attributes.
+
+    A logistic regression on sign-up attributes (plus the sign-up month and
+    weekday) is fitted with Spark ML and applied to every user.  Users are split
+    into training and held-out shares by a stable hash of their id.  Every
+    attribute value, NULL as its own, is hashed into a vector of ``width``
+    numbers, so its size does not depend on how many distinct values there are.
+    Training runs on one row per combination of values and label, weighted by
+    its number of users, which gives the same fit as one row per user; these
+    rows are computed once.
+
+    Output: user_id, the attributes as stored, ``in_training``, the observed
+    label (a NULL flag counts as not activated) and ``activation_probability``.
+    """
+    chosen = F.pmod(F.xxhash64("user_id"), F.lit(1000)) >= F.lit(int(holdout_fraction * 1000))
+    return _scored_users(dim_users, chosen, features, reg_param, max_iter, width).drop("signup_at")
+
+
+def activation_propensity_evaluation(dim_users: DataFrame, fitted_before: str = "2024-10-01 00:00:00",
+                                     features=("country", "device", "marketing_channel"), reg_param: float = 0.01,
+                                     max_iter: int = 50, width: int = 1 << 12) -> DataFrame:
+    """How well the activation model ranks and calibrates users who signed up after it was fitted.
+
+    The model learns from sign-ups before ``fitted_before``.  There is a row for
+    each value of each attribute among later users, NULL included, and one for
+    all of them (attribute ``all``).  Users without a sign-up time are left out.
+    """
+    cut = F.lit(fitted_before).cast("timestamp_ntz")
+    known = dim_users.where(F.col("signup_at").isNotNull())
+    scored = _scored_users(known, F.col("signup_at") < cut, features, reg_param, max_iter, width).where("not in_training")
+    segments = F.inline(F.array(F.struct(F.lit("all").alias("attribute"), F.lit(None).cast("string").alias("segment")), *(
+        F.struct(F.lit(c).alias("attribute"), F.col(c).alias("segment")) for c in features)))
+    # The model gives equal attributes equal scores; rounding makes them equal to the last bit too.
+    checkpoint_root(dim_users.sparkSession)
+    rows = (scored.withColumn("score", F.round("activation_probability", 12)).groupBy(*features, "activated", "score")
+            .agg(F.count(F.lit(1)).alias("users"), F.sum("activation_probability").alias("expected"))
+            .select(segments, "activated", "score", "users", "expected"))
+    scores = rows.groupBy("attribute", "segment", "score").agg(
+        F.sum(F.when(F.col("activated"), F.col("users")).otherwise(0)).alias("with_label"),
+        F.sum("users").alias("users"), F.sum("expected").alias("expected")).checkpoint()
+    below = (F.sum(F.col("users") - F.col("with_label")).over(Window.partitionBy("attribute", "segment").orderBy("score"))
+             - (F.col("users") - F.col("with_label")) / 2)
+    others = F.sum(F.col("users") - F.col("with_label"))
+    return (scores.withColumn("below", below).groupBy("attribute", "segment")
+            .agg(F.sum("users").alias("users"), F.sum("with_label").alias("activated"),
+                 safe_ratio(F.sum("with_label"), F.sum("users")).alias("activation_rate"),
+                 safe_ratio(F.sum("expected"), F.sum("users")).alias("mean_predicted"),
+                 safe_ratio(F.sum(F.col("with_label") * F.col("below")), F.sum("with_label").cast("double") * others).alias("auc")))

@@ -296,3 +296,22 @@ def funnel_conversion_by_cohort(fct_funnel: DataFrame, users: DataFrame,
             .select("cohort_month", "step_order", "step_name", "cohort_users",
                     F.coalesce("users", F.lit(0)).cast("long").alias("users"))
             .withColumn("conversion", safe_ratio("users", "cohort_users")))
+
+
+def stalled_onboarding_users(users: DataFrame, events: DataFrame, steps: DataFrame) -> DataFrame:
+    """Users who have not reached the last of the ``steps``, with the furthest one they reached.
+
+    An event counts by the exact name of its step, whatever its time; skipped
+    steps do not matter.  ``reached_at`` is the earliest known time of that step
+    and ``hours_waiting`` the time from then to the latest event of all.  Users
+    without a known step stay, with NULLs.
+    """
+    known = steps.select("step_name", F.col("step_order").cast("int").alias("known_order"))
+    last = known.agg(F.max("known_order")).first()[0]
+    latest = events.agg(F.max("event_time")).first()[0]
+    reached = (events.select("user_id", "step_name", "event_time").join(known, "step_name")
+               .groupBy("user_id", "known_order", "step_name").agg(F.min("event_time").alias("reached_at"))
+               .groupBy("user_id").agg(F.max(F.struct(F.col("known_order").alias("step_order"), "step_name", "reached_at")).alias("far")))
+    return (users.select("user_id").join(reached, "user_id", "left").select("user_id", "far.*")
+            .where(F.col("step_order").isNull() | (F.col("step_order") < F.lit(last)))
+            .withColumn("hours_waiting", hours_between("reached_at", F.lit(latest).cast("timestamp_ntz"))))

@@ -31,7 +31,8 @@ NEEDS_DIM_USERS = {
     "activation_by_channel", "activation_rate_intervals", "kyc_time_histogram",
     "kyc_time_by_signup_cohort", "warehouse_reconciliation", "user_measures_by_segment",
     "explore_users_by_signup_month", "explore_transactions_by_user_country",
-    "explore_funnel_by_device", "explore_users_filtered_by_category", "user_timeframes",
+    "explore_users_by_transaction_month_category", "explore_transactions_by_hour_signup_month",
+    "explore_funnel_by_week_channel", "explore_funnel_by_device", "explore_users_filtered_by_category", "user_timeframes",
     "user_funnel_by_channel", "kyc_outcome_by_country", "card_type_share",
     "onboarding_durations_by_device",
 }

@@ -64,6 +64,17 @@ def funnel_dimensions(fct_funnel: DataFrame) -> DataFrame:
     return fct_funnel.select(*FUNNEL_DIMENSIONS)
 
 
+def time_groups(timestamp: str, *frames: str) -> dict[str, Column]:
+    """Time dimensions of a view's timestamp by name, such as ``transaction_time_month``.
+
+    Only the frames that the views declare for this timestamp exist.
+    """
+    declared = {**USER_TIMEFRAMES, **TRANSACTION_TIMEFRAMES, **FUNNEL_TIMEFRAMES}[timestamp]
+    if unknown := set(frames) - set(declared):
+        raise KeyError(f"{timestamp} has no time groups {sorted(unknown)}")
+    return {f"{timestamp}_{f}": c for f, c in zip(frames, timeframes(timestamp, frames))}
+
+
 def user_timeframes(dim_users: DataFrame) -> DataFrame:
     """Date, week (Monday), month and year fields of each user timestamp."""
     cols = [c for ts, frames in USER_TIMEFRAMES.items() for c in timeframes(ts, frames)]
@@ -251,17 +262,23 @@ def measures_by(df: DataFrame, view: str, dimensions: dict[str, Column],
 def explore_users(dim_users: DataFrame, fct_tx: DataFrame, fct_funnel: DataFrame,
                   dimensions: dict[str, Column], measures: Sequence[str],
                   transaction_filter: Column | None = None,
-                  funnel_filter: Column | None = None) -> DataFrame:
+                  funnel_filter: Column | None = None,
+                  transaction_groups: dict[str, Column] | None = None,
+                  funnel_groups: dict[str, Column] | None = None) -> DataFrame:
     """Users explore: every user with their transactions and funnel events.
 
-    ``dimensions`` are expressions over dim_users.  A filter on a fact view
-    restricts that view's rows and keeps only users with at least one matching
-    row.  Facts are reduced to one row of partials per user before the
-    one-to-one joins, so no measure is inflated by another view's rows; rows
-    of ids missing from the user table are left out.
+    ``dimensions`` are expressions over dim_users, ``transaction_groups`` and
+    ``funnel_groups`` over the fact views.  A user belongs to every group that
+    holds one of their fact rows, and without any to the group of NULLs.  A
+    filter on a fact view restricts that view's rows and keeps only users with
+    at least one matching row.  Facts are reduced to one row of partials per
+    user and fact group before the joins, so a user appears once in a group
+    and no measure is inflated by another view's rows; rows of ids missing from
+    the user table are left out.
     """
     views = _split(measures)
-    keys = list(dimensions)
+    by_tx, by_funnel = transaction_groups or {}, funnel_groups or {}
+    keys = [*dimensions, *by_tx, *by_funnel]
     base = dim_users
     tx = fct_tx.where(transaction_filter) if transaction_filter is not None else fct_tx
     fn = fct_funnel.where(funnel_filter) if funnel_filter is not None else fct_funnel
@@ -273,10 +290,11 @@ def explore_users(dim_users: DataFrame, fct_tx: DataFrame, fct_funnel: DataFrame
         base = base.join(fn.select("user_id").distinct(), "user_id", "left_semi")
     carried = [c for c in USER_MEASURE_COLUMNS if c not in keys]
     grained = base.select("user_id", *[c.alias(k) for k, c in dimensions.items()], *carried)
-    if views["fct_transactions"]:
-        grained = grained.join(tx.groupBy("user_id").agg(*transaction_partials()), "user_id", "left")
-    if views["fct_funnel"]:
-        grained = grained.join(fn.groupBy("user_id").agg(*funnel_partials()), "user_id", "left")
+    for fact, groups, partials, used in ((tx, by_tx, transaction_partials(), views["fct_transactions"]),
+                                         (fn, by_funnel, funnel_partials(), views["fct_funnel"])):
+        if used or groups:
+            grained = grained.join(fact.groupBy("user_id", *[c.alias(k) for k, c in groups.items()]).agg(*partials),
+                                   "user_id", "left")
     user_aggs, _ = _user_measure_columns(views["dim_users"])
     out = grained.groupBy(*keys).agg(
         *user_aggs,
@@ -287,49 +305,54 @@ def explore_users(dim_users: DataFrame, fct_tx: DataFrame, fct_funnel: DataFrame
 
 def _explore_fact(fact: DataFrame, partials: list[Column], view: str,
                   measure_fn: Callable[[str], Column], dim_users: DataFrame,
-                  fact_dimensions: dict[str, Column], user_dimensions_: Sequence[str],
-                  measures: Sequence[str], fact_filter: Column | None) -> DataFrame:
+                  fact_dimensions: dict[str, Column], user_dimensions_: Sequence[str] | dict[str, Column],
+                  measures: Sequence[str], fact_filter: Column | None,
+                  user_filter: Column | None) -> DataFrame:
     views = _split(measures)
+    if not isinstance(user_dimensions_, dict):
+        user_dimensions_ = {c: F.col(c) for c in user_dimensions_}
     if fact_filter is not None:
         fact = fact.where(fact_filter)
-    # Grain: one row per (user_id, fact dimensions).  Joining the user table
-    # then adds user dimensions without changing the row count.
-    grain = fact.groupBy("user_id", *[c.alias(k) for k, c in fact_dimensions.items()]).agg(*partials)
-    users = dim_users.select("user_id", *user_dimensions_, F.lit(True).alias("_matched"))
-    joined = grain.join(users, "user_id", "left")
     keys = [*fact_dimensions, *user_dimensions_]
-    aggs = [measure_fn(m).alias(f"{view}_{m}") for m in views[view]]
-    unsupported = [n for n in views["dim_users"] if n != "users_count"]
-    if unsupported:
-        raise KeyError(f"user measures {unsupported} are not available from this explore")
-    if views["dim_users"]:
-        aggs.append(count_true("_matched").alias("_u_users_count"))
-    out = joined.groupBy(*keys).agg(*aggs)
-    return _select_outputs(out, keys, measures)
+    # Grain: one row per (user_id, fact dimensions).  User dimensions depend on
+    # the user alone, so after the join a user still has one row in each group,
+    # and user measures take each of them once.
+    grain = fact.groupBy("user_id", *[c.alias(k) for k, c in fact_dimensions.items()]).agg(*partials)
+    carried = [c for c in USER_MEASURE_COLUMNS if c not in keys] if views["dim_users"] else []
+    users = (dim_users if user_filter is None else dim_users.where(user_filter)).select(
+        F.col("user_id").alias("_member"), *[c.alias(k) for k, c in user_dimensions_.items()], *carried)
+    joined = (grain.join(users, F.col("user_id") == F.col("_member"), "left" if user_filter is None else "inner")
+              .drop("user_id").withColumnRenamed("_member", "user_id"))
+    user_aggs, _ = _user_measure_columns(views["dim_users"])
+    out = joined.groupBy(*keys).agg(*user_aggs, *[measure_fn(m).alias(f"{view}_{m}") for m in views[view]])
+    return _select_outputs(_finish_user_ratios(out, views["dim_users"]), keys, measures)
 
 
 def explore_transactions(dim_users: DataFrame, fct_tx: DataFrame,
                          transaction_dimensions_: dict[str, Column],
-                         user_dimensions_: Sequence[str], measures: Sequence[str],
-                         transaction_filter: Column | None = None) -> DataFrame:
+                         user_dimensions_: Sequence[str] | dict[str, Column], measures: Sequence[str],
+                         transaction_filter: Column | None = None,
+                         user_filter: Column | None = None) -> DataFrame:
     """Transactions explore: every transaction with its user's dimensions.
 
-    Transactions of unknown ids keep NULL user dimensions.
-    ``dim_users.users_count`` counts distinct matched users per group.
+    Transactions of unknown ids keep NULL user dimensions; a ``user_filter``
+    leaves them out with those of other users.  User measures take each matched
+    user of a group once.
     """
     return _explore_fact(fct_tx, transaction_partials(), "fct_transactions", transaction_measure,
                          dim_users, transaction_dimensions_, user_dimensions_, measures,
-                         transaction_filter)
+                         transaction_filter, user_filter)
 
 
 def explore_funnel(dim_users: DataFrame, fct_funnel: DataFrame,
-                   funnel_dimensions_: dict[str, Column], user_dimensions_: Sequence[str],
-                   measures: Sequence[str], funnel_filter: Column | None = None) -> DataFrame:
+                   funnel_dimensions_: dict[str, Column],
+                   user_dimensions_: Sequence[str] | dict[str, Column], measures: Sequence[str],
+                   funnel_filter: Column | None = None, user_filter: Column | None = None) -> DataFrame:
     """Funnel explore: every funnel event with its user's dimensions.
 
     ``fct_funnel.users_in_step`` counts distinct user ids of the events
-    (unknown ids included); ``dim_users.users_count`` the matched users.
+    (unknown ids included); user measures take each matched user of a group
+    once.  A ``user_filter`` leaves out events of other and unknown users.
     """
     return _explore_fact(fct_funnel, funnel_partials(), "fct_funnel", funnel_measure,
-                         dim_users, funnel_dimensions_, user_dimensions_, measures, funnel_filter)
-
+                         dim_users, funnel_dimensions_, user_dimensions_, measures, funnel_filter, user_filter)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onboardlens.functions.columns import (
+    clean_amount,
     hour_of,
     hours_between,
     money_mean,
@@ -23,6 +24,7 @@ from onboardlens.functions.columns import (
     safe_ratio,
 )
 from onboardlens.operators.distributions import box_stats, finite, top_k_values
+from onboardlens.session import checkpoint_root
 
 
 def transaction_type_share(fct_tx: DataFrame) -> DataFrame:
@@ -161,3 +163,47 @@ def weekly_signups_by_channel(users: DataFrame) -> DataFrame:
             .groupBy(F.trunc(F.to_date("signup_at"), "week").alias("signup_week"),
                      "marketing_channel")
             .agg(F.count(F.lit(1)).alias("users")))
+
+
+def user_spending_segments(dim_users: DataFrame, segments: int = 5, seed: int = 17) -> DataFrame:
+    """Users who transacted, in ``segments`` groups of similar activity and spend.
+
+    Groups come from k-means on the logarithms of a user's transactions and
+    spend, each scaled to mean 0 and deviation 1.  Users with equal numbers
+    count as one weighted point, so they share a segment.  Segments are numbered
+    from 1 by their users' mean spend; there are fewer if there are fewer
+    distinct points.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    spark = dim_users.sparkSession
+    checkpoint_root(spark)
+    spend = F.coalesce(clean_amount("total_amount_eur"), F.lit(0.0))
+    users = dim_users.where(F.col("has_topup")).select(
+        "user_id", "total_transactions", "total_amount_eur", F.log1p(F.coalesce("total_transactions", F.lit(0)).cast("double")).alias("active"),
+        F.log1p(F.greatest(spend, F.lit(0.0))).alias("spent"), spend.alias("spend"))
+    points = users.groupBy("active", "spent").agg(F.count(F.lit(1)).cast("double").alias("weight"), F.sum("spend").alias("spend")).checkpoint()
+    size = points.agg(F.count(F.lit(1)).alias("points"), *(
+        f.alias(n) for c in ("active", "spent") for n, f in (
+            (f"{c}_mean", F.sum(F.col(c) * F.col("weight")) / F.sum("weight")),
+            (f"{c}_square", F.sum(F.col(c) * F.col(c) * F.col("weight")) / F.sum("weight"))))).first()
+    results = ("user_id", "segment", "total_transactions", "total_amount_eur")
+    if size.points <= segments:  # each distinct point is a segment of its own
+        order = Window.partitionBy(F.lit(1)).orderBy(F.col("spend") / F.col("weight"), "active")
+        return users.join(points.select("active", "spent", F.row_number().over(order).alias("segment")), ["active", "spent"]).select(*results)
+
+    def scaled(rows: DataFrame) -> DataFrame:
+        columns = {}
+        for c in ("active", "spent"):
+            mean = size[f"{c}_mean"]
+            deviation = max(size[f"{c}_square"] - mean * mean, 0.0) ** 0.5
+            columns[f"{c}_scaled"] = (F.col(c) - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
+        return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows.withColumns(columns))
+
+    # Without a tolerance the passes end when no centre moves, so every user is in the nearest segment.
+    fitted = KMeans(k=segments, weightCol="weight", maxIter=300, tol=0.0, seed=seed).fit(scaled(points))
+    means = (fitted.transform(scaled(points)).groupBy("prediction")
+             .agg((F.sum("spend") / F.sum("weight")).alias("mean")).orderBy("mean", "prediction").collect())
+    number = F.create_map(*(F.lit(x) for i, r in enumerate(means, 1) for x in (r.prediction, i)))
+    return fitted.transform(scaled(users)).withColumn("segment", number[F.col("prediction")]).select(*results)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -57,3 +58,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/onboardlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def home_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder that runs over ``data_dir`` share, so that the next run finds what the last one left.
+
+    It lies under the setting ``spark.onboardlens.home``, which should name a
+    lasting folder every executor can reach; without it under the session's
+    shared checkpoint folder.
+    """
+    root = spark.conf.get("spark.onboardlens.home", None) or f"{checkpoint_root(spark).rstrip('/')}/onboardlens"
+    return f"{root.rstrip('/')}/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"

@@ -1,10 +1,11 @@
 """Export raw tables as headered CSV that reads back to the same rows.
 
-Fields: NULL and NaN are empty; timestamps ``yyyy-MM-dd HH:mm:ss``; integers
+Fields: NULL and NaN are empty; timestamps ``yyyy-MM-dd HH:mm:ss``, with the
+fraction of the second if there is one; integers
 plain digits; doubles the shortest plain decimal that reads back to the same
 value (at least one digit after the point, never an exponent); text as
-stored, quoted with doubled inner quotes only when it holds a comma, quote,
-carriage return or line feed.
+stored, quoted with doubled inner quotes only when it is empty or holds a
+comma, quote, carriage return or line feed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: How times are read; they are written without trailing zeros.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def plain_double(c: Column) -> Column:
@@ -42,14 +44,14 @@ def plain_double(c: Column) -> Column:
 
 def quote_text(c: Column) -> Column:
     return F.when(c.isNull(), F.lit("")).when(
-        c.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
+        (c == "") | c.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
     ).otherwise(c)
 
 
 def csv_field(c: Column, dtype: T.DataType) -> Column:
     """The CSV text of one value."""
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.coalesce(F.date_format(c, TIME_FORMAT), F.lit(""))
+        return F.coalesce(F.regexp_replace(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), r"\.?0+$", ""), F.lit(""))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return plain_double(c.cast("double"))
     if isinstance(dtype, T.StringType):

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onboardlens.schemas import RAW_SCHEMAS
+from onboardlens.schemas import CSV_KIND_OF_TABLE, RAW_SCHEMAS
+from onboardlens.sources.csv_export import TIME_FORMAT, write_csv
+from onboardlens.sources.store import table_exists
 
 WAREHOUSE_TABLES = ("dim_users", "fct_transactions", "fct_funnel")
 
@@ -20,11 +25,14 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table stored as ``<data_dir>/<name>.parquet``.
 
-    The fixed schema is given to the reader, so no job is spent inferring it
-    from file footers; Parquet binds columns by name.  The scan stays lazy, so
-    later projections and filters are pushed into the Parquet reader.
+    Columns are bound by name and get their fixed types; a file without one of
+    them is an error.  The scan stays lazy, so later projections and filters are
+    pushed into the Parquet reader.
     """
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    stored = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if missing := [f.name for f in RAW_SCHEMAS[name] if f.name not in stored.columns]:
+        raise ValueError(f"{name} lacks the columns {missing}")
+    return conform(stored, name)
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str,
@@ -32,26 +40,51 @@ def read_raw_tables(spark: SparkSession, data_dir: str,
     return {n: read_raw_table(spark, data_dir, n) for n in names}
 
 
+#: Under a warehouse folder: which versions were published, in order.
+PUBLISHED = "_published"
+
+
 def write_warehouse(tables: dict[str, DataFrame], out_dir: str,
                     partition_by: dict[str, list[str]] | None = None) -> None:
-    """Replace each warehouse table with a fresh Parquet version.
+    """Write all tables as a new version of the warehouse, then publish it.
 
-    ``partition_by`` maps a table name to partition columns (for example
+    Readers of ``out_dir`` see the earlier version until the last table is
+    complete, and then all new tables at once.  A failed run publishes nothing.
+    Earlier versions stay in their folders.  ``partition_by`` maps a table name
+    to partition columns (for example
     ``{"fct_transactions": ["transaction_date"]}``), so that readers filtering on
     them skip whole folders.  Partition columns must exist in the table.
     """
+    out_dir, version = out_dir.rstrip("/"), uuid.uuid4().hex
     for name, df in tables.items():
-        writer = df.write.mode("overwrite")
+        writer = df.write
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
-        writer.parquet(f"{out_dir.rstrip('/')}/{name}")
+        writer.parquet(f"{out_dir}/{version}/{name}")
+    spark = next(iter(tables.values())).sparkSession
+    last = _published(spark, out_dir)
+    (spark.createDataFrame([(last[0] + 1 if last else 1, version)], "number long, version string")
+     .coalesce(1).write.mode("append").parquet(f"{out_dir}/{PUBLISHED}"))
+
+
+def _published(spark: SparkSession, out_dir: str) -> tuple[int, str] | None:
+    """Number and folder of the version that readers see."""
+    if not table_exists(spark, f"{out_dir}/{PUBLISHED}"):
+        return None
+    last = spark.read.schema("number long, version string").parquet(f"{out_dir}/{PUBLISHED}").agg(
+        F.max(F.struct("number", "version")).alias("last")).first().last
+    return tuple(last)
 
 
 def read_warehouse(spark: SparkSession, out_dir: str,
                    names: Iterable[str] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
-    """Read the warehouse tables written by :func:`write_warehouse`."""
-    return {n: spark.read.parquet(f"{out_dir.rstrip('/')}/{n}") for n in names}
+    """The tables of the latest version that :func:`write_warehouse` published under ``out_dir``."""
+    out_dir = out_dir.rstrip("/")
+    last = _published(spark, out_dir)
+    if last is None:
+        raise FileNotFoundError(f"no warehouse was published under {out_dir}")
+    return {n: spark.read.parquet(f"{out_dir}/{last[1]}/{n}") for n in names}
 
 
 def register_tables(tables: dict[str, DataFrame]) -> None:
@@ -60,37 +93,56 @@ def register_tables(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+#: Stands for NULL where the reader wants a text for it: no field holds it, so only unquoted empty fields are NULL.
+_NO_TEXT = "\x00\x00"
+
+
+def _headers(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """The distinct first lines of the files at ``path``, each with its files."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("place"))
+    firsts = (lines.where("start = 0").groupBy("file")
+              .agg(F.min_by("value", "place").alias("header")))
+    return [(r.header, r.files) for r in firsts.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()]
+
+
 def read_raw_csv(spark: SparkSession, raw_dir: str,
                  names: Iterable[str] = ("app_users", "kyc_checks", "card_activations",
                                          "account_transactions", "funnel_events")
                  ) -> dict[str, DataFrame]:
     """Read headered raw CSV drops (``<raw_dir>/<kind>.csv`` or folders of them).
 
-    Columns are bound by header name, not position, so reordered files read
-    correctly; times use ``yyyy-MM-dd HH:mm:ss``; an empty field is NULL.  A
-    missing column or a malformed value fails the read.
+    Columns are bound by each file's own header: files are read in one scan
+    for each distinct header, so they may order their columns differently.
+    Times use ``yyyy-MM-dd HH:mm:ss`` with an optional fraction; an unquoted
+    empty field is NULL.  A missing column or a malformed value fails the read.
     """
-    from onboardlens.schemas import CSV_KIND_OF_TABLE
     out = {}
     for name in names:
-        path = f"{raw_dir.rstrip('/')}/{CSV_KIND_OF_TABLE[name]}*"
-        text = (spark.read.option("header", True).option("inferSchema", False)
-                .option("mode", "FAILFAST").option("multiLine", True).option("escape", '"')
-                .csv(path))
-        cols = []
-        for f in RAW_SCHEMAS[name]:
-            c = F.col(f"`{f.name}`")
-            if f.dataType.typeName() == "timestamp_ntz":
-                cols.append(F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss")).alias(f.name))
-            else:
-                cols.append(c.cast(f.dataType).alias(f.name))
-        out[name] = text.select(*cols)
+        parts = []
+        for header, files in _headers(spark, f"{raw_dir.rstrip('/')}/{CSV_KIND_OF_TABLE[name]}*"):
+            columns = next(csv.reader([header.removeprefix("\ufeff")]))
+            if missing := [f.name for f in RAW_SCHEMAS[name] if columns.count(f.name) != 1]:
+                raise ValueError(f"{files[0]} must have each of the columns {missing} once")
+            # Other columns may repeat or be empty, so all go by their place.
+            places = {c: f"field_{i}" for i, c in enumerate(columns)}
+            schema = ", ".join(f"field_{i} string" for i in range(len(columns)))
+            text = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("multiLine", True)
+                    .option("escape", '"').option("nullValue", _NO_TEXT).csv(files))
+            cols = []
+            for f in RAW_SCHEMAS[name]:
+                c = F.col(places[f.name])
+                if f.dataType.typeName() == "timestamp_ntz":
+                    cols.append(F.to_timestamp_ntz(c, F.lit(TIME_FORMAT)).alias(f.name))
+                else:
+                    cols.append(c.cast(f.dataType).alias(f.name))
+            parts.append(text.select(*cols))
+        out[name] = reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], RAW_SCHEMAS[name])
     return out
 
 
 def write_raw_csv(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write raw tables as headered CSV under ``<out_dir>/<kind>``."""
-    from onboardlens.schemas import CSV_KIND_OF_TABLE
-    from onboardlens.sources.csv_export import write_csv
     for name, df in tables.items():
         write_csv(df, f"{out_dir.rstrip('/')}/{CSV_KIND_OF_TABLE[name]}")

@@ -4,7 +4,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from onboardlens.sources.tables import read_raw_csv, read_raw_table, write_raw_csv
+from onboardlens.sources.tables import (
+    read_raw_csv,
+    read_raw_table,
+    read_warehouse,
+    write_raw_csv,
+    write_warehouse,
+)
 from tests.conftest import data_dir, rows_equal
 
 T = dt.datetime
@@ -16,14 +22,39 @@ def test_raw_csv_round_trip_binds_by_name(spark, tmp_path):
     write_raw_csv(tables, str(tmp_path))
     back = read_raw_csv(spark, str(tmp_path), tables)
     for n, df in tables.items():
-        want = df.select([F.date_trunc("second", c).cast("timestamp_ntz").alias(c)
-                          if t == "timestamp_ntz" else F.col(c) for c, t in df.dtypes])
-        rows_equal(back[n].collect(), want.collect())
+        rows_equal(back[n].collect(), df.collect())
     folder = tmp_path / "reordered"
     folder.mkdir()
     (folder / "cards.csv").write_text("card_type,user_id,card_activated_at\nVirtual,7,2024-01-01 10:00:00\n")
     got = read_raw_csv(spark, str(folder), ["card_activations"])["card_activations"].collect()
     rows_equal(got, [(7, T(2024, 1, 1, 10), "Virtual")])
+    # Files made up for the test: each has its own column order; one quotes an empty text and has a fraction.
+    (folder / "cards_2.csv").write_text("\ufeffuser_id,extra,card_activated_at,card_type\n8,x,2024-01-01 10:00:00.25,\"\"\n9,,,\n")
+    got = read_raw_csv(spark, str(folder), ["card_activations"])["card_activations"].collect()
+    rows_equal(got, [(7, T(2024, 1, 1, 10), "Virtual"), (8, T(2024, 1, 1, 10, 0, 0, 250_000), ""), (9, None, None)])
+
+
+def test_warehouse_readers_see_whole_versions(spark, tmp_path):
+    import pytest
+    out = str(tmp_path / "wh")
+    with pytest.raises(FileNotFoundError):
+        read_warehouse(spark, out)
+    one, two = (spark.range(n).toDF("a") for n in (1, 2))
+    write_warehouse({"dim_users": one, "fct_funnel": one}, out)
+    broken = two.select(F.raise_error(F.lit("made up for the test")).alias("a"))
+    with pytest.raises(Exception):
+        write_warehouse({"dim_users": two, "fct_funnel": broken}, out)
+    names = ["dim_users", "fct_funnel"]
+    assert [df.count() for df in read_warehouse(spark, out, names).values()] == [1, 1]
+    write_warehouse({"dim_users": two, "fct_funnel": two}, out)
+    assert [df.count() for df in read_warehouse(spark, out, names).values()] == [2, 2]
+
+
+def test_raw_parquet_must_have_every_column(spark, tmp_path):
+    import pytest
+    spark.range(1).toDF("user_id").write.parquet(f"{tmp_path}/card_activations.parquet")
+    with pytest.raises(ValueError, match="card_type"):
+        read_raw_table(spark, str(tmp_path), "card_activations")
 
 
 def test_shares_and_reshaping(spark):
@@ -64,7 +95,7 @@ def test_partitioned_refresh_prunes_by_date(spark, tmp_path):
         partition_by={"fct_transactions": ["transaction_date"]}).collect()}
     assert counts["fct_transactions"] == read_raw_table(spark, data_dir("sf0.001"),
                                                         "account_transactions").count()
-    day = spark.read.parquet(f"{out}/fct_transactions").where("transaction_date = date'2024-06-03'")
+    day = read_warehouse(spark, out)["fct_transactions"].where("transaction_date = date'2024-06-03'")
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(transaction_date" in plan
 

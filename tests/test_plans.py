@@ -10,7 +10,8 @@ from onboardlens import jobs
 from tests.conftest import data_dir
 
 WRITES = {"build_dim_users", "build_fct_transactions", "build_fct_funnel", "refresh_warehouse",
-          "ingest_csv_drops", "export_raw_csv", "activation_propensity"}
+          "ingest_csv_drops", "export_raw_csv", "activation_propensity",
+          "activation_propensity_evaluation", "user_spending_segments", "growth_dashboard", "landing_to_warehouse"}
 BATCH = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in WRITES)
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",

@@ -1,4 +1,4 @@
-"""Exact distributed quantiles against numpy, with brackets forced by a small task limit."""
+"""Exact distributed quantiles against numpy, in one range partition and in many."""
 
 import numpy as np
 import pytest
@@ -6,8 +6,9 @@ import pytest
 from onboardlens.operators.distributions import exact_quantiles
 
 
-@pytest.mark.parametrize("limit", [10_000_000, 40])
-def test_matches_numpy(spark, limit):
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_matches_numpy(spark, coalesce):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     rng = np.random.default_rng(3)
     rows = []
     # One hot group with a third of the rows, heavy ties and an outlier tail.
@@ -17,11 +18,12 @@ def test_matches_numpy(spark, limit):
         if i % 97 == 0:
             x *= 150
         rows.append((g, x))
-    rows += [("nan_only", float("nan")), ("nan_only", None), ("one", 4.5)]
+    rows += [("nan_only", float("nan")), ("nan_only", None), ("one", 4.5), (None, 1.0), (None, 2.0)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
     names = ["p0", "p25", "p50", "p90", "p100"]
-    got = {r.g: r for r in exact_quantiles(df, "x", probs, names, ["g"], limit).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "x", probs, names, ["g"]).collect()}
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     groups = {}
     for g, x in rows:
         groups.setdefault(g, []).append(x)
