@@ -48,7 +48,11 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
                    .groupBy("code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "codes")
     index = stored(codes.select("code", "ids", F.posexplode("code").alias("segment", "value")), "code-segments")
     total = codes.agg(F.sum(F.size("ids"))).first()[0] or 0
-    open_queries = stored(coded(queries).select(F.col("vec_id").alias("query_id"), F.col("code").alias("asked")), "code-queries")
+    # A query that is itself in the table has one other vector less.
+    own = codes.select(F.explode("ids").alias("query_id"), F.lit(1).alias("own"))
+    open_queries = stored(coded(queries).select(F.col("vec_id").alias("query_id"), F.col("code").alias("asked"))
+                          .join(own, "query_id", "left")
+                          .select("query_id", "asked", (F.lit(total) - F.coalesce("own", F.lit(0))).alias("others")), "code-queries")
     segments = open_queries.agg(F.max(F.size("asked"))).first()[0] or 0
 
     kind = "query_id long, vec_id long, distance int"
@@ -68,7 +72,8 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
                        .where(F.col("rank") <= k).drop("rank"), "code-neighbours")
         covered = segments * (radius + 1) - 1
         ready = (found.groupBy("query_id").agg(F.count("*").alias("n"), F.max("distance").alias("far"))
-                 .where((F.col("n") >= min(k, max(total - 1, 0))) & (F.col("far") <= covered)).select("query_id"))
+                 .join(open_queries.select("query_id", "others"), "query_id")
+                 .where((F.col("n") >= F.least("others", F.lit(k))) & (F.col("far") <= covered)).select("query_id"))
         ready = stored(ready, "code-ready")
         done = done.union(found.join(ready, "query_id", "left_semi"))
         found = found.join(ready, "query_id", "left_anti")

@@ -19,7 +19,7 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,10 @@ from onboardlens.session import work_dir
 
 #: Captures in a block of the index.
 BLOCK = 2000
+_CAPTURE = pa.schema([("key", pa.string()), ("page_id", pa.int64()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
+_BLOCK = pa.schema([("first_key", pa.string()), ("last_key", pa.string()), ("captures", pa.int32()), ("block", pa.binary())])
+_PAGE = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()),
+                   ("refers_to", pa.int64())])
 _EMPTY_DATE = "1970-01-01T00:00:00Z"
 
 
@@ -76,31 +80,29 @@ def _system(folder: str) -> tuple[pafs.FileSystem, str]:
 
 
 def _written(folder: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _system(folder)
         name, offset = f"{path}/{uuid.uuid4().hex}.warc.gz", 0  # a repeated task writes a new file, and only its rows count
         system.create_dir(path)
         with system.open_output_stream(name, compression=None) as file:
             for batch in batches:
                 rows = []
-                for page_id, url, html, first in zip(batch.page_id, batch.url, batch.html, batch["first"]):
-                    ids = [None if pd.isna(i) else int(i) for i in (page_id, first)]
-                    member = gzip.compress(_record(ids[0], url, (html or "").encode(), ids[1]), 1, mtime=0)
+                for page in batch.to_pylist():
+                    member = gzip.compress(_record(page["page_id"], page["url"], (page["html"] or "").encode(), page["first"]), 1, mtime=0)
                     file.write(member)
-                    rows.append((url_key(url), ids[0], name, offset, len(member)))
+                    rows.append({"key": url_key(page["url"]), "page_id": page["page_id"], "file": name, "offset": offset, "length": len(member)})
                     offset += len(member)
-                yield pd.DataFrame(rows, columns=["key", "page_id", "file", "offset", "length"]).astype({"page_id": "Int64"})
+                yield pa.RecordBatch.from_pylist(rows, _CAPTURE)
     return run
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack sorted captures into compressed blocks of one line each."""
     for batch in batches:
-        for at in range(0, len(batch), BLOCK):
-            part = batch.iloc[at:at + BLOCK]
-            lines = [json.dumps([k, None if pd.isna(p) else int(p), f, int(o), int(n)]) for k, p, f, o, n in part.itertuples(index=False)]
-            yield pd.DataFrame({"first_key": [part.key.iloc[0]], "last_key": [part.key.iloc[-1]], "captures": [len(part)],
-                                "block": [zlib.compress("\n".join(lines).encode())]})
+        for at in range(0, batch.num_rows, BLOCK):
+            part = [[c[n] for n in _CAPTURE.names] for c in batch.slice(at, BLOCK).to_pylist()]
+            yield pa.RecordBatch.from_pylist([{"first_key": part[0][0], "last_key": part[-1][0], "captures": len(part),
+                                               "block": zlib.compress("\n".join(map(json.dumps, part)).encode())}], _BLOCK)
 
 
 def write_archives(pages: DataFrame, least: int = 0) -> DataFrame:
@@ -119,10 +121,10 @@ def write_archives(pages: DataFrame, least: int = 0) -> DataFrame:
         F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     typed = pages.join(first, "digest", "left").select(
         "page_id", "url", "html", F.when(F.col("page_id") > F.col("first"), F.col("first")).alias("first"))
-    captures = stored(typed.mapInPandas(_written(folder),
+    captures = stored(typed.mapInArrow(_written(folder),
                                         "key string, page_id long, file string, offset long, length long"), "captures")
     return stored(captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-                  .mapInPandas(_blocks, "first_key string, last_key string, captures int, block binary"), "capture-index")
+                  .mapInArrow(_blocks, "first_key string, last_key string, captures int, block binary"), "capture-index")
 
 
 def _entries(block: bytes) -> list[list]:
@@ -130,10 +132,10 @@ def _entries(block: bytes) -> list[list]:
 
 
 def _read(folder: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, _ = _system(folder)
         for batch in batches:
-            for block in batch.block:
+            for block in batch.column("block").to_pylist():
                 rows, name, file = [], None, None
                 for _, page_id, path, offset, length in sorted(_entries(block), key=lambda e: (e[2], e[3])):
                     if path != name:
@@ -145,8 +147,7 @@ def _read(folder: str):
                         raise ValueError(f"{path} at {offset}: the payload does not match its digest")
                     rows.append((page_id, int(headers.get("X-Payload-Length", len(payload))), digest, headers["WARC-Type"],
                                  None if first is None else int(first)))
-                yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]).astype(
-                    {"page_id": "Int64", "refers_to": "Int64"})
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _PAGE)], schema=_PAGE)
     return run
 
 
@@ -155,7 +156,7 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     Responses are checked against their digests.
     """
-    return index.select("block").mapInPandas(
+    return index.select("block").mapInArrow(
         _read(work_dir(index.sparkSession, "archives")),
         "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 

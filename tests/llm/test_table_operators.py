@@ -14,9 +14,10 @@ from onboardlens.llm.web_archive import find_captures, read_archives, write_arch
 
 def test_archives_round_trip(spark):
     pages = [(3, "http://B.example.org/x?q=1", "<p>one</p>"), (1, "https://a.example.org", "<p>one</p>"), (2, None, None),
-             (4, "http://a.example.org/y", ""), (5, "http://[bad", "WARC/1.1\r\n\r\nfake"), (None, "http://c.org/", "<p>one</p>")]
+             (4, "http://a.example.org/y", ""), (5, "http://[bad", "WARC/1.1\r\n\r\nfake"),
+             (2 ** 60 + 1, "http://d.org", "twin"), (2 ** 60 + 2, "http://d.org", "twin"), (None, "http://c.org/", "<p>one</p>")]
     index = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
-    first = {"<p>one</p>": 1, "": 2}
+    first = {"<p>one</p>": 1, "": 2, "twin": 2 ** 60 + 1}
     expected = []
     for page, _, html in pages:
         payload = (html or "").encode()
@@ -50,6 +51,18 @@ def test_benchmark_passages_with_substitutions(spark):
     assert sorted(map(tuple, got.collect())) == [(0, 9, 30, 20), (1, 9, 30, 17), (2, 9, -7, 13), (6, 9, 0, 20)]
 
 
+def test_short_items_with_every_allowed_substitution(spark):
+    words = "one two three four five six seven eight nine ten eleven twelve".split()
+    items = [(n, " ".join(words[:n])) for n in range(1, 13)]
+    docs, expected = [], set()
+    for n, text in items:
+        for wrong in combinations(range(n), n * SUBSTITUTED // PASSAGE):
+            expected.add((len(docs), n))
+            docs.append((len(docs), "x y " + " ".join("other" if i in wrong else w for i, w in enumerate(text.split())) + " z"))
+    got = benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert expected <= {(r.doc_id, r.item_id) for r in got.where("start_word = 2").collect()}
+
+
 def test_preference_pairs(spark):
     kind = "conv_id long, turn long, role string, text string"
     ours = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (1, 1, "assistant", "good"), (2, 0, "user", "q"), (3, 0, None, None)]
@@ -75,6 +88,9 @@ def test_nearest_codes_match_brute_force(spark):
             near = sorted((sum((a > 0) != (b > 0) for a, b in zip(v, w)), i) for i, w in vectors if i != q)[:4]
             expected += [(q, k, i, d) for k, (d, i) in enumerate(near, 1)]
     assert sorted(map(tuple, got)) == sorted(expected)
+    few = table.where("vec_id < 4")  # as many vectors as neighbours, asked by one of them and by one from outside
+    got = nearest_codes(few, table.where("vec_id in (3, 50)"), k=4).collect()
+    assert [(r.query_id, r.rank) for r in sorted(got)] == [(3, 1), (3, 2), (3, 3), (50, 1), (50, 2), (50, 3), (50, 4)]
 
 
 def test_components_of_a_chain_and_a_ring(spark):
