@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Stands for NULL where the reader wants a text for it: no field holds it, so only unquoted empty fields are NULL.
+NO_TEXT = "\x00\x00"
 #: How times are read; they are written without trailing zeros.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
@@ -98,7 +100,7 @@ def read_csv(spark, path: str, schema) -> DataFrame:
     """Read a table written by :func:`write_csv`, binding columns by header name."""
     return (spark.read.option("header", True).option("recursiveFileLookup", True)
             .option("multiLine", True).option("escape", '"').option("enforceSchema", False)
-            .option("timestampNTZFormat", TIME_FORMAT).schema(schema).csv(path))
+            .option("nullValue", NO_TEXT).option("timestampNTZFormat", TIME_FORMAT).schema(schema).csv(path))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onboardlens.schemas import CSV_KIND_OF_TABLE, RAW_SCHEMAS
-from onboardlens.sources.csv_export import TIME_FORMAT, write_csv
+from onboardlens.sources.csv_export import NO_TEXT, TIME_FORMAT, write_csv
 from onboardlens.sources.store import table_exists
 
 WAREHOUSE_TABLES = ("dim_users", "fct_transactions", "fct_funnel")
@@ -93,10 +93,6 @@ def register_tables(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-#: Stands for NULL where the reader wants a text for it: no field holds it, so only unquoted empty fields are NULL.
-_NO_TEXT = "\x00\x00"
-
-
 def _headers(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
     """The distinct first lines of the files at ``path``, each with its files."""
     lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
@@ -129,7 +125,7 @@ def read_raw_csv(spark: SparkSession, raw_dir: str,
             places = {c: f"field_{i}" for i, c in enumerate(columns)}
             schema = ", ".join(f"field_{i} string" for i in range(len(columns)))
             text = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("multiLine", True)
-                    .option("escape", '"').option("nullValue", _NO_TEXT).csv(files))
+                    .option("escape", '"').option("nullValue", NO_TEXT).csv(files))
             cols = []
             for f in RAW_SCHEMAS[name]:
                 c = F.col(places[f.name])

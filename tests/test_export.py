@@ -9,11 +9,8 @@ from onboardlens.sources.tables import read_raw_table
 from tests.conftest import data_dir, rows_equal
 
 
-def _whole_seconds(df):
-    return df.select([F.date_trunc("second", F.col(c)).cast("timestamp_ntz").alias(c)
-                      if t == "timestamp_ntz" else
-                      F.when(F.isnan(c), None).otherwise(F.col(c)).alias(c) if t == "double"
-                      else F.col(c) for c, t in df.dtypes])
+def _without_nan(df):
+    return df.select([F.when(F.isnan(c), None).otherwise(F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
 
 
 @pytest.mark.parametrize("table", RAW_TABLES)
@@ -22,13 +19,16 @@ def test_round_trip(spark, tmp_path, table):
     out = str(tmp_path / table)
     csv_export.write_csv(df, out, files=3)
     back = csv_export.read_csv(spark, out, df.schema)
-    rows_equal(back.collect(), _whole_seconds(df).collect(), rel=0, abs_=0)
+    rows_equal(back.collect(), _without_nan(df).collect(), rel=0, abs_=0)
 
 
 def test_field_format(spark):
     df = spark.createDataFrame(
         [(1.0e10, 'a,b', 1), (1.5e-5, 'q"x', 2), (float("nan"), None, None), (-2.5e21, "x\ny", 5),
          (0.1, " plain ", 6)], "d double, s string, i long")
+    # Times keep their fraction without trailing zeros, and an empty text differs from NULL.
+    times = spark.sql("select '' s, timestamp_ntz'2024-01-01 10:00:00' a, timestamp_ntz'2024-01-01 10:00:10.50' b")
+    assert [r.line for r in csv_export.csv_lines(times, "t").collect()][1] == '"",2024-01-01 10:00:00,2024-01-01 10:00:10.5'
     got = [r.line for r in csv_export.csv_lines(df, "t").collect()]
     assert got == ["d,s,i", '10000000000.0,"a,b",1', '0.000015,"q""x",2', ",,",
                    '-2500000000000000000000.0,"x\ny",5', "0.1, plain ,6"]
