@@ -107,6 +107,13 @@ def funnel_conversion_by_signup_cohort(spark: SparkSession, data_dir: str) -> Da
                                                _steps(spark, data_dir))
 
 
+def ab_test_funnel_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel conversion of an onboarding experiment's groups, compared with control."""
+    assignments = spark.read.parquet(f"{data_dir.rstrip('/')}/experiment_assignments.parquet")
+    return funnels.funnel_comparison(_fct_funnel(spark, data_dir), funnels.experiment_groups(assignments),
+                                     _steps(spark, data_dir))
+
+
 # Activation and identity checks
 
 def activation_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

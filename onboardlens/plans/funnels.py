@@ -216,6 +216,17 @@ def rolling_signups(fct_funnel: DataFrame, step_name: str = "VIEWED_SIGNUP",
                     (F.col("window_sum") / span).alias(f"avg_{days}d")))
 
 
+def experiment_groups(assignments: DataFrame) -> DataFrame:
+    """One row (user_id, variant) for each user with a single variant, in lower case.
+
+    Rows without a variant say nothing, and users who were given several
+    variants belong to no group.
+    """
+    variant = F.lower("variant")
+    return (assignments.groupBy("user_id").agg(F.min(variant).alias("variant"), F.max(variant).alias("other"))
+            .where(F.col("variant") == F.col("other")).select("user_id", "variant"))
+
+
 def funnel_comparison(fct_funnel: DataFrame, assignment: DataFrame,
                       steps: DataFrame | Steps | None = None,
                       control: str = "control") -> DataFrame:

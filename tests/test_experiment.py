@@ -1,29 +1,22 @@
 """The experiment comparison against a plain-Python count over the same tables."""
 
 import math
-import os
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import SparkSession
 
-from _checks.onboardlens import experiment
+from onboardlens import jobs
+from tests.conftest import data_dir
 
-SCALE = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="module")
-def spark():
-    s = (SparkSession.builder.master("local[4]").config("spark.sql.shuffle.partitions", "8")
-         .config("spark.ui.enabled", "false").getOrCreate())
-    s.sparkContext.setLogLevel("ERROR")
-    return s
+SCALE = data_dir("sf0.001")
 
 
 def test_counts_and_conversion(spark):
-    got = experiment.ab_test_funnel_comparison(spark, SCALE).collect()
-    variant = {r.user_id: r.variant for r in
-               experiment.assignment(spark.read.parquet(f"{SCALE}/app_users.parquet")).collect()}
+    got = jobs.ab_test_funnel_comparison(spark, SCALE).collect()
+    given = {}
+    for r in pq.read_table(f"{SCALE}/experiment_assignments.parquet").to_pylist():
+        if r["variant"]:
+            given.setdefault(r["user_id"], set()).add(r["variant"].lower())
+    variant = {user: min(own) for user, own in given.items() if len(own) == 1}
     steps = sorted((r["step_order"], r["step_name"])
                    for r in pq.read_table(f"{SCALE}/funnel_steps.parquet").to_pylist())
     reached = {}
