@@ -25,18 +25,21 @@ def _micros_of_day(ts: Column) -> Column:
             + (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long"))
 
 
-def hours_between(start: ColumnLike, end: ColumnLike) -> Column:
-    """Signed, fractional wall-clock hours from ``start`` to ``end``.
+def micros_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Signed wall-clock microseconds from ``start`` to ``end``, NULL when either is NULL.
 
     Computed from calendar fields (day difference plus time of day), so it
     never passes through a time zone: a zone-less timestamp inside a
-    daylight-saving gap of the session's zone still counts exactly.  NULL
-    when either end is NULL; neither rounded nor clamped.
+    daylight-saving gap of the session's zone still counts exactly.
     """
     start, end = _col(start), _col(end)
     days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
-    micros = days * F.lit(86_400_000_000) + _micros_of_day(end) - _micros_of_day(start)
-    return micros / F.lit(MICROS_PER_HOUR)
+    return days * F.lit(86_400_000_000) + _micros_of_day(end) - _micros_of_day(start)
+
+
+def hours_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Signed, fractional wall-clock hours from ``start`` to ``end``, neither rounded nor clamped."""
+    return micros_between(start, end) / F.lit(MICROS_PER_HOUR)
 
 
 def parse_timestamp(c: ColumnLike, fmt: str | None = None) -> Column:

@@ -9,6 +9,8 @@ wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from onboardlens.plans import (
     approximate,
     dashboard,
     funnels,
+    growth,
+    history,
     nightly,
     quality,
     refresh,
@@ -107,6 +111,17 @@ def funnel_conversion_by_signup_cohort(spark: SparkSession, data_dir: str) -> Da
                                                _steps(spark, data_dir))
 
 
+def funnel_conversion_within_days_by_cohort(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Share of each monthly sign-up cohort reaching each known step within ``days`` of sign-up."""
+    return funnels.funnel_conversion_by_cohort(_fct_funnel(spark, data_dir), _users(spark, data_dir),
+                                               _steps(spark, data_dir), within_days=days)
+
+
+def onboarding_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which users pass the onboarding steps, with users, share and duration."""
+    return funnels.onboarding_paths(_t(spark, data_dir, "funnel_events"), _steps(spark, data_dir))
+
+
 def ab_test_funnel_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel conversion of an onboarding experiment's groups, compared with control."""
     assignments = spark.read.parquet(f"{data_dir.rstrip('/')}/experiment_assignments.parquet")
@@ -238,6 +253,35 @@ def weekly_signups_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.weekly_signups_by_channel(_users(spark, data_dir))
 
 
+# Growth over time
+
+def growth_metrics_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups, active users, spend and onboarding activity per day, week, month and year."""
+    return growth.growth_metrics_by_period(_users(spark, data_dir), _t(spark, data_dir, "account_transactions"),
+                                           _t(spark, data_dir, "funnel_events"))
+
+
+def monthly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly active users as new, retained and returning ones, and the users lost."""
+    return growth.monthly_growth_accounting(_t(spark, data_dir, "account_transactions"))
+
+
+def customer_value_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative spend per user of each marketing channel, by age since sign-up."""
+    return growth.customer_value_by_channel(_users(spark, data_dir), _t(spark, data_dir, "account_transactions"))
+
+
+def dim_users_monthly_snapshots(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2024, 2, 1),
+                                last: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Store the user table as it stood at the first of each month; returns the stored snapshots."""
+    out = home_dir(spark, "user-snapshots", data_dir)
+    snapshots = history.user_snapshots(
+        _users(spark, data_dir), _t(spark, data_dir, "kyc_checks"), _t(spark, data_dir, "card_activations"),
+        _t(spark, data_dir, "account_transactions"), history.month_starts(first, last))
+    snapshots.write.mode("overwrite").partitionBy("snapshot_date").parquet(out)
+    return spark.read.schema(snapshots.schema).parquet(out).select(*snapshots.columns)
+
+
 # Approximate
 
 def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,6 +343,11 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.build_fct_funnel(raw["funnel_events"]))
 
 
+def event_tracking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost and unexplained funnel events per day, against the records they stand for."""
+    return quality.event_tracking_gaps(_raw(spark, data_dir))
+
+
 def heavy_accounts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts holding at least 1% of all transaction rows."""
     return quality.heavy_accounts_report(_users(spark, data_dir),

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from onboardlens.functions.columns import date_of, hours_between, safe_ratio
+from onboardlens.functions.columns import date_of, hours_between, micros_between, month_of, safe_ratio
 from onboardlens.operators.aggregates import count_true
 from onboardlens.schemas import DEFAULT_STEPS
 
@@ -282,22 +282,25 @@ def _two_sided_p(z: Column) -> Column:
 
 
 def funnel_conversion_by_cohort(fct_funnel: DataFrame, users: DataFrame,
-                                steps: DataFrame | Steps | None = None) -> DataFrame:
+                                steps: DataFrame | Steps | None = None,
+                                within_days: int | None = None) -> DataFrame:
     """Share of each monthly sign-up cohort that reached each known step.
 
     Cohorts come from users with a sign-up time; a user reaches a step with
-    any event of exactly that name (time may be NULL).  Every cohort gets one
-    row per step, 0 when nobody reached it.  Distinct (user, step) pairs are
-    formed before the join to users.
+    any event of exactly that name (time may be NULL).  With ``within_days``,
+    only a timed event at most that many × 24 hours after sign-up counts, earlier
+    ones included.  Every cohort gets one row per step, 0 when nobody reached it.
+    Events collapse to one row per user and step before the join to users.
     """
-    from onboardlens.functions.columns import month_of
     steps = step_list(steps)
     names = [n for _, n in steps]
     cohorts = (users.where(F.col("signup_at").isNotNull())
-               .select("user_id", month_of("signup_at").alias("cohort_month")))
+               .select("user_id", "signup_at", month_of("signup_at").alias("cohort_month")))
+    in_time = F.lit(True) if within_days is None else (
+        micros_between("signup_at", "reached_at") <= F.lit(within_days * 86_400_000_000))
     reached = (fct_funnel.where(F.col("step_name").isin(names))
-               .select("user_id", "step_name").distinct()
-               .join(cohorts, "user_id")
+               .groupBy("user_id", "step_name").agg(F.min("event_time").alias("reached_at"))
+               .join(cohorts, "user_id").where(in_time)
                .groupBy("cohort_month", "step_name").agg(F.count(F.lit(1)).alias("users")))
     grid = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users")).select(
         "cohort_month", "cohort_users",
@@ -326,3 +329,26 @@ def stalled_onboarding_users(users: DataFrame, events: DataFrame, steps: DataFra
     return (users.select("user_id").join(reached, "user_id", "left").select("user_id", "far.*")
             .where(F.col("step_order").isNull() | (F.col("step_order") < F.lit(last)))
             .withColumn("hours_waiting", hours_between("reached_at", F.lit(latest).cast("timestamp_ntz"))))
+
+
+def onboarding_paths(events: DataFrame, steps: DataFrame) -> DataFrame:
+    """The orders in which users pass the steps, with users, share and mean duration of each.
+
+    A user reaches a step at the earliest time of an event of exactly its name;
+    steps at equal times go by ``step_order``.  ``in_order`` marks paths that are
+    the first known steps with none skipped or swapped; ``avg_hours`` runs from a
+    user's first to last step.  Events without a time or of other names play no part.
+    """
+    known = steps.select("step_name", F.col("step_order").cast("int").alias("known_order"))
+    ordered = F.array_sort(F.collect_list(F.struct("reached_at", "known_order", "step_name")))
+    per_user = (events.where(F.col("event_time").isNotNull()).select("user_id", "step_name", "event_time")
+                .groupBy("user_id", "step_name").agg(F.min("event_time").alias("reached_at"))
+                .join(known, "step_name").groupBy("user_id").agg(ordered.alias("path")))
+    hours = hours_between(F.element_at("path", 1)["reached_at"], F.element_at("path", -1)["reached_at"])
+    paths = (per_user.select(F.col("path.step_name").alias("names"), hours.alias("hours"))
+             .groupBy("names").agg(F.count(F.lit(1)).alias("users"), F.avg("hours").alias("avg_hours")))
+    expected = F.array(*[F.lit(name) for _, name in step_list(steps)]).cast("array<string>")
+    return paths.select(
+        F.array_join("names", " > ").alias("path"), F.size("names").alias("steps"),
+        (F.col("names") == F.slice(expected, F.lit(1), F.size("names"))).alias("in_order"), "users",
+        safe_ratio("users", F.sum("users").over(Window.partitionBy())).alias("share"), "avg_hours")

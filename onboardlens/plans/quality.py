@@ -152,3 +152,30 @@ def heavy_accounts_report(users: DataFrame, tx: DataFrame, min_share: float = 0.
                     (F.lit(100.0) * F.col("transactions") / total).alias("share_pct"),
                     "total_amount_eur", "active_days",
                     F.coalesce("is_registered", F.lit(False)).alias("is_registered")))
+
+
+#: Steps whose events have a source record: the raw table and its time.
+RECORDED_STEPS = {
+    "VIEWED_SIGNUP": ("app_users", "signup_at"),
+    "KYC_COMPLETED": ("kyc_checks", "kyc_completed_at"),
+    "CARD_ACTIVATED": ("card_activations", "card_activated_at"),
+}
+
+
+def event_tracking_gaps(raw: dict[str, DataFrame]) -> DataFrame:
+    """Source records without their funnel event, and events without a record, per day and step.
+
+    A record and an event match when user and time are equal.  Repeated rows
+    change nothing, and unknown users take part.  Both sides are stacked and
+    grouped once, in place of a join.
+    """
+    events = raw["funnel_events"].where(F.col("step_name").isin(*RECORDED_STEPS)).select(
+        "step_name", "user_id", F.col("event_time").alias("at"), F.lit(False).alias("recorded"))
+    records = [raw[table].select(F.lit(step).alias("step_name"), "user_id", F.col(ts).alias("at"), F.lit(True).alias("recorded"))
+               for step, (table, ts) in RECORDED_STEPS.items()]
+    seen = (_union([events, *records]).where(F.col("at").isNotNull())
+            .groupBy("step_name", "user_id", "at")
+            .agg(F.bool_or("recorded").alias("record"), F.bool_or(~F.col("recorded")).alias("event")))
+    return seen.groupBy(F.to_date("at").alias("event_date"), "step_name").agg(
+        F.count_if("record").alias("records"), F.count_if("event").alias("events"),
+        F.count_if(~F.col("event")).alias("lost_events"), F.count_if(~F.col("record")).alias("unexplained_events"))

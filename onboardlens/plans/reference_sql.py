@@ -23,6 +23,7 @@ SAME_AS = {
     "stream_kyc_latest_status": "kyc_summary",
     "stream_event_funnel": "event_funnel",
     "stream_hourly_spend": "hourly_spend",
+    "stream_transaction_summary": "transaction_summary",
 }
 
 #: Queries that read dim_users.
