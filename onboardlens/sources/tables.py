@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onboardlens.operators.comparison import compare_rows
 from onboardlens.schemas import CSV_KIND_OF_TABLE, RAW_SCHEMAS
 from onboardlens.sources.csv_export import NO_TEXT, TIME_FORMAT, write_csv
 from onboardlens.sources.store import table_exists
@@ -95,7 +96,7 @@ def register_tables(tables: dict[str, DataFrame]) -> None:
 
 def _headers(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
     """The distinct first lines of the files at ``path``, each with its files."""
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select("value", F.col("_metadata.file_path").alias("file"),
                                          F.col("_metadata.file_block_start").alias("start"),
                                          F.monotonically_increasing_id().alias("place"))
     firsts = (lines.where("start = 0").groupBy("file")
@@ -138,6 +139,28 @@ def read_raw_csv(spark: SparkSession, raw_dir: str,
     return out
 
 
+def restore_raw_tables(spark: SparkSession, csv_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Restore the raw tables as ``<out_dir>/<table>.parquet`` from the CSV files under ``csv_dir`` alone.
+
+    Files are read as by :func:`read_raw_csv`, so one without a needed column or
+    with a value that does not fit its type fails the run.  Returns the stored tables.
+    """
+    restored = read_raw_csv(spark, csv_dir)
+    for name, df in restored.items():
+        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+    return read_raw_tables(spark, out_dir, restored)
+
+
+def restoration_report(original: dict[str, DataFrame], restored: dict[str, DataFrame]) -> DataFrame:
+    """Per table: original and restored rows, and those without a counterpart on the other side."""
+    return reduce(DataFrame.unionByName, [
+        compare_rows(df, restored[name]).select(
+            F.lit(name).alias("table_name"), F.col("left_rows").alias("original_rows"),
+            F.col("right_rows").alias("restored_rows"), F.col("left_only_rows").alias("missing_rows"),
+            F.col("right_only_rows").alias("extra_rows"))
+        for name, df in original.items()])
+
+
 def write_raw_csv(tables: dict[str, DataFrame], out_dir: str) -> None:
     """Write raw tables as headered CSV under ``<out_dir>/<kind>``."""
     for name, df in tables.items():
