@@ -3,11 +3,14 @@
 Texts are cut into words by the tokenizer's own split pattern.  The distinct
 words of a run of rows are then held as one ragged array of symbols.  In each
 step every word merges its own lowest-ranked pair, all words at once, until no
-pair is left to merge; the symbols that remain are counted.
+pair is left to merge; the symbols that remain are counted.  Very long words
+take turns by rank instead, so that each step only touches the places around
+its merges.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import re
@@ -25,6 +28,9 @@ from onboardlens.llm.text_arrays import HashTable, slices
 #: Words whose counts a task remembers; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 400_000
 
+#: Bytes from which on a word counts as very long: it has too many steps to look at all of it in each.
+LONG_WORD = 512
+
 #: The split pattern of this tokenizer family; white space as Unicode defines it.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -81,6 +87,10 @@ class ByteMerges:
         owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, coded), np.int64, len(coded)))
         symbols = self._first[np.frombuffer(b"".join(coded), np.uint8)]
         counts = np.zeros(len(words), np.int64)
+        long = (np.bincount(owner, minlength=len(words)) >= LONG_WORD)[owner]
+        if long.any():
+            counts += np.bincount(self._merged_by_turns(symbols[long], owner[long]), minlength=len(words))
+            symbols, owner = symbols[~long], owner[~long]
         while len(symbols):
             keys = (symbols[:-1] << 32 | symbols[1:]).astype(np.uint64)
             ranks = np.full(len(symbols), _NONE, np.int32)
@@ -106,6 +116,48 @@ class ByteMerges:
             symbols, owner = symbols[keep], owner[keep]
         return counts
 
+    def _merged_by_turns(self, symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Merge the lowest rank of all words, wherever it stands, until none is left; the owners of the remaining symbols."""
+        n = len(symbols)
+        symbols, owner = np.append(symbols, 0), np.append(owner, -1)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        ranks, places, turns = np.full(n + 1, _NONE, np.int32), {}, []
+
+        def rank(at: np.ndarray) -> None:
+            """Rank the pairs that start at these places and queue them."""
+            following = after[at]
+            found = self._ranks.find((symbols[at] << 32 | symbols[following]).astype(np.uint64))
+            ranks[at] = np.where((found >= 0) & (owner[at] == owner[following]), found, _NONE)
+            at = at[ranks[at] != _NONE]
+            at = at[np.argsort(ranks[at], kind="stable")]
+            if len(at):
+                for group in np.split(at, np.flatnonzero(np.diff(ranks[at])) + 1):
+                    turn = int(ranks[group[0]])
+                    if turn not in places:
+                        places[turn] = []
+                        heapq.heappush(turns, turn)
+                    places[turn].append(group)
+
+        rank(np.arange(n))
+        alive = np.ones(n, bool)
+        while turns:
+            turn = heapq.heappop(turns)
+            at = np.unique(np.concatenate(places.pop(turn)))
+            at = at[ranks[at] == turn]  # others have merged since, or have a new neighbour
+            if not len(at):
+                continue
+            # Overlapping pairs: every other one merges, from the left.
+            i = np.arange(len(at))
+            start = np.maximum.accumulate(np.where(np.r_[True, at[1:] != after[at[:-1]]], i, 0))
+            at = at[(i - start) % 2 == 0]
+            gone = after[at]
+            symbols[at], ranks[gone], alive[gone] = self._merged[turn], _NONE, False
+            after[at] = after[gone]
+            before[after[at]] = at
+            left = before[at]
+            rank(np.unique(np.r_[left[left >= 0], at]))
+        return owner[:n][alive]
+
 
 def _counted(merges, limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from onboardlens.llm.repeated_passages import without_repeated_passages
 from onboardlens.llm.segment_sampling import PieceTable, decoded_segmentations, sample_texts, sampled_segmentations
 from onboardlens.llm.suffix_array import suffix_array
 from onboardlens.llm.text_arrays import mix
-from onboardlens.llm.token_counts import token_counts
+from onboardlens.llm.token_counts import ByteMerges, token_counts
 from onboardlens.llm.toxicity import learn_toxicity, toxicity_scores
 
 SCHEMA = "doc_id long, text string, node string, score double"  # the last two clash with names used inside
@@ -109,6 +109,17 @@ def test_token_counts_match_the_library(spark, odd_texts):
                    for i, t in enumerate(texts)}
 
 
+def test_long_words_merge_like_short_ones(monkeypatch):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, merges, rng = Tokenizer.from_file(file), ByteMerges(file), random.Random(4)
+    words = ["a" * 50_001, "é" * 700, "=" * 600]
+    words += ["".join(rng.choice("thequickbrownfoxaaaeee") for _ in range(rng.randint(1, 900))) for _ in range(60)]
+    expected = [len(tokenizer.encode(w, add_special_tokens=False).ids) for w in words]
+    for long_word in (1, 512, 1 << 30):
+        monkeypatch.setattr("onboardlens.llm.token_counts.LONG_WORD", long_word)
+        assert merges.count(words).tolist() == expected
+
+
 def test_languages_and_mixed_spans(spark):
     rng = random.Random(2)
     own = {"aa": "tion the ing wor ble".split(), "bb": "ñor qué ció mente llo".split(), "ru": "про ста вет мир нов".split()}
