@@ -9,7 +9,7 @@ from onboardlens import jobs
 from tests.conftest import data_dir, rows_equal
 
 TABLES = ("app_users", "kyc_checks", "card_activations", "account_transactions", "funnel_events",
-          "funnel_steps", "csv_drop_lines")
+          "funnel_steps", "csv_drop_lines", "experiment_assignments")
 SKIP = {"activation_propensity", "export_raw_csv", "ingest_csv_drops", "approx_amount_quartiles",
         "warehouse_preview"}
 NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
