@@ -179,11 +179,13 @@ def user_spending_segments(dim_users: DataFrame, segments: int = 5, seed: int =
 
     spark = dim_users.sparkSession
     checkpoint_root(spark)
-    spend = F.coalesce(clean_amount("total_amount_eur"), F.lit(0.0))
+    # Rounding takes away the last bits of a sum, which depend on the order of its rows.
+    spend = F.coalesce(F.round(clean_amount("total_amount_eur"), 6), F.lit(0.0))
     users = dim_users.where(F.col("has_topup")).select(
         "user_id", "total_transactions", "total_amount_eur", F.log1p(F.coalesce("total_transactions", F.lit(0)).cast("double")).alias("active"),
         F.log1p(F.greatest(spend, F.lit(0.0))).alias("spent"), spend.alias("spend"))
-    points = users.groupBy("active", "spent").agg(F.count(F.lit(1)).cast("double").alias("weight"), F.sum("spend").alias("spend")).checkpoint()
+    points = users.groupBy("active", "spent").agg(F.count(F.lit(1)).cast("double").alias("weight"), F.sum("spend").alias("spend")) \
+        .orderBy("active", "spent").checkpoint()  # the first centres are sampled in this order
     size = points.agg(F.count(F.lit(1)).alias("points"), *(
         f.alias(n) for c in ("active", "spent") for n, f in (
             (f"{c}_mean", F.sum(F.col(c) * F.col("weight")) / F.sum("weight")),
