@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onboardlens.functions.columns import clean_amount, date_of, micros_between, money_sum, month_of, safe_ratio
@@ -41,14 +41,19 @@ def growth_metrics_by_period(users: DataFrame, tx: DataFrame, events: DataFrame)
         amount = money_sum("amount_eur") if "amount_eur" in df.columns else F.lit(None).cast("double")
         days = (df.where(F.col(ts).isNotNull()).groupBy("user_id", date_of(ts).alias("day"))
                 .agg(F.count(F.lit(1)).alias("n"), amount.alias("amount")))
-        periods = F.inline(F.array(*[F.struct(F.lit(g).alias("grain"), _period(F.col("day"), g).alias("period_start"))
-                                     for g in GRAINS]))
-        per_user = (days.select("user_id", "n", "amount", periods).groupBy("grain", "period_start", "user_id")
-                    .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")))
+        # A user counts on the first of their days in each period, so no row is needed for each user and period.
+        before = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
+        opens = {g: before.isNull() | (_period(before, g) != _period(F.col("day"), g)) for g in GRAINS}
+        per_day = (days.select("day", "n", "amount", *[c.alias(f"opens_{g}") for g, c in opens.items()]).groupBy("day")
+                   .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"),
+                        *[F.count_if(f"opens_{g}").alias(f"users_{g}") for g in GRAINS]))
+        periods = F.inline(F.array(*[F.struct(F.lit(g).alias("grain"), _period(F.col("day"), g).alias("period_start"),
+                                              F.col(f"users_{g}").alias("users")) for g in GRAINS]))
         measures = {rows: F.sum("n"), "amount": F.sum("amount")}
         if distinct_users:
-            measures[distinct_users] = F.count(F.lit(1))
-        return per_user.groupBy("grain", "period_start").agg(*[c.alias(n) for n, c in measures.items()])
+            measures[distinct_users] = F.sum("users")
+        return (per_day.select("n", "amount", periods).groupBy("grain", "period_start")
+                .agg(*[c.alias(n) for n, c in measures.items()]))
 
     counts = {"dim_users_users_count": "long", "fct_transactions_transactions_count": "long", "active_users": "long",
               "fct_funnel_steps_count": "long", "fct_funnel_users_in_step": "long"}

@@ -42,3 +42,9 @@ def test_hot_users_collapse_before_joins(spark):
     # The distinct (user, month) aggregation runs before the join to users.
     assert plan.index("SortMergeJoin" if "SortMergeJoin" in plan else "BroadcastHashJoin") < \
         plan.rindex("HashAggregate")
+
+
+def test_periods_add_no_rows_per_user(spark):
+    plan = plan_text(jobs.growth_metrics_by_period(spark, data_dir("sf0.001")))
+    # Users are told apart by day only; weeks, months and years follow from the days.
+    assert not re.search(r"keys=\[grain#\d+, period_start#\d+, user_id", plan)
