@@ -46,13 +46,13 @@ def transaction_type_share_by_tenure(fct_tx: DataFrame, users: DataFrame,
     'new' means less than ``new_days`` × 24 hours after the user's sign-up
     (earlier times included).  Rows without time, type or a user with a
     sign-up time are left out.  Each transaction needs its own user's sign-up
-    time, so the join cannot be pre-aggregated; adaptive execution splits a user
-    with very many rows.
+    time, so the join cannot be pre-aggregated.  Users are looked up in a hash
+    table, so the transactions are not sorted, however many one user has.
     """
     tx = fct_tx.where(F.col("transaction_time").isNotNull() & F.col("transaction_type").isNotNull()) \
         .select("user_id", "transaction_time", "transaction_type")
     signed = users.where(F.col("signup_at").isNotNull()).select("user_id", "signup_at")
-    joined = tx.join(signed, "user_id")
+    joined = tx.join(signed.hint("shuffle_hash"), "user_id")
     tenure = F.when(hours_between("signup_at", "transaction_time") < F.lit(new_days * 24.0),
                     F.lit("new")).otherwise(F.lit("mature"))
     agg = joined.groupBy(tenure.alias("tenure"), "transaction_type") \

@@ -48,3 +48,12 @@ def test_periods_add_no_rows_per_user(spark):
     plan = plan_text(jobs.growth_metrics_by_period(spark, data_dir("sf0.001")))
     # Users are told apart by day only; weeks, months and years follow from the days.
     assert not re.search(r"keys=\[grain#\d+, period_start#\d+, user_id", plan)
+
+
+def test_transactions_are_not_sorted_for_their_tenure(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(jobs.transaction_type_share_by_tenure(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
