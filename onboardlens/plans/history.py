@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onboardlens.functions.columns import equals_flag, money_total
@@ -28,9 +28,10 @@ def user_snapshots(users: DataFrame, kyc: DataFrame, cards: DataFrame, tx: DataF
     only, without completion or status.  Users without known rows of a source
     have NULL in its columns.  User ids are taken to be unique.
 
-    Each source row joins the summary of the one snapshot that first knows it;
-    running aggregates over a user's snapshots add up what came before.  So the
-    sources are read once, however many dates there are.
+    Each source row joins the summary of the one snapshot that first knows it.
+    A user's summaries, a few for each date at most, are gathered in one row,
+    and each snapshot adds up those that came before.  So the sources are read
+    once, and users are repeated for each date only on the way out.
     """
     dates = sorted(dates)
 
@@ -51,22 +52,25 @@ def user_snapshots(users: DataFrame, kyc: DataFrame, cards: DataFrame, tx: DataF
             F.lit(True).alias("has_card"), F.max(latest_key(F.col("card_type"), F.col("card_activated_at"))).alias("card")),
         tx.groupBy("user_id", known_from("transaction_time").alias("snapshot_date")).agg(
             F.count(F.lit(1)).alias("transactions"), money_total("amount_eur").alias("amount")),
-        users.select("user_id", F.explode(F.filter(
-            F.array(*[F.lit(d) for d in dates]), lambda d: F.col("signup_at") < d.cast("timestamp_ntz"))).alias("snapshot_date"),
-            F.lit(True).alias("signed_up")),
     ]
-    changes = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-               .where(F.col("snapshot_date").isNotNull()).groupBy("user_id", "snapshot_date")
-               .agg(*[F.max(c).alias(c) for c in ("signed_up", "has_kyc", "status", "has_card", "card")],
-                    F.min("completed").alias("completed"), F.sum("transactions").alias("transactions"),
-                    F.sum("amount").alias("amount")))
-    so_far = Window.partitionBy("user_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
-    status = F.max("status").over(so_far)["v"]
-    transactions = F.sum("transactions").over(so_far)
-    return changes.select(
-        "snapshot_date", "user_id", F.min("completed").over(so_far).alias("first_kyc_completed_at"),
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).where(F.col("snapshot_date").isNotNull())
+    change = F.struct("snapshot_date", *[c for c in changes.columns if c not in ("user_id", "snapshot_date")])
+    gathered = (changes.select("user_id", change.alias("change"))
+                .unionByName(users.select("user_id", "signup_at"), allowMissingColumns=True).groupBy("user_id")
+                .agg(F.min("signup_at").alias("signup_at"), F.sort_array(F.collect_list("change")).alias("changes")))
+    snapshots = gathered.select("user_id", "changes", F.explode(F.filter(
+        F.array(*[F.lit(d) for d in dates]), lambda d: F.col("signup_at") < d.cast("timestamp_ntz"))).alias("snapshot_date"))
+    known = snapshots.select("snapshot_date", "user_id", F.filter(
+        "changes", lambda c: c["snapshot_date"] <= F.col("snapshot_date")).alias("known"))
+
+    def total(name: str) -> Column:
+        values = F.filter(F.col("known")[name], lambda v: v.isNotNull())
+        return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0).cast(changes.schema[name].dataType), lambda a, v: a + v))
+
+    status, transactions = F.array_max(F.col("known")["status"])["v"], total("transactions")
+    return known.select(
+        "snapshot_date", "user_id", F.array_min(F.col("known")["completed"]).alias("first_kyc_completed_at"),
         status.alias("kyc_status"),
-        F.when(F.max("has_kyc").over(so_far), equals_flag(status, "APPROVED")).alias("has_kyc_approved"),
-        F.max("card").over(so_far)["v"].alias("card_type"), F.max("has_card").over(so_far).alias("has_card_activated"),
-        transactions.alias("total_transactions"), F.sum("amount").over(so_far).alias("total_amount_eur"),
-        (transactions > 0).alias("has_topup"), "signed_up").where("signed_up").drop("signed_up")
+        F.when(F.array_max(F.col("known")["has_kyc"]), equals_flag(status, "APPROVED")).alias("has_kyc_approved"),
+        F.array_max(F.col("known")["card"])["v"].alias("card_type"), F.array_max(F.col("known")["has_card"]).alias("has_card_activated"),
+        transactions.alias("total_transactions"), total("amount").alias("total_amount_eur"), (transactions > 0).alias("has_topup"))

@@ -85,3 +85,10 @@ def test_snapshots_know_only_earlier_rows(spark):
         (days[0], 1, None, None, False, None, None, 1, 1.0, True),
         (days[1], 1, T(2024, 2, 1), "APPROVED", True, None, True, 2, 1.0, True),
         (days[1], 2, None, None, None, None, None, None, None, None)])
+
+
+def test_users_are_repeated_for_each_snapshot_only_at_the_end(spark):
+    raw = [table(spark, name, []) for name in ("app_users", "kyc_checks", "card_activations", "account_transactions")]
+    plan = history.user_snapshots(*raw, history.month_starts(dt.date(2024, 1, 1), dt.date(2024, 6, 1)))
+    plan = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan and plan.index("Generate") < plan.index("Aggregate")  # plans list the last step first
