@@ -77,23 +77,19 @@ def csv_lines(df: DataFrame, table_name: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     """Replace ``path`` with headered CSV files, each starting with the header.
 
-    Lines are spread over ``files`` output files by a hash of the line and its
-    row id, so repeated lines do not pile up in one file.  Each file lies in
-    its own ``file=<n>`` folder; read the table back with
-    ``recursiveFileLookup`` and ``header`` set.
+    Rows are written where they are, one file for each partition with rows, or
+    are dealt to ``files`` partitions first.  The header goes before the first
+    line of a partition, so nothing is sorted, and one more file has the header
+    alone, so that a table without rows has it too.  Read the table back with
+    ``header`` set.
     """
-    spark = df.sparkSession
-    files = files or max(1, df.rdd.getNumPartitions())
+    if files:
+        df = df.repartition(files)
     header = ",".join(df.columns)
-    data = df.select(F.pmod(F.xxhash64(csv_line(df), F.monotonically_increasing_id()),
-                            F.lit(files)).alias("file"),
-                     F.lit(1).alias("_order"), csv_line(df).alias("value"))
-    heads = spark.range(files).select(F.col("id").cast("int").alias("file"),
-                                      F.lit(0).alias("_order"), F.lit(header).alias("value"))
-    (heads.unionByName(data.withColumn("file", F.col("file").cast("int")))
-     .repartition(files, "file").sortWithinPartitions("file", "_order")
-     .drop("_order").write.mode("overwrite").partitionBy("file")
-     .option("lineSep", "\n").text(path))
+    opens = F.monotonically_increasing_id() % F.lit(1 << 33) == 0  # ids count from a multiple of 2**33 in each partition
+    lines = df.select(F.concat(F.when(opens, F.lit(f"{header}\n")).otherwise(F.lit("")), csv_line(df)).alias("value"))
+    (df.sparkSession.range(0, 1, 1, 1).select(F.lit(header).alias("value")).union(lines)
+     .write.mode("overwrite").option("lineSep", "\n").option("maxRecordsPerFile", 0).text(path))
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:

@@ -32,3 +32,17 @@ def test_field_format(spark):
     got = [r.line for r in csv_export.csv_lines(df, "t").collect()]
     assert got == ["d,s,i", '10000000000.0,"a,b",1', '0.000015,"q""x",2', ",,",
                    '-2500000000000000000000.0,"x\ny",5', "0.1, plain ,6"]
+
+
+@pytest.mark.parametrize("rows", [0, 50])
+def test_rows_are_written_where_they_are(spark, tmp_path, rows):
+    out = str(tmp_path / "t")
+    df = spark.range(0, rows, 1, 4).where("id % 50 < 30").select("id", F.lit("a,b").alias("s"))
+    spark.sparkContext.setJobGroup(out, "export")
+    csv_export.write_csv(df, out)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(out)] == [1]
+    files = [f.read_text().splitlines() for f in tmp_path.glob("t/part-*")]
+    assert files and all(f[0] == "id,s" and "id,s" not in f[1:] for f in files)
+    assert sorted(line for f in files for line in f[1:]) == sorted(f'{i},"a,b"' for i in range(min(rows, 30)))
