@@ -31,7 +31,9 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Log-probability of each byte of a character that no piece covers.
 BYTE_SCORE = -12.0
 #: Characters of words whose lattices a Python process remembers, at about 260 bytes each.
-KEPT_PLACES = 1 << 20
+KEPT_PLACES = 1 << 19
+#: Bytes of text whose segmentations are drawn together, which takes several hundred bytes of memory for each.
+TOGETHER = 1 << 18
 
 
 class PieceTable:
@@ -288,7 +290,7 @@ def _sampled(pieces, k: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, _, _ in slices(batch, "text"):
+            for rows, _, _ in slices(batch, "text", size=TOGETHER):
                 full = [i for i, t in enumerate(rows.column("text").to_pylist()) if t]
                 rows = rows.take(pa.array(full, pa.int64()))
                 if not full:

@@ -4,13 +4,14 @@ import hashlib
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from onboardlens.llm import repeated_passages
+from onboardlens.llm import repeated_passages, segment_sampling
 from onboardlens.llm.language_id import best_path, identify_languages, learn_languages
 from onboardlens.llm.near_duplicates import near_duplicate_classes
 from onboardlens.llm.repeated_passages import without_repeated_passages
@@ -231,3 +232,11 @@ def test_suffix_arrays_stay_bounded_for_a_common_line(spark, monkeypatch):
     for part_bytes in (300, 4000, 1 << 16):
         got = repeated_passages.without_repeated_passages(documents, part_bytes=part_bytes).collect()
         assert {r.doc_id: r.kept.decode() for r in got} == kept
+
+
+def test_segmentations_are_drawn_for_a_bounded_amount_of_text(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(segment_sampling, "sample_texts", lambda texts, *rest: sizes.append(sum(map(len, texts))) or [])
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(100), "text": ["some words " * 1000] * 100, "seed": range(100)})
+    list(segment_sampling._sampled(SimpleNamespace(value=None), 2)(iter([rows])))
+    assert sum(sizes) == 1_100_000 and max(sizes) <= segment_sampling.TOGETHER <= 1 << 18
