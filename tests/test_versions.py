@@ -83,3 +83,15 @@ def test_files_that_do_not_fit_fail(spark, tmp_path, text, message):
     (tmp_path / "users.csv").write_text(text)
     with pytest.raises(Exception, match=message):
         read_raw_csv(spark, str(tmp_path), ["app_users"])["app_users"].collect()
+
+
+def test_equal_rows_are_compared_without_being_shuffled(spark):
+    def side(rows):
+        return spark.createDataFrame(rows, "a string, b string, x double").repartition(3)
+
+    rows = [(str(i), None, float("nan")) for i in range(300)] * 2 + [(None, "p", 1.0)]
+    assert tuple(compare_rows(side(rows), side(rows)).first()) == (601, 601, 601, 0, 0)
+    # A value that moves to the next column and a lost repeat both show.
+    assert tuple(compare_rows(side(rows), side([*rows[1:-1], ("p", None, 1.0)])).first()) == (601, 600, 599, 2, 1)
+    plan = compare_rows(side(rows), side(rows))._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and plan.index("LeftSemi") > plan.index("keys=[row#")
