@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,6 +18,7 @@ from onboardlens.llm.near_duplicates import near_duplicate_classes
 from onboardlens.llm.repeated_passages import without_repeated_passages
 from onboardlens.llm.segment_sampling import PieceTable, decoded_segmentations, sample_texts, sampled_segmentations
 from onboardlens.llm.suffix_array import suffix_array
+from onboardlens.llm.tables import stored
 from onboardlens.llm.text_arrays import mix
 from onboardlens.llm.token_counts import ByteMerges, token_counts
 from onboardlens.llm.toxicity import learn_toxicity, toxicity_scores
@@ -240,3 +242,16 @@ def test_segmentations_are_drawn_for_a_bounded_amount_of_text(monkeypatch):
     rows = pa.RecordBatch.from_pydict({"doc_id": range(100), "text": ["some words " * 1000] * 100, "seed": range(100)})
     list(segment_sampling._sampled(SimpleNamespace(value=None), 2)(iter([rows])))
     assert sum(sizes) == 1_100_000 and max(sizes) <= segment_sampling.TOGETHER <= 1 << 18
+
+
+
+def test_shuffled_rows_go_once_a_table_is_stored(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+        return {f for f in files if f.endswith(".data") and "shuffle_" in f}
+    before = shuffled()
+    table = stored(spark.range(1000).repartition("id"), "shuffled")
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before and table.count() == 1000
