@@ -16,9 +16,12 @@ threshold.  The join is a prefix-filter join:
 4. Only pairs that may still link are verified, each one once, on whole sets.
 
 Documents with equal sets act as one node.  Within a large group of near
-copies not every pair is formed: members are first compared with a few pivots,
-one for each shingle, and afterwards only documents that are still in different
-components are compared.  No link between two components can be missed this way.
+copies not every pair is formed.  Each shingle leads its documents to one of a
+few pivots, and a document is verified against two of those it may link to: the
+one that looks nearest and the one that most others may link to.  Afterwards
+only documents that are still in different components are compared, and filter
+3 applies before a pair is formed.  No link between two components can be
+missed this way.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ COUNTER_BITS, PIECE = 18, 1 << 12
 COUNTERS = 1 << COUNTER_BITS
 #: Members of a large group of near copies are first compared with about this many of them.
 PIVOTS = 16
+#: Hash ranges for each shingle, at least.  With few of them, unshared shingles often meet in one and go unseen.
+RANGES = 2
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[0x20, *range(0x09, 0x0E)]] = True
@@ -88,7 +93,7 @@ def _summaries(words: int):
                 sizes = np.array([len(s) for s in sets])
                 every = np.concatenate(sets)
                 counts += np.bincount((every & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-                bits = np.exp2(np.ceil(np.log2(np.maximum(sizes, 64)))).astype(np.int64)  # about one for each shingle
+                bits = np.exp2(np.ceil(np.log2(np.maximum(sizes * RANGES, 64)))).astype(np.int64)
                 ends = np.cumsum(bits)
                 cells = np.repeat(ends - bits, sizes) + (every & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
                 parities = np.packbits(np.bincount(cells, minlength=ends[-1]) & 1, bitorder="little").view(np.int64)
@@ -213,12 +218,29 @@ def _overlaps(words: int, percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that link: first by the suffix filter, then by their whole sets."""
+def _may_reach(percent: int, n: Column, m: Column, unlike: Column) -> Column:
+    """Suffix filter for sets of n and m shingles, of which ``unlike`` at least are not shared."""
+    return (n + m - unlike) * (100 + percent) >= (n + m) * 2 * percent
+
+
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that pass the suffix filter, and how many shingles at least they do not share."""
     sizes = nodes.select("node", "n", "parities")
-    both = pairs.join(sizes.toDF("a", "n", "own"), "a").join(sizes.toDF("b", "m", "others"), "b")
-    most = F.col("n") + F.col("m") - _unlike("own", "others")  # twice the overlap that is still possible
-    likely = stored(both.where(most * (100 + percent) >= (F.col("n") + F.col("m")) * 2 * percent).select("a", "b"), "likely-links")
+    return (pairs.join(sizes.toDF("a", "n", "own"), "a").join(sizes.toDF("b", "m", "others"), "b")
+            .withColumn("unlike", _unlike("own", "others"))
+            .where(_may_reach(percent, F.col("n"), F.col("m"), F.col("unlike"))).select("a", "b", "unlike"))
+
+
+def _with_two_pivots(likely: DataFrame) -> DataFrame:
+    """Of likely pairs (pivot a, node b), those of each node with its nearest pivot and with its most common one."""
+    common = likely.groupBy("a").agg(F.count("*").alias("nodes"))
+    return (likely.join(common, "a").groupBy("b")
+            .agg(F.array(F.min(F.struct("unlike", "a"))["a"], F.max(F.struct("nodes", "a"))["a"]).alias("pivots"))
+            .select(F.explode("pivots").alias("a"), "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _verified(likely: DataFrame, nodes: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets link."""
     wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
     texts = documents.join(wanted, "doc_id").groupBy("node").agg(F.first("text").alias("text"))
     return stored(likely.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b")
@@ -254,6 +276,7 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, percent: int =
     pairs = (shared.where(_may_link(percent, F.col("n"), F.col("at"), F.col("pivot_n"), F.col("pivot_at"),
                                     before=F.least("at", "pivot_at")))
              .where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
+    pairs = stored(_with_two_pivots(stored(_likely(pairs, nodes, percent), "near-pivots")), "likely-links")
     near = _verified(pairs, nodes, documents, words, percent)
 
     member = connected_components(near)
@@ -261,13 +284,16 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, percent: int =
               .select("token", "node", "at", "n", "part"))
     apart = (placed.groupBy("token").agg(F.min("part").alias("main"), F.max("part").alias("last"))
              .where("main != last").select("token", "main"))
-    placed = placed.join(apart, "token")
+    # Many rows take part here, so they carry the parities of wider ranges only.
+    outlines = nodes.select("node", _folded("parities", F.greatest(F.lit(1), (F.size("parities") / RANGES).cast("int"))).alias("outline"))
+    placed = placed.join(apart, "token").join(outlines, "node")
     left, right = placed.where("part != main").alias("x"), placed.alias("y")
     rest = (left.join(right, F.expr("x.token = y.token and x.part != y.part")
-                      & _may_link(percent, F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")))
+                      & _may_link(percent, F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))
+                      & _may_reach(percent, F.col("x.n"), F.col("y.n"), _unlike("x.outline", "y.outline")))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
-    links = near.union(_verified(rest, nodes, documents, words, percent))
+    links = near.union(_verified(stored(_likely(rest, nodes, percent).drop("unlike"), "likely-links"), nodes, documents, words, percent))
 
     classes = connected_components(links)
     linked = nodes.select("node", "doc_id").join(classes, "node", "left").withColumn(

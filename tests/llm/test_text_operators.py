@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from onboardlens.llm import repeated_passages, segment_sampling
+from onboardlens.llm import near_duplicates, repeated_passages, segment_sampling
 from onboardlens.llm.language_id import best_path, identify_languages, learn_languages
 from onboardlens.llm.near_duplicates import near_duplicate_classes
 from onboardlens.llm.repeated_passages import without_repeated_passages
@@ -244,6 +244,25 @@ def test_segmentations_are_drawn_for_a_bounded_amount_of_text(monkeypatch):
     assert sum(sizes) == 1_100_000 and max(sizes) <= segment_sampling.TOGETHER <= 1 << 18
 
 
+def test_pairs_grow_with_the_members_of_a_group(spark, monkeypatch):
+    rng, sizes = random.Random(5), {}
+    base = [f"{rng.choice(WORDS)}{i}" for i in range(200)]
+    texts = []
+    for _ in range(300):
+        near = base[:]
+        for at in rng.sample(range(200), 1):
+            near[at] = f"{rng.choice(WORDS)}{rng.random()}"
+        texts.append(" ".join(near))
+
+    def counted(rows, name):
+        table = stored(rows, name)
+        sizes[name] = sizes.get(name, 0) + table.count()
+        return table
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    classes = near_duplicate_classes(spark.createDataFrame(_rows(texts), SCHEMA)).collect()
+    assert {r.component_id for r in classes} == {0} and sizes["likely-links"] <= 2 * len(texts)
+
+
 
 def test_shuffled_rows_go_once_a_table_is_stored(spark):
     def shuffled():
