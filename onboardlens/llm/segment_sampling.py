@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,9 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Log-probability of each byte of a character that no piece covers.
 BYTE_SCORE = -12.0
 #: Characters of words whose lattices a Python process remembers, at about 260 bytes each.
-KEPT_PLACES = 1 << 19
+KEPT_PLACES = 1 << 17
+#: Cells of the table that tells which words a process has met before.
+MET_CELLS = 1 << 22
 #: Bytes of text whose segmentations are drawn together, which takes several hundred bytes of memory for each.
 TOGETHER = 1 << 18
 
@@ -50,9 +52,12 @@ class PieceTable:
         if self.first_byte == model.unk_id() or any(re.search(f"[^{SPACE}]{SPACE}", t) for t in texts):
             raise ValueError(f"{path}: needs byte fallback and pieces that stay within words")
         self.longest = max(map(len, texts))
-        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-        ends = np.cumsum([len(t) for t in texts])
-        self.table = HashTable(SpanHashes(points).of(np.r_[0, ends[:-1]], ends), np.array(plain, np.int32))
+        # Starts of pieces that are no piece themselves have a number past the last piece, so that a search knows when to end.
+        begun = {t[:k] for t in texts for k in range(1, len(t))}.difference(texts)
+        points = np.frombuffer("".join(chain(texts, begun)).encode("utf-32-le"), np.uint32)
+        ends = np.cumsum([*map(len, texts), *map(len, begun)])
+        self.table = HashTable(SpanHashes(points).of(np.r_[0, ends[:-1]], ends),
+                               np.r_[plain, np.full(len(begun), self.size)].astype(np.int32))
         scores = -np.log(np.arange(2, len(plain) + 2))
         self.scores = np.full(len(every) + 1, -np.inf)  # the last is that of no piece, -1
         self.scores[plain] = scores - np.log(np.exp(scores).sum())
@@ -93,48 +98,51 @@ class Lattices:
         steps = np.searchsorted(self.left[order], np.arange(1, max(self.left.max(initial=0), pieces.longest) + 2))
         hashes = SpanHashes(self.points)
         ids = np.full((len(order), pieces.longest), -1, np.int32)
+        rows = np.arange(len(order))
         for k in range(pieces.longest):
-            at = order[steps[k]:]
-            ids[steps[k]:, k] = pieces.table.find(hashes.of(at, at + k + 1))
-        self.ids, self.odds, self.sums = ids, np.zeros(ids.shape), np.empty(ids.shape, np.float32)
-        # Mass of all ways to finish the word from each place, from the last place backwards.
-        mass = np.zeros(len(order) + pieces.longest + 1)
-        for r, (a, b) in enumerate(zip(steps[:-1], steps[1:]), 1):
+            rows = rows[np.searchsorted(rows, steps[k]):]
+            at = order[rows]
+            found = pieces.table.find(hashes.of(at, at + k + 1))
+            ids[rows, k] = np.where(found < pieces.size, found, -1)
+            rows = rows[found >= 0]
+        exists = ids >= 0
+        exists[:, 0] = True
+        row, k = np.nonzero(exists)
+        counts = np.bincount(row, minlength=len(order))
+        first = np.r_[0, np.cumsum(counts)]
+        at, found = order[row], ids[row, k]
+        score = np.where(found < 0, BYTE_SCORE * self.bytes[at], pieces.scores[found])
+        # Mass of all ways to finish the word from each place, from the last place backwards; the extra one is that of its end.
+        mass = np.zeros(len(order) + 1)
+        follows = np.where(k + 1 == self.left[at], len(order), at + k + 1)
+        for a, b in zip(steps[:-1], steps[1:]):
             if a == b:
                 continue
-            at, width = order[a:b], min(r, pieces.longest)
-            after = mass[at[:, None] + np.arange(1, width + 1)]
-            if r <= width:
-                after[:, r - 1] = 0
-            score = pieces.scores[ids[a:b, :width]]
-            score[:, 0] = np.where(ids[a:b, 0] < 0, BYTE_SCORE * self.bytes[at], score[:, 0])
-            score += after
-            top = score.max(axis=1)
-            score = np.exp(score - top[:, None])
-            total = score.sum(axis=1)
-            mass[at] = top + np.log(total)
-            score /= total[:, None]
-            self.odds[a:b, :width] = score
-            for k in range(1, width):
-                score[:, k] += score[:, k - 1]
-            self.sums[a:b, :width] = score
-            self.sums[a:b, width:] = score[:, -1:]
-        row = np.empty_like(order)
-        row[order] = np.arange(len(order))
-        self.ids, self.odds, self.sums = self.ids[row], self.odds[row], self.sums[row]
+            own, opens = slice(first[a], first[b]), first[a:b] - first[a]
+            ways = score[own] + mass[follows[own]]
+            top = np.maximum.reduceat(ways, opens)
+            ways = np.exp(ways - np.repeat(top, counts[a:b]))
+            total = np.add.reduceat(ways, opens)
+            mass[order[a:b]] = top + np.log(total)
+            score[own] = ways / np.repeat(total, counts[a:b])
+        self.odds = np.zeros(ids.shape)
+        self.odds[at, k] = score
+        self.sums = np.cumsum(self.odds, axis=1).astype(np.float32)
+        self.ids = np.empty_like(ids)
+        self.ids[order] = ids
 
 
 class KnownWords:
     """The lattices of the words that a process has met.
 
-    Words that come early are the common ones: the lattices of the first
-    ``KEPT_PLACES`` places stay, those of later words last for one slice.
+    Words that are met again soon are the common ones: their lattices stay, up
+    to ``KEPT_PLACES`` places, and those of other words last for one slice.
     """
 
     _FIELDS = ("points", "left", "bytes", "ids", "odds", "sums")
 
     def __init__(self, pieces: PieceTable):
-        self._pieces, self._starts, self._kept = pieces, {}, 0
+        self._pieces, self._starts, self._kept, self._met = pieces, {}, 0, np.zeros(MET_CELLS, bool)
         self._add(Lattices([], pieces))
 
     def _add(self, lattices: Lattices) -> None:
@@ -150,15 +158,22 @@ class KnownWords:
 
     def places(self, words: list[str]) -> np.ndarray:
         """The first place of each of these distinct words."""
-        places = np.fromiter((self._starts.get(w, -1) for w in words), np.int64, len(words))
+        places = np.fromiter(map(self._starts.get, words, repeat(-1)), np.int64, len(words))
         at = np.flatnonzero(places < 0)
+        cells = np.fromiter((hash(words[i]) for i in at), np.int64, len(at)) % MET_CELLS
+        again = self._met[cells]
+        self._met[cells] = True
+        # Words met again come first, as what follows them is written over by the next slice.
+        at = np.r_[at[again], at[~again]]
         fresh = [words[i] for i in at]
         lattices = Lattices(fresh, self._pieces)
         self._add(lattices)
         places[at] = lattices.starts + self._kept
-        if self._kept + len(lattices.left) <= KEPT_PLACES:
-            self._starts.update(zip(fresh, places[at].tolist()))
-            self._kept += len(lattices.left)
+        stay = np.count_nonzero(again)
+        end = int(np.r_[lattices.starts, len(lattices.left)][stay])
+        if self._kept + end <= KEPT_PLACES:
+            self._starts.update(zip(fresh[:stay], places[at[:stay]].tolist()))
+            self._kept += end
         return places
 
 
@@ -194,7 +209,11 @@ class _Sample:
             shut = np.flatnonzero(barred)
             sums[shut] = np.cumsum(np.where(barred[shut, None] >> np.arange(longest) & 1, 0, lattices.odds[place[shut]]), axis=1)
             draw = _uniform(seeds[text[word]], (word - first[text[word]]) * 64 + step % 64 + (step // 64 << 40)) * sums[:, -1]
-            size = np.minimum((sums <= draw[:, None]).sum(axis=1), longest - 1)
+            # The highest number of the sums' own precision that does not exceed the draw compares like it, and faster.
+            near = draw.astype(np.float32)
+            near = np.where(near > draw, np.nextafter(near, np.float32(-1)), near)
+            passed = np.bitwise_count(np.packbits(sums <= near[:, None], axis=1)).sum(axis=1, dtype=np.int64)
+            size = np.minimum(passed, longest - 1)
             parts.append((word, place, size, lattices.odds[place, size], barred))
             go = size + 1 < lattices.left[place]
             word, place, step = word[go], (place + size + 1)[go], step + 1

@@ -263,6 +263,12 @@ def test_pairs_grow_with_the_members_of_a_group(spark, monkeypatch):
     assert {r.component_id for r in classes} == {0} and sizes["likely-links"] <= 2 * len(texts)
 
 
+def test_lattices_of_words_met_once_are_not_kept():
+    known = PieceTable(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).lattices
+    for words, kept in ((["once", "twice"], 0), (["twice", "new"], 5), (["twice"], 5)):
+        places = known.places(words)
+        assert known._kept == kept and [chr(known.points[p]) for p in places] == [w[0] for w in words]
+
 
 def test_shuffled_rows_go_once_a_table_is_stored(spark):
     def shuffled():
