@@ -159,14 +159,19 @@ def _prefixes(words: int, percent: int, ranks):
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows that lie together by token and by node, those whose token has several nodes, each beside the token's first node."""
     names = ["token", "node", "at", "n", "pivot", "pivot_at", "pivot_n"]
-    held = None
+    held = last = None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         rows = [np.asarray(c) for c in batch.columns]
+        token, node = rows[0], rows[1]
+        # Each task that met a set has sent its shingles; they count once.
+        once = np.r_[last != (token[0], node[0]), (token[1:] != token[:-1]) | (node[1:] != node[:-1])]
+        last = token[-1], node[-1]
+        rows = [c[once] for c in rows]
         if held is not None:
             rows = [np.r_[h, c] for h, c in zip(held, rows)]
         token, node = rows[0], rows[1]
-        if not len(token):
-            continue
         opens = np.r_[True, token[1:] != token[:-1]]
         first = np.maximum.accumulate(np.where(opens, np.arange(len(token)), 0))
         follows = node != node[first]

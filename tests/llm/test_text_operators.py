@@ -263,6 +263,16 @@ def test_pairs_grow_with_the_members_of_a_group(spark, monkeypatch):
     assert {r.component_id for r in classes} == {0} and sizes["likely-links"] <= 2 * len(texts)
 
 
+def test_sets_met_by_several_tasks_share_a_shingle_once():
+    rows = [(1, 5), (1, 5), (1, 7), (1, 7), (1, 7), (1, 9), (2, 4), (2, 4), (3, 8), (3, 8), (3, 6)]
+    columns = [pa.array(c, pa.int64()) for c in zip(*((*r, 0, 1) for r in rows))]
+    table = pa.RecordBatch.from_arrays(columns, ["token", "node", "at", "n"])
+    for size in range(1, len(rows) + 1):
+        batches = [table.slice(k, size) for k in range(0, len(rows), size)]
+        got = [r for b in near_duplicates._shared(iter(batches)) for r in zip(*(b.column(c).to_pylist() for c in ("token", "node", "pivot")))]
+        assert sorted(got) == [(1, 5, 5), (1, 7, 5), (1, 9, 5), (3, 6, 8), (3, 8, 8)]
+
+
 def test_lattices_of_words_met_once_are_not_kept():
     known = PieceTable(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).lattices
     for words, kept in ((["once", "twice"], 0), (["twice", "new"], 5), (["twice"], 5)):
