@@ -5,7 +5,8 @@ tokens of one group are linked.  Tokens and bytes form incidence matrices, kept
 as compressed sparse rows; products of their rows give the tokens that overlap,
 and products with the tokens' groups give the links.  No token of either
 tokenizer goes over a blank that follows a letter, so a text is aligned stretch
-by stretch, and each distinct stretch only once.
+by stretch, and each distinct stretch only once.  Each text's links are stored,
+so that counting them over all texts and adding up the counts need no tokens.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ REMEMBERED = 400_000
 TOGETHER = 500
 #: Most pairs of tokens whose counts are sent to all tasks (24 MB); the counts of rarer pairs are joined.
 SENT_PAIRS = 2_000_000
-#: Distinct pairs whose counts a task holds before it passes them on.
-HELD_PAIRS = 1 << 20
+#: Texts whose links are scored together.
+SCORED_TOGETHER = 1000
 
 _STRETCHES = re.compile(r"\s*+\S++(?:[^\S ]\s*+\S++)*+(?:[^\S ]\s*+\Z)?+|\s++")
 #: The second tokenizer writes a blank with this letter, so texts that have it cannot be told from others.
@@ -179,64 +180,50 @@ class TokenPair:
         return np.repeat(np.arange(len(texts)), list(map(len, split))), own[number], known
 
 
-def _pair_counts(both):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+_SUMS = ("n_a", "n_b", "n_groups", "n_links", "n_overlaps")
+_LINKED = "array<struct<pair:long,links:long>>"
+
+
+def _pair_lists(begins: np.ndarray, pairs: np.ndarray, links: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(begins.astype(np.int32), pa.StructArray.from_arrays([pa.array(pairs), pa.array(links)], ["pair", "links"]))
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            pairs, where = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
-            return pairs, np.bincount(where, np.concatenate([n for _, n in held])).astype(np.int64)
 
+def _aligned(both):
+    """Per text its sums, the hash of its groups, and its distinct pairs with their links."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, _, _ in slices(batch, "text"):
                 row, place, known = both.value.look_up(rows.column("text").to_pylist())
-                row, place = np.divmod(np.unique(row << 32 | place), 1 << 32)  # a stretch counts once for each text
-                if len(row):
-                    at, pairs = product(membership(place), Rows(known.begins, known.pairs))
-                    held.append(np.unique(np.unique(row[at] << 32 | pairs) & 0xFFFFFFFF, return_counts=True))
-                if sum(len(p) for p, _ in held) > HELD_PAIRS:
-                    held = [merged()]
-                    if len(held[0][0]) > HELD_PAIRS // 2:
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, held.pop())), ["pair", "texts"])
-        if held:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, merged())), ["pair", "texts"])
+                begins = np.searchsorted(row, np.arange(rows.num_rows + 1))
+                after = np.concatenate([np.zeros((1, len(_SUMS)), np.int64), np.cumsum(known.sums[place], axis=0)])
+                at, own = product(membership(place), Rows(known.begins, np.arange(len(known.pairs))))
+                keys, where = np.unique(row[at] << 32 | known.pairs[own], return_inverse=True)
+                links = np.bincount(where, known.links[own], len(keys)).astype(np.int64)
+                hashes = [hashlib.sha256(";".join(map(known.texts.__getitem__, place[x:y].tolist())).encode()).hexdigest()
+                          if y > x else "" for x, y in zip(begins.tolist(), begins[1:].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), *map(pa.array, (after[begins[1:]] - after[begins[:-1]]).T), pa.array(hashes, pa.string()),
+                     _pair_lists(np.searchsorted(keys >> 32, np.arange(rows.num_rows + 1)), keys & 0xFFFFFFFF, links)],
+                    ["doc_id", *_SUMS, "groups_sha256", "linked"])
     return run
 
 
-_SUMS = ("n_a", "n_b", "n_groups", "n_links", "n_overlaps", "n_best", "count_sum")
-
-
-def _scored(both, sent, complete: bool):
+def _scored(sent, width: int):
+    """Adds up the counts of each text's pairs; ``linked`` keeps the pairs whose counts were not sent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (pairs, counts), highest = sent.value
-        for batch in batches:
-            for rows, _, _ in slices(batch, "text"):
-                row, place, known = both.value.look_up(rows.column("text").to_pylist())
-                used, again = np.unique(place, return_inverse=True)
-                at, own = product(membership(used), Rows(known.begins, np.arange(len(known.pairs))))
-                pair, links = known.pairs[own], known.links[own]
-                found = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
-                hit = pairs[found] == pair if len(pairs) else np.zeros(len(pair), bool)
-                count = np.where(hit, counts[found] if len(pairs) else 0, 0)
-                best = hit & (count == highest[pair // both.value.width])
-                extra = np.zeros((len(used), 2), np.int64)
-                np.add.at(extra, at, np.stack([links * best, links * count], axis=1))
-                sums = np.zeros((rows.num_rows, len(_SUMS)), np.int64)
-                np.add.at(sums, row, np.concatenate([known.sums[place], extra[again]], axis=1))
-                begins = np.searchsorted(row, np.arange(rows.num_rows + 1)).tolist()
-                hashes = [hashlib.sha256(";".join(map(known.texts.__getitem__, place[x:y].tolist())).encode()).hexdigest()
-                          if y > x else "" for x, y in zip(begins, begins[1:])]
-                columns = [rows.column("doc_id"), *map(pa.array, sums.T), pa.array(hashes, pa.string())]
-                if not complete:
-                    # Links of pairs whose counts were not sent, for each text.
-                    left = np.flatnonzero(~hit)
-                    open_at = np.searchsorted(at[left], np.arange(len(used) + 1))
-                    which, link = product(membership(again), Rows(open_at, left))
-                    keys, where = np.unique(row[which] << 32 | pair[link], return_inverse=True)
-                    many = np.bincount(where, links[link], len(keys)).astype(np.int64)
-                    rest = pa.StructArray.from_arrays([pa.array(keys & 0xFFFFFFFF), pa.array(many)], ["pair", "links"])
-                    columns.append(pa.ListArray.from_arrays(np.searchsorted(keys >> 32, np.arange(rows.num_rows + 1)).astype(np.int32), rest))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", *_SUMS, "groups_sha256", "rest"][:len(columns)])
+        for rows in (b.slice(k, SCORED_TOGETHER) for b in batches for k in range(0, b.num_rows, SCORED_TOGETHER)):
+            linked = rows.column("linked")
+            pair, links = (np.asarray(c) for c in linked.flatten().flatten())
+            begins = np.r_[0, np.cumsum(np.asarray(linked.value_lengths()))]
+            found = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
+            hit = pairs[found] == pair if len(pairs) else np.zeros(len(pair), bool)
+            count = np.where(hit, counts[found] if len(pairs) else 0, 0)
+            best = hit & (count == highest[pair // width])
+            sums = [np.diff(np.r_[0, np.cumsum(links * c)][begins]) for c in (best, count)]
+            rest = _pair_lists(np.r_[0, np.cumsum(~hit)][begins], pair[~hit], links[~hit])
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *map(pa.array, sums), rest],
+                                             [*rows.schema.names[:-1], "n_best", "count_sum", "linked"])
     return run
 
 
@@ -262,26 +249,28 @@ def token_alignment(documents: DataFrame, bytes_file: str | None = None, pieces_
     context = documents.sparkSession.sparkContext
     both = context.broadcast(pair)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    counts = stored(documents.select("text").mapInArrow(_pair_counts(both), "pair long, texts long")
-                    .groupBy("pair").agg(F.sum("texts").alias("texts")), "pair-counts")
+    kind = "doc_id long, " + ", ".join(f"{c} long" for c in _SUMS) + ", groups_sha256 string, "
+    aligned = stored(documents.mapInArrow(_aligned(both), kind + f"linked {_LINKED}"), "alignments")
+    counts = stored(aligned.select(F.explode("linked.pair").alias("pair")).groupBy("pair").agg(F.count("*").alias("texts")), "pair-counts")
     highest = np.zeros(pair.height, np.int64)  # one for each id of A
     top = counts.groupBy(F.floor(F.col("pair") / pair.width).alias("a")).agg(F.max("texts").alias("most")).toPandas()
     highest[top.a.astype(np.int64)] = top.most
     complete = counts.count() <= sent_pairs
     known = (counts if complete else counts.orderBy(F.desc("texts"), "pair").limit(sent_pairs)).toPandas().sort_values("pair")
     sent = context.broadcast(((known.pair.to_numpy(np.int64), known.texts.to_numpy(np.int64)), highest))
-    kind = "doc_id long, " + ", ".join(f"{c} long" for c in _SUMS) + ", groups_sha256 string"
+    rows = aligned.mapInArrow(_scored(sent, pair.width), kind + f"n_best long, count_sum long, linked {_LINKED}")
+    names = ["doc_id", *_SUMS, "n_best", "count_sum", "groups_sha256"]
     if complete:
-        return documents.mapInArrow(_scored(both, sent, True), kind)
+        return rows.select(*names)
 
-    rows = stored(documents.mapInArrow(_scored(both, sent, False), kind + ", rest array<struct<pair:long,links:long>>"), "alignments")
+    rows = stored(rows, "scored-alignments")
     best = documents.sparkSession.createDataFrame(top).toDF("a", "most")
     # Equal rows have equal links, so one of them stands for all.
-    rest = (rows.where(F.size("rest") > 0).dropDuplicates(["doc_id", "groups_sha256"])
-            .select(F.col("doc_id").alias("own"), F.col("groups_sha256").alias("hash"), F.inline("rest"))
+    rest = (rows.where(F.size("linked") > 0).dropDuplicates(["doc_id", "groups_sha256"])
+            .select(F.col("doc_id").alias("own"), F.col("groups_sha256").alias("hash"), F.inline("linked"))
             .join(counts, "pair").join(F.broadcast(best), F.floor(F.col("pair") / pair.width) == F.col("a"))
             .groupBy("own", "hash").agg(F.sum(F.when(F.col("texts") == F.col("most"), F.col("links")).otherwise(0)).alias("more_best"),
                                         F.sum(F.col("texts") * F.col("links")).alias("more_counts")))
+    more = {"n_best": "more_best", "count_sum": "more_counts"}
     return (rows.join(rest, F.col("doc_id").eqNullSafe(F.col("own")) & (F.col("groups_sha256") == F.col("hash")), "left")
-            .select("doc_id", *_SUMS[:-2], (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
-                    (F.col("count_sum") + F.coalesce("more_counts", F.lit(0))).alias("count_sum"), "groups_sha256"))
+            .select(*((F.col(c) + F.coalesce(more[c], F.lit(0))).alias(c) if c in more else c for c in names)))
