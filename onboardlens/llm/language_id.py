@@ -23,7 +23,7 @@ CELLS = 1 << 15
 #: A language is a candidate in a script that holds at least this share of its words.
 SCRIPT_SHARE = 0.01
 UNDETERMINED = "und"
-#: Bytes of text whose paths are searched together; word scores of so much text take about ten times that memory.
+#: Bytes of text whose paths are searched together.  Letters take much more memory than words, so fewer are scored at a time.
 PATH_BYTES = 1 << 22
 #: Longer texts are left out of the sample that a model learns from.
 LONGEST_LESSON = 1 << 17
@@ -106,19 +106,25 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     return labels
 
 
+def _scored_words(rules: LanguageModel, rows: pa.RecordBatch, text: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some rows at a time: their numbers of words, and each word's start and end in its text and its scores."""
+    for _, data, offsets in slices(rows, text):
+        words = LetterRuns(data, offsets)
+        counts = np.diff(words.first)
+        begun = np.repeat(words.offsets[:-1], counts)
+        yield counts, words.starts - begun, words.ends - begun, rules.word_scores(words)
+
+
 def _labelled(model, penalty: float, kept: int, text: int):
     """``kept``: how many leading columns of a batch are passed on; ``text``: the place of the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = model.value
         names = np.array(rules.languages, object)
         for batch in batches:
-            for rows, data, offsets in slices(batch, text, size=PATH_BYTES):
-                words = LetterRuns(data, offsets)
-                labels = best_path(rules.word_scores(words), words.first, penalty)
-                counts = np.diff(words.first)
+            for rows, _, _ in slices(batch, text, size=PATH_BYTES):
+                counts, starts, ends, scores = map(np.concatenate, zip(*_scored_words(rules, rows, text)))
+                labels = best_path(scores, np.r_[0, np.cumsum(counts)], penalty)
                 row = np.repeat(np.arange(len(counts)), counts)
-                begun = words.offsets[:-1][row]
-                starts, ends = words.starts - begun, words.ends - begun
                 letters = np.bincount(row * len(names) + labels, ends - starts, len(counts) * len(names)).reshape(len(counts), -1)
                 total, top = letters.sum(axis=1), letters.argmax(axis=1)
                 share = np.divide(letters.max(axis=1), total, out=np.zeros(len(counts)), where=total > 0)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from onboardlens.llm import near_duplicates, repeated_passages, segment_sampling
+from onboardlens.llm import language_id, near_duplicates, repeated_passages, segment_sampling
 from onboardlens.llm.language_id import best_path, identify_languages, learn_languages
 from onboardlens.llm.near_duplicates import near_duplicate_classes
 from onboardlens.llm.repeated_passages import without_repeated_passages
@@ -139,6 +139,23 @@ def test_languages_and_mixed_spans(spark):
     assert [s.lang for s in got[3].spans] == ["aa", "bb"] and got[4].spans == []
 
 
+def test_languages_are_scored_for_a_bounded_amount_of_text(monkeypatch):
+    sizes = []
+
+    class Counted(language_id.LetterRuns):
+        def __init__(self, data, offsets):
+            sizes.append(len(data))
+            super().__init__(data, offsets)
+
+    model = language_id.LanguageModel([("en", "the cat and the dog"), ("de", "der Hund und die Katze")])
+    monkeypatch.setattr(language_id, "LetterRuns", Counted)
+    texts = ["the dog and " * 20_000, None, "", "die Katze und " * 20_000] * 4
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    got = [lang for b in language_id._labelled(SimpleNamespace(value=model), 12.0, 0, 0)(iter([batch])) for lang in b.column(0).to_pylist()]
+    assert got == ["en", "und", "und", "de"] * 4
+    assert max(sizes) <= 1 << 20 and sum(sizes) == sum(len(t or "") for t in texts)
+
+
 def test_best_path_matches_enumeration():
     rng = np.random.default_rng(4)
     first = np.array([0, 4, 4, 9])
