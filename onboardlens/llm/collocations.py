@@ -28,8 +28,6 @@ UNDETERMINED = "und"
 #: Bits of the filter of frequent phrases: 16 MB, whatever the size of the corpus.  Phrases that
 #: share a bit are only counted in vain.
 FILTER_BITS, PIECE_BITS = 1 << 27, 1 << 18
-#: Bytes of text that are counted at once.
-COUNTED_BYTES = 1 << 22
 
 _GAPS = np.zeros(256, bool)
 _GAPS[[0x09, 0x20]] = True
@@ -69,7 +67,7 @@ def _counts(orders: tuple[int, ...], frequent):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in slices(batch, "text", size=COUNTED_BYTES):
+            for rows, data, offsets in slices(batch, "text"):
                 data = _LOWER[data]
                 starts, ends, first = runs(~(_GAPS | _ENDS)[data], offsets)
                 if not len(starts):
@@ -79,7 +77,7 @@ def _counts(orders: tuple[int, ...], frequent):
                 place = np.repeat(place, np.diff(first))
                 language = language_keys[place]
                 # A word is followed by the next one if they are in the same text and piece.
-                piece = np.r_[0, np.cumsum(_ENDS[data])][starts]
+                piece = np.cumsum(_ENDS[data], dtype=np.int32)[starts]
                 follows = np.r_[piece[1:] == piece[:-1], False]
                 follows[first[1:][first[1:] > 0] - 1] = False
                 inside = np.ones(len(words), bool)

@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
-from onboardlens.llm.collocations import collocations
+import pyarrow as pa
+
+from onboardlens.llm.collocations import _counts, collocations
 
 
 def _expected(rows, least, top):
@@ -48,3 +51,15 @@ def test_no_phrases(spark):
     kind = "doc_id long, text string, lang string"
     assert collocations(spark.createDataFrame([], kind)).count() == 0
     assert collocations(spark.createDataFrame([(1, "a b c", "en")], kind)).count() == 0
+
+
+def test_phrases_are_counted_in_bounded_memory():
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["new", "york", "city", "of", "the"], k=500)) for _ in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    words = sum(sum(b.column("n").to_pylist()) for b in _counts((1,), None)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 500 * len(texts)
+    assert peak < 120e6
