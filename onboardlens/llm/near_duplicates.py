@@ -43,7 +43,9 @@ COUNTERS = 1 << COUNTER_BITS
 #: Members of a large group of near copies are first compared with about this many of them.
 PIVOTS = 16
 #: Hash ranges for each shingle, at least.  With few of them, unshared shingles often meet in one and go unseen.
-RANGES = 2
+RANGES = 4
+#: A shingle that more sets than this have in their prefixes forms many pairs, so these are filtered more sharply.
+CROWD = 64
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[0x20, *range(0x09, 0x0E)]] = True
@@ -287,11 +289,12 @@ def near_duplicate_classes(documents: DataFrame, words: int = 5, percent: int =
     member = connected_components(near)
     placed = (shared.join(member, "node", "left").withColumn("part", F.coalesce("component", "node"))
               .select("token", "node", "at", "n", "part"))
-    apart = (placed.groupBy("token").agg(F.min("part").alias("main"), F.max("part").alias("last"))
-             .where("main != last").select("token", "main"))
-    # Many rows take part here, so they carry the parities of wider ranges only.
-    outlines = nodes.select("node", _folded("parities", F.greatest(F.lit(1), (F.size("parities") / RANGES).cast("int"))).alias("outline"))
-    placed = placed.join(apart, "token").join(outlines, "node")
+    apart = (placed.groupBy("token").agg(F.min("part").alias("main"), F.max("part").alias("last"), (F.count("*") > CROWD).alias("crowded"))
+             .where("main != last").select("token", "main", "crowded"))
+    # Many rows take part here, so most carry the parities of wider ranges only.
+    outlines = nodes.select("node", "parities", _folded("parities", F.greatest(F.lit(1), (F.size("parities") / RANGES).cast("int"))).alias("outline"))
+    placed = (placed.join(apart, "token").join(outlines, "node")
+              .withColumn("outline", F.when(F.col("crowded"), F.col("parities")).otherwise(F.col("outline"))).drop("parities", "crowded"))
     left, right = placed.where("part != main").alias("x"), placed.alias("y")
     rest = (left.join(right, F.expr("x.token = y.token and x.part != y.part")
                       & _may_link(percent, F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))

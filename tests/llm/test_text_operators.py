@@ -280,6 +280,24 @@ def test_pairs_grow_with_the_members_of_a_group(spark, monkeypatch):
     assert {r.component_id for r in classes} == {0} and sizes["likely-links"] <= 2 * len(texts)
 
 
+def test_few_pairs_form_among_copies_that_do_not_link(spark, monkeypatch):
+    rng, formed, likely = random.Random(9), [], near_duplicates._likely
+    base = [f"{rng.choice(WORDS)}{i}" for i in range(200)]
+    texts = []
+    for _ in range(120):
+        unlike = base[:]
+        for at in rng.sample(range(200), 4):
+            unlike[at] = f"{rng.choice(WORDS)}{rng.random()}"
+        texts.append(" ".join(unlike))
+
+    def counted(pairs, *rest):
+        formed.append(pairs.count())
+        return likely(pairs, *rest)
+    monkeypatch.setattr(near_duplicates, "_likely", counted)
+    near_duplicate_classes(spark.createDataFrame(_rows(texts), SCHEMA)).collect()
+    assert formed[-1] <= 4 * len(texts)
+
+
 def test_sets_met_by_several_tasks_share_a_shingle_once():
     rows = [(1, 5), (1, 5), (1, 7), (1, 7), (1, 7), (1, 9), (2, 4), (2, 4), (3, 8), (3, 8), (3, 6)]
     columns = [pa.array(c, pa.int64()) for c in zip(*((*r, 0, 1) for r in rows))]
